@@ -1,6 +1,6 @@
 """Training once and scoring later, without refitting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscape.models import Segmenter
@@ -22,6 +22,14 @@ def train_and_save(
     return saved.folder
 
 
+def load_model(spark: SparkSession, model_folder: str) -> Segmenter:
+    """The newest model version in ``model_folder``."""
+    saved = DocumentLog(spark, model_folder).latest()
+    if saved is None:
+        raise FileNotFoundError(f"no model has been saved in {model_folder}")
+    return Segmenter.from_dict(saved)
+
+
 def score_from_saved(
     table: DataFrame, model_folder: str, workspace: Workspace, key: str = KEY
 ) -> DataFrame:
@@ -30,10 +38,8 @@ def score_from_saved(
     Raises:
         MissingColumnsError: The table lacks a feature that the model was trained on.
     """
-    saved = DocumentLog(workspace.spark, model_folder).latest()
-    if saved is None:
-        raise FileNotFoundError(f"no model has been saved in {model_folder}")
-    return workspace.publish("scored", label_rows(table, Segmenter.from_dict(saved), key))
+    model = load_model(workspace.spark, model_folder)
+    return workspace.publish("scored", label_rows(table, model, key))
 
 
 def export_by_segment(
