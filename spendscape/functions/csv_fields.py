@@ -18,12 +18,23 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def read_whole(field: str, data_type: str = "int") -> str:
-    """Optionally signed digits as ``data_type``; null for other text and on overflow."""
-    return f"try_cast(if({field} RLIKE {_WHOLE_NUMBER}, {field}, NULL) AS {data_type})"
+def only_digits(text: str) -> str:
+    """True if ``text`` has nothing but digits, points and commas, which every cast reads strictly.
 
+    Nearly all lines pass, so one such test per line spares a pattern match per field.
+    """
+    return f"{text} NOT RLIKE '[^0-9.,]'"
 
-def read_double(field: str) -> str:
-    """``NaN`` or a finite decimal number as a double; null for other text."""
-    value = f"try_cast(if({field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
+
+def read_whole(field: str, plain: str, data_type: str = "int") -> str:
+    """Optionally signed digits as ``data_type``; null for other text and on overflow.
+
+    ``plain`` is a condition that may hold only where ``only_digits`` holds for the field.
+    """
+    return f"try_cast(if({plain} OR {field} RLIKE {_WHOLE_NUMBER}, {field}, NULL) AS {data_type})"
+
+
+def read_double(field: str, plain: str) -> str:
+    """``NaN`` or a finite decimal number as a double, else null. See ``read_whole`` for ``plain``."""
+    value = f"try_cast(if({plain} OR {field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
     return f"if(abs({value}) = double('inf'), NULL, {value})"

@@ -41,6 +41,17 @@ def with_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return table.selectExpr(*(["*"] if len(kept) == len(table.columns) else kept), *added)
 
 
+def with_costly_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
+    """``with_sql`` for long expressions, which are then computed only once per row.
+
+    Spark pushes a filter below a projection by pasting in each column's whole expression at
+    every mention. Columns that come out of a one-row generator are never pasted.
+    """
+    fields = ", ".join(f"{text} AS {sql.quote(name)}" for name, text in expressions.items())
+    kept = [sql.quote(name) for name in table.columns if name not in expressions]
+    return table.selectExpr(*kept, f"inline(array(struct({fields})))")
+
+
 def long_form(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value: ``keep``, its column's position ``slot`` and the ``value`` as a double.
 
@@ -55,15 +66,6 @@ def slot_name(columns: Sequence[str]) -> Column:
     return F.expr(sql.pick("slot", map(sql.text, columns)))
 
 
-def where_computed(table: DataFrame, condition: Column | str) -> DataFrame:
-    """Filter on columns that are costly to compute, computing them only once.
-
-    Spark pushes a filter below a projection by pasting in each column's whole expression at
-    every mention. Passing the row through a one-row generator keeps the filter where it is.
-    """
-    return table.selectExpr("inline(array(struct(*)))").where(condition)
-
-
 def _first_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place``.
 

@@ -1,8 +1,8 @@
 """The dense arithmetic of model fitting, applied by Spark tasks to one block of points at a time.
 
 ``points`` is always a matrix with one row per coordinate and one column per point. Each summary
-has a fixed size and can be merged with that of another block, either by addition or by
-``pool_moments``. The module needs only NumPy and travels with the tasks that use it.
+has a bounded size and can be merged with that of another block, by addition or by a ``pool_``
+function. The module needs only NumPy and travels with the tasks that use it.
 """
 
 from collections.abc import Callable, Sequence
@@ -72,6 +72,17 @@ def label_sums(rows: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.
     return np.column_stack([np.bincount(labels, row, size) for row in (None, *rows)]).astype(float)
 
 
+def cell_sums(cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell numbers that occur, and the total of each of ``rows`` within each of those cells."""
+    occupied, labels = np.unique(cells, return_inverse=True)
+    return occupied, np.stack([np.bincount(labels, row) for row in rows])
+
+
+def pool_cells(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The ``cell_sums`` of two sets of points together."""
+    return cell_sums(*map(np.hstack, zip(left, right)))
+
+
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, one row per centre."""
     return sum((points[axis] - centers[:, axis, None]) ** 2 for axis in range(len(points)))

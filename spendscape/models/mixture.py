@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spendscape.functions import kernels, sql
-from spendscape.functions.frames import with_sql
+from spendscape.functions.frames import with_costly_sql, with_sql
 
 # Added to every variance, so that a component on identical points stays invertible.
 VARIANCE_FLOOR = 1e-6
@@ -94,7 +94,8 @@ class Mixture:
             f"{prefix}probabilities": sql.array(f"{name} / {odds_sum}" for name in odds),
             f"{prefix}log_density": f"{top} + ln{odds_sum}",
         }
-        return with_sql(with_sql(with_sql(table, joints), odds), result).drop(*joints, *odds)
+        scored = with_sql(with_sql(with_costly_sql(table, joints), odds), result)
+        return scored.drop(*joints, *odds)
 
     def renumbered(self, order: Sequence[int]) -> "Mixture":
         """The same model in which segment ``i`` is the former segment ``order[i]``."""

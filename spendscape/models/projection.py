@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spendscape.functions import sql
-from spendscape.functions.frames import require_columns, with_sql
+from spendscape.functions.frames import require_columns, with_costly_sql, with_sql
 from spendscape.models.moments import Moments, principal_axes
 
 
@@ -46,7 +46,7 @@ class Projection:
             prefix + name: sql.total(f"{x} * {sql.number(load)}" for x, load in zip(scaled, axis))
             for name, axis in zip(self.columns, self.axes)
         }
-        return with_sql(table, coordinates)
+        return with_costly_sql(table, coordinates)
 
     def vectorize(self, table: DataFrame) -> DataFrame:
         """Append the coordinates and the arrays ``raw_vector``, ``scaled_vector`` and ``point``."""

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spendscape.functions.sql import quote
 from spendscape.models.centers import Centers
 from spendscape.models.mixture import Mixture
 from spendscape.models.projection import Projection
@@ -50,4 +51,4 @@ class ModelPair:
     def score_by_model(self, table: DataFrame) -> DataFrame:
         """Give each row twice, with ``model`` (``kmeans`` or ``gmm``) and its ``segment``."""
         labels = "stack(2, 'kmeans', kmeans_segment, 'gmm', gmm_segment) AS (model, segment)"
-        return self.score(table).selectExpr("*", labels).select(*table.columns, "model", "segment")
+        return self.score(table).selectExpr(*map(quote, table.columns), labels)

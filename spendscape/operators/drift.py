@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.frames import slot_name
+from spendscape.functions.frames import long_form, slot_name
+from spendscape.operators.features import feature_moments
 from spendscape.operators.quantiles import order_statistics
 
 # An empty bin counts with this share, which keeps the index finite.
@@ -24,45 +25,40 @@ def measure_drift(
     """
     positions = [f"(n * {j} + {bins - 1}) div {bins}" for j in range(1, bins)]
     found = order_statistics(baseline, features, positions).collect()
-    cuts = {row.measure: sorted(set(row["values"])) for row in found}
-    binned = sql.array(
-        f"struct(double({sql.quote(name)}) AS value, {_bin(name, cuts.get(name, []))} AS bin)"
-        for name in features
-    )
-    cells = f"posexplode({binned}) AS (slot, cell)"
-    # Where cuts coincide, the unused bins get the same share on both sides and add nothing.
+    cuts = {row.measure: row["values"] for row in found}
+    lookup = sql.pick("slot", (sql.array(map(sql.number, cuts.get(name, []))) for name in features))
+    cuts_below = " + ".join(f"int(get(cuts, {j}) < value)" for j in range(bins - 1))
+    # Where cuts coincide, the bins between them are empty on both sides and add nothing.
     shares = sql.array(
-        f"greatest(count_if(cell.bin = {j}) / count(*), {sql.number(MIN_BIN_SHARE)})"
+        f"greatest(sum(if(bin = {j}, rows, 0)) / sum(rows), {sql.number(MIN_BIN_SHARE)})"
         for j in range(bins)
     )
-    before = (
-        baseline.selectExpr(cells)
-        .groupBy("slot")
-        .agg(
-            F.expr(f"{shares} AS base_shares"),
-            F.avg("cell.value").alias("base_mean"),
-            F.expr("if(min(cell.value) < max(cell.value), stddev(cell.value), NULL) AS base_std"),
-        )
-    )
-    after = (
-        current.selectExpr(sql.quote(by), cells)
-        .groupBy(by, "slot")
-        .agg(
-            F.count("*").alias("holders"),
-            F.expr(f"{shares} AS shares"),
-            F.avg("cell.value").alias("mean"),
+
+    def histogram(table: DataFrame, *group: str) -> DataFrame:
+        return (
+            long_form(table, features, group)
+            .withColumn("cuts", F.expr(lookup))
+            .groupBy(*group, "slot", F.expr(f"{cuts_below} AS bin"))
+            .agg(F.count("*").alias("rows"), F.sum("value").alias("total"))
+            .groupBy(*group, "slot")
+            .agg(
+                F.sum("rows").alias("holders"),
+                F.expr(f"{shares} AS shares"),
+                F.expr("sum(total) / sum(rows) AS mean"),
+            )
         )
+
+    before = histogram(baseline).selectExpr("slot", "shares AS base_shares")
+    moments = feature_moments(baseline, features)
+    base_mean, base_deviation = (
+        F.expr(sql.pick("slot", map(sql.number, values)))
+        for values in (moments.mean, moments.deviations)
     )
     terms = F.zip_with("shares", "base_shares", lambda q, p: (q - p) * F.ln(q / p))
-    return after.join(before, "slot", "left").select(
+    return histogram(current, by).join(before, "slot", "left").select(
         by,
         slot_name(features).alias("feature"),
         "holders",
         F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
-        F.try_divide(F.col("mean") - F.col("base_mean"), "base_std").alias("mean_shift"),
+        F.try_divide(F.col("mean") - base_mean, base_deviation).alias("mean_shift"),
     )
-
-
-def _bin(name: str, cuts: Sequence[float]) -> str:
-    """SQL for the number of cuts that lie strictly below the column's value."""
-    return " + ".join(f"int({sql.quote(name)} > {sql.number(cut)})" for cut in cuts) or "0"

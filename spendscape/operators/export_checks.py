@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.csv_fields import read_double, read_whole, split_fields
+from spendscape.functions.csv_fields import only_digits, read_double, read_whole, split_fields
 from spendscape.functions.frames import slot_name, with_sql
 from spendscape.functions.validity import is_missing
 from spendscape.schema import FEATURES, HOLDER_COLUMNS, HOLDER_SCHEMA, KEY
-from spendscape.sources.exports import read_feature
+from spendscape.sources.exports import with_features
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 # Each type can hold all values of those before it.
@@ -27,14 +27,18 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     # Padding keeps all columns in the result, also for a file that holds only its header.
     fields = f"if({_IS_DATA_LINE}, {split_fields('line_text')}, array())"
     padded = f"slice(concat({fields}, array_repeat('', {width})), 1, {width})"
+    # Asking for a point first spares most doubles two casts that fail.
     narrowest = f"""CASE WHEN field = '' THEN NULL
-                         WHEN isnotnull({read_whole("field")}) THEN 0
-                         WHEN isnotnull({read_whole("field", "bigint")}) THEN 1
-                         WHEN isnotnull({read_double("field")}) THEN 2
-                         ELSE 3 END"""
+                         WHEN isnull({read_double("field", "plain")}) THEN 3
+                         WHEN contains(field, '.') THEN 2
+                         WHEN isnotnull({read_whole("field", "plain")}) THEN 0
+                         WHEN isnotnull({read_whole("field", "plain", "bigint")}) THEN 1
+                         ELSE 2 END"""
     inferred = sql.pick("nvl(widest, 3)", map(sql.text, _WIDENING_TYPES))
     return (
-        lines.selectExpr("file_name", f"posexplode({padded}) AS (slot, field)")
+        with_sql(lines, {"plain": only_digits("substr(line_text, instr(line_text, ','))")})
+        .selectExpr("file_name", "plain", f"posexplode({padded}) AS (slot, field)")
+        .withColumn("plain", F.expr("plain AND slot > 0"))
         .groupBy("file_name", "slot")
         .agg(F.expr("count_if(field != '') AS value_count"), F.expr(f"max({narrowest}) AS widest"))
         .select(
@@ -54,10 +58,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     ``missing_value`` that applies. ``column_name`` is the leftmost column with that fault.
     """
     field = {name: f"get(fields, {i})" for i, name in enumerate(HOLDER_COLUMNS)}
-    typed = with_sql(
-        with_sql(lines.where(_IS_DATA_LINE), {"fields": split_fields("line_text")}),
-        {KEY: f"nullif({field[KEY]}, '')", **{f: read_feature(f, field[f]) for f in FEATURES}},
-    )
+    split = with_sql(lines.where(_IS_DATA_LINE), {"fields": split_fields("line_text")})
+    keyed = with_sql(split, {KEY: f"nullif({field[KEY]}, '')"})
+    typed = with_features(keyed, [field[name] for name in FEATURES])
     faults = {
         "misshapen": f"size(fields) != {len(HOLDER_COLUMNS)}",
         "unreadable": _first_named({f: f"isnull({f}) AND {field[f]} != ''" for f in FEATURES}),

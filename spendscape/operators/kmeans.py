@@ -15,9 +15,9 @@ from spendscape.operators.seeding import build_histogram, start_centers
 logger = logging.getLogger(__name__)
 
 # A fresh fit ends once moving the centres would cut the cost by less than this fraction.
-TOLERANCE = 2e-5
+TOLERANCE = 1e-4
 MAX_ITERATIONS = 100
-STARTS_PER_FIT = 6
+STARTS_PER_FIT = 8
 # A refresh from stored centres runs this many iterations, or stops at an exact fixed point.
 REFRESH_ITERATIONS = 20
 

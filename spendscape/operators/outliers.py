@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.frames import where_computed, with_sql
+from spendscape.functions.frames import with_sql
 from spendscape.models import Moments, Projection
 from spendscape.operators.quantiles import order_statistics
 from spendscape.sources.scratch import materialize
@@ -62,7 +62,7 @@ def borderline(scored: DataFrame, confidence: float = 0.8) -> DataFrame:
     """
     others = F.expr("transform(probabilities, (p, i) -> if(i = segment, -1D, p))")
     return (
-        where_computed(scored, F.array_max("probabilities") < confidence)
+        scored.where(F.array_max("probabilities") < confidence)
         .withColumns(
             {
                 "probability": F.array_max("probabilities"),

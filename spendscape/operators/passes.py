@@ -2,7 +2,7 @@
 
 Fitting is dense matrix work whose width grows with the number of features, segments and models.
 As SQL it would be recompiled on every iteration and soon outgrow the JVM's method size limit, so
-tasks run it in NumPy on Arrow batches. Only fixed-size summaries leave a task.
+tasks run it in NumPy on Arrow batches. Only small summaries leave a task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spendscape.functions import kernels
 from spendscape.functions.sql import quote
+from spendscape.session import WIDE_ROW_OPTIONS, default_options
 
 # Tasks carry the kernels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -86,9 +87,11 @@ def cached_points(table: DataFrame, columns: Sequence[str]) -> Iterator[Points]:
             yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
 
     rows = scanned_points(table, columns).rows
-    blocks = rows.mapInArrow(pack, "block binary").persist()
+    blocks = rows.mapInArrow(pack, "block binary")
     try:
-        yield Points(rows, blocks, blocks.rdd.getNumPartitions() <= MAX_COLLECTED_SUMMARIES)
+        with default_options(table.sparkSession, WIDE_ROW_OPTIONS):
+            tasks = blocks.persist().rdd.getNumPartitions()
+        yield Points(rows, blocks, tasks <= MAX_COLLECTED_SUMMARIES)
     finally:
         blocks.unpersist()
 
@@ -120,4 +123,6 @@ def _merge_all(
             .sortWithinPartitions("task")
             .mapInArrow(lambda batches: merged(received(batches)), _SUMMARY_SCHEMA)
         )
-    return reduce(merge, (pickle.loads(row.summary) for row in partials.collect()), nothing)
+    with default_options(table.sparkSession, WIDE_ROW_OPTIONS):
+        collected = partials.collect()
+    return reduce(merge, (pickle.loads(row.summary) for row in collected), nothing)

@@ -4,7 +4,7 @@ Unless noted, the input has the usable rows once per ``model``, with that model'
 Rows are aggregated where they are read; only per-segment totals are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,16 +80,22 @@ def band_segments(
     )
 
 
-def bin_scatter(labelled: DataFrame, x_measures: Sequence[str], y: str, bins: int = 20) -> DataFrame:
-    """Scatter plots of ``y`` against each of ``x_measures`` as counts per segment and grid cell.
+def column_ranges(table: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Each column's minimum and maximum."""
+    return table.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in columns)).first().asDict()
 
-    Each axis has ``bins`` equal bins from its column's minimum to its maximum.
+
+def bin_scatter(
+    labelled: DataFrame, ranges: Mapping[str, Sequence], y: str, bins: int = 20
+) -> DataFrame:
+    """Scatter plots as counts per segment and grid cell, small enough to draw whatever the rows.
+
+    ``y`` is plotted against each other measure in ``ranges``, whose span is cut into equal bins.
     """
-    measures = [*x_measures, y]
-    ranges = labelled.agg(*(F.array(F.min(name), F.max(name)) for name in measures)).first()
+    x_measures = [name for name in ranges if name != y]
 
     def bin_of(name: str) -> str:
-        low, high = ranges[measures.index(name)]
+        low, high = ranges[name]
         if low == high:
             return "0"
         position = f"{bins} * ({sql.quote(name)} - {sql.number(low)}) / {sql.number(high - low)}"

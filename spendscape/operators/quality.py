@@ -11,6 +11,8 @@ from spendscape.functions.frames import long_form, slot_name
 from spendscape.functions.validity import is_finite, is_infinite, is_missing, is_nan
 from spendscape.operators.cleaning import is_complete
 
+_NULL, _NAN, _INFINITE = range(3)
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column with its type and gaps, from a single scan.
@@ -20,23 +22,39 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     fields = table.schema.fields
     gaps = " + ".join(f"int({is_missing(field)})" for field in fields)
-    profiles = [
-        f"""struct(
-            {sql.text(field.name)} AS column_name,
-            {number} AS column_no,
-            {sql.text(field.dataType.simpleString())} AS data_type,
-            count(*) - count({sql.quote(field.name)}) AS null_count,
-            count_if({is_nan(field)}) AS nan_count,
-            count_if({is_infinite(field)}) AS infinite_count,
-            count_if(_gaps = 1 AND {is_missing(field)}) AS sole_gap_count)"""
-        for number, field in enumerate(fields, start=1)
-    ]
-    totals = table.selectExpr("*", f"{gaps} AS _gaps").selectExpr(
-        f"{sql.array(profiles)} AS profiles",
-        "count(*) AS total_rows",
-        "count_if(_gaps = 0) AS complete_rows",
+    states = sql.array(
+        f"""CASE WHEN isnull({sql.quote(field.name)}) THEN {_NULL}
+                 WHEN {is_nan(field)} THEN {_NAN}
+                 WHEN {is_infinite(field)} THEN {_INFINITE} END"""
+        for field in fields
+    )
+    # Nearly all rows are alike in their gaps, so they are counted before the columns are unpivoted.
+    # A pattern without rows keeps every column in the result when the table is empty.
+    no_rows = table.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"array_repeat(int(NULL), {len(fields)}) AS states", "0 AS gaps", "0L AS rows"
+    )
+    counts = {
+        "null_count": f"state = {_NULL}",
+        "nan_count": f"state = {_NAN}",
+        "infinite_count": f"state = {_INFINITE}",
+        "sole_gap_count": f"state IN ({_NULL}, {_NAN}) AND gaps = 1",
+        "total_rows": "true",
+        "complete_rows": "gaps = 0",
+    }
+    return (
+        table.groupBy(F.expr(f"{states} AS states"), F.expr(f"{gaps} AS gaps"))
+        .agg(F.count("*").alias("rows"))
+        .unionByName(no_rows)
+        .selectExpr("*", "posexplode(states) AS (slot, state)")
+        .groupBy("slot")
+        .agg(*(F.expr(f"sum(if({test}, rows, 0)) AS {name}") for name, test in counts.items()))
+        .select(
+            slot_name(table.columns).alias("column_name"),
+            (F.col("slot") + 1).alias("column_no"),
+            slot_name([data_type for _, data_type in table.dtypes]).alias("data_type"),
+            *counts,
+        )
     )
-    return totals.select(F.inline("profiles"), "total_rows", "complete_rows")
 
 
 def gap_patterns(table: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -88,12 +88,14 @@ def _find_positions(
         .selectExpr("*", f"posexplode({targets}) AS (target, position)")
     )
     brackets = pin(_holding_position(buckets, keys))
+    few_targets, settled = brackets.isLocal(), brackets.where("low = high")
     while not brackets.where("low < high").isEmpty():
-        narrowed = _narrow(values, brackets, keys)
-        brackets = pin(narrowed.unionByName(brackets.where("low = high")))
+        brackets = pin(_narrow(values, brackets, keys))
+        settled = settled.unionByName(brackets.where("low = high"))
     found = sql.array(f"max(if(target = {i}, low, NULL))" for i in range(len(positions)))
     return (
-        brackets.groupBy(*keys, "n")
+        (settled.coalesce(1) if few_targets else settled)
+        .groupBy(*keys, "n")
         .agg(F.expr(found).alias("values"))
         .select(*by, slot_name(columns).alias("measure"), "n", "values")
     )

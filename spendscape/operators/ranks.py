@@ -10,7 +10,7 @@ from spendscape.functions.frames import long_form
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
 # A value is frequent if it fills more than one in this many rows, so a column has fewer such.
-_FREQUENT_ONE_IN = 5_000
+FREQUENT_ONE_IN = 5_000
 
 
 def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,21 +22,11 @@ def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbered = materialize(table.select(*columns, F.monotonically_increasing_id().alias("_row")))
     cells = long_form(numbered, columns, ["_row"])
     ranks = _rank_distinct_values(cells)
-    is_frequent = F.col("rows") * _FREQUENT_ONE_IN > numbered.count()
-    frequent = pin(ranks.where(is_frequent).selectExpr("slot", "value", "rank AS frequent_rank"))
-    rare = ranks.where(~is_frequent).selectExpr(
-        "slot AS rare_slot", "value AS rare_value", "rank AS rare_rank"
-    )
-    # A cell that already has its rank joins under a key of its own that matches nothing.
-    still_open = [
-        F.expr("if(isnull(frequent_rank), slot, -1) = rare_slot"),
-        F.expr("if(isnull(frequent_rank), value, double(_row)) = rare_value"),
-    ]
-    ranked = (
-        cells.join(broadcast_if_small(frequent), ["slot", "value"], "left")
-        .join(rare, still_open, "left")
-        .selectExpr("_row", "slot", "coalesce(frequent_rank, rare_rank) AS rank")
-    )
+    is_frequent = F.col("rows") * FREQUENT_ONE_IN > numbered.count()
+    frequent = broadcast_if_small(pin(ranks.where(is_frequent).drop("rows")))
+    rare = ranks.where(~is_frequent).drop("rows")
+    on = ["slot", "value"]
+    ranked = cells.join(frequent, on).unionByName(cells.join(frequent, on, "anti").join(rare, on))
     wide = [
         F.expr(f"max(if(slot = {slot}, rank, NULL)) AS {sql.quote(name)}")
         for slot, name in enumerate(columns)

@@ -1,4 +1,4 @@
-"""Starting values for k-means and mixtures, found on a fixed-size histogram of the points.
+"""Starting values for k-means and mixtures, found on a bounded histogram of the points.
 
 From a random start, either model needs tens to hundreds of passes over the table. Started from
 the best fit to a fine histogram, it needs a handful. The histogram counts every point, so unlike
@@ -16,10 +16,10 @@ from spendscape.models import Centers, Mixture
 from spendscape.models.moments import principal_axes
 from spendscape.operators.passes import Points
 
-# A bin is a tenth of a deviation wide near the mean and widens towards the tails. The outermost
-# bins are open-ended, so two binned directions give at most 81 x 81 cells.
-_BINS_PER_DEVIATION = 10
-_BINS_PER_SIDE = 40
+# Bins are narrowest near the mean and widen towards the tails. The outermost are open-ended, so
+# there are never more than 193 x 193 cells; typically a few thousand are occupied.
+_BINS_PER_DEVIATION = 24
+_BINS_PER_SIDE = 96
 _BINNED_DIRECTIONS = 2
 
 _MAX_ITERATIONS = 300
@@ -52,13 +52,12 @@ def build_histogram(points: Points) -> Histogram:
     to_scores = kernels.ratio(directions[:_BINNED_DIRECTIONS], deviations)
     shape = (2 * _BINS_PER_SIDE + 1,) * len(to_scores)
 
-    def cell_sums(block: np.ndarray) -> np.ndarray:
+    def count_cells(block: np.ndarray) -> tuple:
         bins = np.rint(_BINS_PER_DEVIATION * np.arcsinh(to_scores @ (block - mean[:, None])))
         cells = np.ravel_multi_index(bins.astype(int) + _BINS_PER_SIDE, shape, mode="clip")
-        return kernels.label_sums(block, cells, np.prod(shape))
+        return kernels.cell_sums(cells, np.vstack([np.ones(len(cells)), block]))
 
-    sums = points.summarise(cell_sums)
-    sums = sums[sums[:, 0] > 0].T.copy()
+    _, sums = points.summarise(count_cells, kernels.pool_cells)
     counts, means = sums[0], sums[1:] / sums[0]
     between_cells = kernels.weighted_moments(means, counts[None])[2][0]
     return Histogram(counts, means, (scatter - between_cells) / count)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendscape.operators.cleaning import is_complete, kept_counts
 from spendscape.operators.export_checks import validate_lines
 from spendscape.schema import HOLDER_COLUMNS
+from spendscape.session import WIDE_ROW_OPTIONS, default_options
 from spendscape.sources.exports import read_export, read_inferred
 from spendscape.sources.workspace import Workspace
 
@@ -58,7 +59,8 @@ def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:
     is_sound = F.col("reason").isNull()
     checked = validate_lines(lines).withColumn("line_text", F.when(~is_sound, F.col("line_text")))
     counts = Observation()
-    checked.persist()
+    with default_options(workspace.spark, WIDE_ROW_OPTIONS):
+        checked.persist()
     try:
         counted = checked.observe(
             counts, F.count_if(is_sound).alias("accepted"), F.count("reason").alias("rejected")

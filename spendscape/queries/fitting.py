@@ -62,7 +62,8 @@ def embedding_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     table, features = spread_array(vectors, "embedding", EMBEDDING_SIZE)
     settings = Settings(key="vec_id", features=features, axes=2, k=3)
     model = segmentation.fit_segmenter(table, "kmeans", settings)
-    return segmentation.label_rows(table, model, settings.key).select("vec_id", *_KMEANS_OUTPUTS)
+    labels = segmentation.label_rows(table, model, settings.key).select("vec_id", *_KMEANS_OUTPUTS)
+    return Workspace.fresh(spark, "embeddings").publish("embedding_segments", labels)
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:

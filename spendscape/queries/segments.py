@@ -34,8 +34,10 @@ def high_balance_low_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit limit and balance against purchases, as binned counts per segment."""
-    labelled = holders_by_model(Catalog(spark, data_dir))
-    return profiles.bin_scatter(labelled, ["credit_limit", "balance"], "purchases")
+    catalog = Catalog(spark, data_dir)
+    holders = usable_holders(catalog)
+    ranges = profiles.column_ranges(holders, ["credit_limit", "balance", "purchases"])
+    return profiles.bin_scatter(catalog.both_models().score_by_model(holders), ranges, "purchases")
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

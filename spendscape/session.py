@@ -7,6 +7,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more than 8,000 bytes to machine code. With this option, a
+# stage over very wide rows is split into smaller methods instead of being interpreted.
+WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def start_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -21,7 +25,7 @@ def start_session(
         .config("spark.ui.showConsoleProgress", "false")
         # Recording the Python call site of every column costs several JVM calls per operator.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(options or {}))
+        .config(map={**WIDE_ROW_OPTIONS, **(options or {})})
     )
     return (builder.master(master) if master else builder).getOrCreate()
 

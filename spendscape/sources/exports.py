@@ -4,12 +4,15 @@ An export is one file with a header line. A large one may instead be a folder na
 ``file_name=<export>``, as ``partitionBy`` writes it, whose parts each have the header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spendscape.functions.csv_fields import read_double, read_whole
-from spendscape.schema import COUNT_FEATURES, FEATURES, HOLDER_COLUMNS, KEY
+from spendscape.functions.csv_fields import only_digits, read_double, read_whole
+from spendscape.functions.frames import with_sql
+from spendscape.schema import COUNT_FEATURES, FEATURES, HOLDER_COLUMNS
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
 _TEXT_SCHEMA = ", ".join(f"{name.upper()} string" for name in HOLDER_COLUMNS)
@@ -23,9 +26,14 @@ _CSV_OPTIONS = {
 }
 
 
-def read_feature(name: str, field: str) -> str:
-    """SQL that reads the text ``field`` as the type of the feature ``name``, or gives null."""
-    return read_whole(field) if name in COUNT_FEATURES else read_double(field)
+def with_features(table: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Append the features, each read from its SQL text in ``fields`` or null if unreadable."""
+    checked = with_sql(table, {"_plain": only_digits(f"concat_ws(',', {', '.join(fields)})")})
+    features = {
+        name: (read_whole if name in COUNT_FEATURES else read_double)(field, "_plain")
+        for name, field in zip(FEATURES, fields)
+    }
+    return with_sql(checked, features).drop("_plain")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -40,11 +48,10 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def load_typed(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``read_export`` through a batch or streaming reader that may carry further options."""
     fields = reader.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path)
-    return fields.selectExpr(
-        f"{_export_name()} AS file_name",
-        f"{KEY.upper()} AS {KEY}",
-        *(f"{read_feature(name, name.upper())} AS {name}" for name in FEATURES),
+    named = fields.selectExpr(
+        f"{_export_name()} AS file_name", *(f"{name.upper()} AS {name}" for name in HOLDER_COLUMNS)
     )
+    return with_features(named, FEATURES)
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

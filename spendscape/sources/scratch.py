@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscape.functions.sql import quote
 from spendscape.sources.documents import hadoop_path
+from spendscape.sources.tables import read_parquet, write_parquet
 
 # Lookup tables of a few numeric columns are held in memory and broadcast up to this many rows.
 MAX_LOCAL_ROWS = 100_000
@@ -39,10 +39,10 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
-    table.write.partitionBy(*partition_by).parquet(folder)
+    write_parquet(table, folder, partition_by)
     files, path = hadoop_path(spark, folder)
     files.deleteOnExit(path)
-    return spark.read.schema(table.schema).parquet(folder).selectExpr(*map(quote, table.columns))
+    return read_parquet(spark, folder, table.schema)
 
 
 def pin(table: DataFrame) -> DataFrame:

@@ -7,11 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendscape.functions.frames import latest_rows
+from spendscape.functions.frames import latest_rows, local_table
 from spendscape.functions.sql import quote
+from spendscape.session import WIDE_ROW_OPTIONS, default_options
 from spendscape.sources.documents import DocumentLog
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a folder that must not exist yet."""
+    with default_options(rows.sparkSession, WIDE_ROW_OPTIONS):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read ``folder`` back with the columns, types and order that it was written with."""
+    return spark.read.schema(schema).parquet(folder).selectExpr(*map(quote, schema.names))
+
+
 class Table:
     """A folder of Parquet data and a log that says which of its subfolders are current.
 
@@ -39,7 +51,7 @@ class Table:
         schema = StructType.fromJson(version["schema"])
         layers = [self._read_layer(layer, schema) for layer in version["layers"]]
         if not layers:
-            return self.spark.createDataFrame([], schema)
+            return local_table(self.spark, [], schema.toDDL())
         if len(layers) == 1:
             return layers[0]
         return latest_rows(reduce(DataFrame.unionByName, layers), version["key"], version["order"])
@@ -85,9 +97,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"data-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        write_parquet(rows, f"{self.folder}/{name}", partition_by)
         return name
 
     def _read_layer(self, layer: dict, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{layer['name']}")
-        return rows.selectExpr(*map(quote, schema.names))
+        return read_parquet(self.spark, f"{self.folder}/{layer['name']}", schema)

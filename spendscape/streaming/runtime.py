@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from spendscape.session import default_options
+from spendscape.session import WIDE_ROW_OPTIONS, default_options
 from spendscape.sources.exports import load_typed
 from spendscape.sources.workspace import Workspace
 
@@ -23,6 +23,7 @@ _STATE_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -78,7 +79,7 @@ def start(
     """
     writer = writer.option("checkpointLocation", workspace.path("checkpoints", name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_options(workspace.spark, _STATE_OPTIONS):
+    with default_options(workspace.spark, _STATE_OPTIONS | WIDE_ROW_OPTIONS):
         return writer.start()
 
 
