@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from spendscape.session import start_session
@@ -50,3 +51,18 @@ def awkward(spark, awkward_dir):
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture(scope="session")
+def export_lines(awkward_dir):
+    """The awkward export's lines, in order."""
+    return pd.read_parquet(f"{awkward_dir}/card_csv_lines.parquet").sort_values("line_no")
+
+
+@pytest.fixture(scope="session")
+def export_dir(tmp_path_factory, export_lines):
+    """The awkward export as CSV files."""
+    folder = tmp_path_factory.mktemp("export")
+    for name, lines in export_lines.groupby("file_name"):
+        (folder / name).write_text("\n".join(lines.line_text) + "\n", encoding="utf-8")
+    return str(folder)

@@ -1,11 +1,47 @@
-"""Comparing results, and running SQL over a folder of tables with DuckDB."""
+"""Helpers for building inputs, interrupting jobs and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from spendscape.functions.frames import local_table
+from spendscape.sources.documents import DocumentLog
+
+
+class Stopped(Exception):
+    """Stands in for whatever ends a job without warning."""
+
+
+@contextmanager
+def stopping_before_save(number: int) -> Iterator[None]:
+    """Stop a job just before it commits its ``number``-th model or table version."""
+    append, saves = DocumentLog.append, count(1)
+
+    def append_or_stop(log: DocumentLog, document) -> None:
+        if next(saves) == number:
+            raise Stopped
+        append(log, document)
+
+    with patch.object(DocumentLog, "append", append_or_stop):
+        yield
+
+
+def table_of(spark: SparkSession, points, partitions: int = 3) -> DataFrame:
+    """Points as a table with the columns ``x`` and ``y``."""
+    rows = [(float(x), float(y)) for x, y in points]
+    return local_table(spark, rows, "x double, y double").repartition(partitions)
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """All rows as tuples, in a fixed order."""
+    return sorted(map(tuple, table.collect()), key=repr)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
