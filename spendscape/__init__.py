@@ -1,6 +1,6 @@
 """Customer segmentation on Spark: clean, scale, project, cluster, validate and report."""
 
-from spendscape.errors import MissingColumnsError, NotEnoughDataError
+from spendscape.errors import InputError, MissingColumnsError, NotEnoughDataError
 from spendscape.models import Centers, Mixture, Projection, Segmenter
 from spendscape.plans.full_run import run_segmentation
 from spendscape.plans.segmentation import choose_k, fit_segmenter, label_rows, segment_table
@@ -9,6 +9,7 @@ from spendscape.sources.workspace import Workspace
 
 __all__ = [
     "Centers",
+    "InputError",
     "MissingColumnsError",
     "Mixture",
     "NotEnoughDataError",

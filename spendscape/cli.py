@@ -10,10 +10,19 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from spendscape.errors import MissingColumnsError, NotEnoughDataError
+from spendscape.errors import InputError
+from spendscape.models import ModelPair
 from spendscape.operators.solvers import METHODS
-from spendscape.plans import from_ledger, full_run, ingest, scoring, segmentation, upkeep, validation
-from spendscape.plans.questions import answer_spending_questions
+from spendscape.plans import (
+    from_ledger,
+    full_run,
+    ingest,
+    questions,
+    scoring,
+    segmentation,
+    upkeep,
+    validation,
+)
 from spendscape.queries.listing import all_queries
 from spendscape.session import start_session
 from spendscape.settings import SOLVERS, Settings
@@ -42,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("spendscape").setLevel(logging.INFO)
     try:
         options.command(options, Workspace(start_session(), options.workspace)).show(truncate=40)
-    except (NotEnoughDataError, MissingColumnsError, FileNotFoundError) as error:
+    except (InputError, FileNotFoundError) as error:
         print(f"spendscape: {error}", file=sys.stderr)
         return 1
     return 0
@@ -55,6 +64,14 @@ def _run(options: Namespace, workspace: Workspace) -> DataFrame:
     return workspace.publish("holdout_scores", scores)
 
 
+def _describe(options: Namespace, workspace: Workspace) -> DataFrame:
+    """After `run`: rank, bin and band both models' segments and list the underspenders."""
+    saved = [scoring.load_model(workspace.spark, workspace.models(m).folder) for m in METHODS]
+    holders = workspace.table("complete_holders").read()
+    tables = questions.describe_segments(holders, ModelPair.of(*saved), workspace, options.key)
+    return tables["segment_spend"]
+
+
 def _validate(options: Namespace, workspace: Workspace) -> DataFrame:
     """Check an export line by line and quarantine the bad lines."""
     lines = read_numbered_lines(workspace.spark, options.csv)
@@ -82,7 +99,8 @@ def _compare(options: Namespace, workspace: Workspace) -> DataFrame:
 
 def _questions(options: Namespace, workspace: Workspace) -> DataFrame:
     """Find the segment that spends most, and where the holders with room to spend are."""
-    answers = answer_spending_questions(_customers(options, workspace), _settings(options))
+    customers = _customers(options, workspace)
+    answers = questions.answer_spending_questions(customers, _settings(options))
     return workspace.publish("spending_answers", answers)
 
 
@@ -168,6 +186,7 @@ def _parser() -> ArgumentParser:
         return added
 
     add("run", _run, ["csv"], schema, key, fit)
+    add("describe", _describe, [], key)
     add("validate", _validate, ["csv"])
     add("choose-k", _choose_k, ["customers"], table, schema, method, key, fit)
     add("segment", _segment, ["customers"], table, schema, method, key, fit)

@@ -1,9 +1,17 @@
 """Errors that tell the caller what to fix."""
 
 
-class NotEnoughDataError(ValueError):
+class InputError(ValueError):
+    """A job cannot work with the data or the settings that it was given."""
+
+
+class NotEnoughDataError(InputError):
     """The input has too few usable rows, or too few different ones, to fit the model."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(InputError):
     """The input lacks columns that a model or job needs."""
+
+
+class ModelMismatchError(InputError):
+    """A saved model does not belong with the one that it is to be used with."""

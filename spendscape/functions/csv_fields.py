@@ -35,6 +35,6 @@ def read_whole(field: str, plain: str, data_type: str = "int") -> str:
 
 
 def read_double(field: str, plain: str) -> str:
-    """``NaN`` or a finite decimal number as a double, else null. See ``read_whole`` for ``plain``."""
+    """``NaN`` or a finite decimal number as a double, else null; ``plain`` is as above."""
     value = f"try_cast(if({plain} OR {field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
     return f"if(abs({value}) = double('inf'), NULL, {value})"

@@ -65,7 +65,7 @@ class Mixture:
     @property
     def density_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per component: the log of its peak weighted density, its mean and a whitening matrix."""
-        factors = np.linalg.cholesky(self.covariances)
+        factors = np.array([_cholesky(covariance) for covariance in self.covariances])
         log_volumes = np.log(np.sqrt(2 * np.pi) * factors.diagonal(axis1=1, axis2=2)).sum(axis=1)
         with np.errstate(divide="ignore"):
             return np.log(self.weights) - log_volumes, self.means, np.tril(np.linalg.inv(factors))
@@ -117,6 +117,14 @@ class Mixture:
         return cls(*(np.array(saved[name], dtype=float) for name in names))
 
 
+def _cholesky(covariance: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.cholesky(covariance)
+    except np.linalg.LinAlgError:
+        # An extreme point can stretch a component until its width is lost in the last bits.
+        return np.linalg.cholesky(covariance + 1e-12 * np.diag(covariance.diagonal()))
+
+
 def _log_joint(
     columns: Sequence[str], log_scale: float, mean: np.ndarray, whitener: np.ndarray
 ) -> str:

@@ -1,9 +1,11 @@
 """Complete models that go from raw features to segments."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spendscape.errors import ModelMismatchError
 from spendscape.functions.sql import quote
 from spendscape.models.centers import Centers
 from spendscape.models.mixture import Mixture
@@ -42,6 +44,13 @@ class ModelPair:
     centers: Centers
     mixture: Mixture
 
+    @classmethod
+    def of(cls, kmeans: Segmenter, gmm: Segmenter) -> "ModelPair":
+        """Pair two models that were fitted to the same projected points."""
+        if kmeans.projection.to_dict() != gmm.projection.to_dict():
+            raise ModelMismatchError("the two models do not share a projection; fit them together")
+        return cls(kmeans.projection, kmeans.clustering, gmm.clustering)
+
     def score(self, table: DataFrame) -> DataFrame:
         """Append both models' outputs, prefixed ``kmeans_`` and ``gmm_``."""
         columns = self.projection.columns
@@ -50,5 +59,10 @@ class ModelPair:
 
     def score_by_model(self, table: DataFrame) -> DataFrame:
         """Give each row twice, with ``model`` (``kmeans`` or ``gmm``) and its ``segment``."""
+        return self.by_model(self.score(table), table.columns)
+
+    @staticmethod
+    def by_model(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The output of ``score`` in the shape of ``score_by_model``, with the columns ``keep``."""
         labels = "stack(2, 'kmeans', kmeans_segment, 'gmm', gmm_segment) AS (model, segment)"
-        return self.score(table).selectExpr(*map(quote, table.columns), labels)
+        return scored.selectExpr(*map(quote, keep), labels)

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from spendscape.errors import InputError
 from spendscape.functions import sql
 from spendscape.functions.frames import require_columns, with_sql
 from spendscape.functions.validity import is_finite, is_missing
@@ -25,8 +27,11 @@ def drop_incomplete(table: DataFrame, columns: Sequence[str] | None = None) -> D
 def is_usable(table: DataFrame, key: str = KEY, features: Sequence[str] = FEATURES) -> Column:
     """True where the row has a key and only finite features; false or null elsewhere."""
     require_columns(table, [key, *features])
-    checks = [is_finite(table.schema[name]) for name in features]
-    return F.expr(" AND ".join([f"isnotnull({sql.quote(key)})", *checks]))
+    fields = [table.schema[name] for name in features]
+    unfit = [field.name for field in fields if not isinstance(field.dataType, NumericType)]
+    if unfit:
+        raise InputError(f"these features are not numeric: {', '.join(unfit)}")
+    return F.expr(" AND ".join([f"isnotnull({sql.quote(key)})", *map(is_finite, fields)]))
 
 
 def usable_rows(table: DataFrame, key: str = KEY, features: Sequence[str] = FEATURES) -> DataFrame:

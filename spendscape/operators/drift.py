@@ -1,13 +1,12 @@
 """How far the features have moved since a model was trained."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
 from spendscape.functions.frames import long_form, slot_name
-from spendscape.operators.features import feature_moments
 from spendscape.operators.quantiles import order_statistics
 
 # An empty bin counts with this share, which keeps the index finite.
@@ -25,40 +24,52 @@ def measure_drift(
     """
     positions = [f"(n * {j} + {bins - 1}) div {bins}" for j in range(1, bins)]
     found = order_statistics(baseline, features, positions).collect()
-    cuts = {row.measure: row["values"] for row in found}
-    lookup = sql.pick("slot", (sql.array(map(sql.number, cuts.get(name, []))) for name in features))
+    cuts = {**dict.fromkeys(features, ()), **{row.measure: row["values"] for row in found}}
+    before = _distributions(baseline, cuts, bins).selectExpr(
+        "slot", "shares AS base_shares", "mean AS base_mean", "deviation AS base_deviation"
+    )
+    terms = F.zip_with("shares", "base_shares", lambda q, p: (q - p) * F.ln(q / p))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    shift = F.try_divide(F.col("mean") - F.col("base_mean"), "base_deviation")
+    return (
+        _distributions(current, cuts, bins, by)
+        .join(before, "slot", "left")
+        .withColumn("feature", slot_name(features))
+        .select(by, "feature", "holders", index.alias("stability_index"), shift.alias("mean_shift"))
+    )
+
+
+def _distributions(
+    table: DataFrame, cuts: Mapping[str, Sequence[float]], bins: int, *by: str
+) -> DataFrame:
+    """Per group and feature ``slot``: its ``holders``, bin ``shares``, ``mean`` and ``deviation``.
+
+    Values are measured from the feature's middle cut. That keeps their sum of squares well
+    conditioned and cancels out of any difference of means.
+    """
+    lookup = sql.pick("slot", (sql.array(map(sql.number, values)) for values in cuts.values()))
+    # Where cuts coincide, the bins between them are empty in every table and add nothing.
     cuts_below = " + ".join(f"int(get(cuts, {j}) < value)" for j in range(bins - 1))
-    # Where cuts coincide, the bins between them are empty on both sides and add nothing.
+    offset = F.col("value") - F.get("cuts", (bins - 1) // 2)
     shares = sql.array(
         f"greatest(sum(if(bin = {j}, rows, 0)) / sum(rows), {sql.number(MIN_BIN_SHARE)})"
         for j in range(bins)
     )
-
-    def histogram(table: DataFrame, *group: str) -> DataFrame:
-        return (
-            long_form(table, features, group)
-            .withColumn("cuts", F.expr(lookup))
-            .groupBy(*group, "slot", F.expr(f"{cuts_below} AS bin"))
-            .agg(F.count("*").alias("rows"), F.sum("value").alias("total"))
-            .groupBy(*group, "slot")
-            .agg(
-                F.sum("rows").alias("holders"),
-                F.expr(f"{shares} AS shares"),
-                F.expr("sum(total) / sum(rows) AS mean"),
-            )
+    scatter = "sum(squares) - sum(total) * sum(total) / sum(rows)"
+    return (
+        long_form(table, list(cuts), by)
+        .withColumn("cuts", F.expr(lookup))
+        .groupBy(*by, "slot", F.expr(f"{cuts_below} AS bin"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(offset).alias("total"),
+            F.sum(offset * offset).alias("squares"),
+        )
+        .groupBy(*by, "slot")
+        .agg(
+            F.sum("rows").alias("holders"),
+            F.expr(f"{shares} AS shares"),
+            F.expr("sum(total) / sum(rows) AS mean"),
+            F.expr(f"sqrt(try_divide({scatter}, sum(rows) - 1)) AS deviation"),
         )
-
-    before = histogram(baseline).selectExpr("slot", "shares AS base_shares")
-    moments = feature_moments(baseline, features)
-    base_mean, base_deviation = (
-        F.expr(sql.pick("slot", map(sql.number, values)))
-        for values in (moments.mean, moments.deviations)
-    )
-    terms = F.zip_with("shares", "base_shares", lambda q, p: (q - p) * F.ln(q / p))
-    return histogram(current, by).join(before, "slot", "left").select(
-        by,
-        slot_name(features).alias("feature"),
-        "holders",
-        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
-        F.try_divide(F.col("mean") - base_mean, base_deviation).alias("mean_shift"),
     )

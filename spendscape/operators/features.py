@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscape.errors import InputError
 from spendscape.functions import kernels, sql
 from spendscape.functions.frames import double_fields, local_table, require_columns
 from spendscape.models import Moments, Projection
@@ -84,5 +85,5 @@ def _checked_moments(
 ) -> Moments:
     broken = [name for name, spread in zip(features, np.diag(scatter)) if not np.isfinite(spread)]
     if broken:
-        raise ValueError(f"missing, infinite or overflowing values in: {', '.join(broken)}")
+        raise InputError(f"missing, infinite or overflowing values in: {', '.join(broken)}")
     return Moments(tuple(features), int(count), mean, scatter)

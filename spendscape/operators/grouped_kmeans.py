@@ -16,6 +16,7 @@ from spendscape.models import Centers
 from spendscape.models.centers import assign_nearest
 from spendscape.operators.kmeans import REFRESH_ITERATIONS, member_means
 from spendscape.operators.passes import cached_points
+from spendscape.session import cached
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
 # Up to this many groups, every task gets all centres. Beyond it the centres are a joined table.
@@ -45,11 +46,11 @@ def _with_centers_in_memory(
     group, *columns = points.columns
     slots = pin(groups.withColumn("slot", F.row_number().over(Window.orderBy(group)) - 1))
     centers = np.tile(start.coordinates, (slots.count(), 1, 1))
-
-    with cached_points(points.join(broadcast_if_small(slots), group), [*columns, "slot"]) as cached:
+    numbered = points.join(broadcast_if_small(slots), group)
+    with cached_points(numbered, [*columns, "slot"]) as blocks:
 
         def measure(current: np.ndarray) -> np.ndarray:
-            return cached.summarise(
+            return blocks.summarise(
                 lambda rows: kernels.grouped_kmeans_sums(rows[:-1], rows[-1].astype(int), current)
             )
 
@@ -66,39 +67,39 @@ def _with_centers_in_memory(
 
 
 def _by_joining(points: DataFrame, groups: DataFrame, start: Centers, iterations: int) -> DataFrame:
+    """Keep each group's centres as an array in a table, and join it to the points.
+
+    The points are shuffled once, by group and slice, and then stay in place: an iteration sends
+    only centres. A large group spans many slices.
+    """
     group, *columns = points.columns
     segments = range(start.k)
     current = [[f"centers[{j}][{axis}]" for axis in range(len(columns))] for j in segments]
-    # Shuffled once, the points stay in place: each iteration sends only centres to the slices
-    # that hold their group. A large group spans many slices.
-    sliced = materialize(points.withColumn("slice", F.spark_partition_id()))
-    sliced = sliced.repartition(group, "slice").persist()
 
-    def per_segment(aggregate: str, value: str, j: int) -> str:
+    def of_members(aggregate: str, value: str, j: int) -> str:
         return f"{aggregate}(if(segment = {j}, {value}, NULL))"
 
     def moved(j: int) -> str:
-        means = [per_segment("avg", sql.quote(name), j) for name in columns]
+        means = [of_members("avg", sql.quote(name), j) for name in columns]
         return sql.array(f"coalesce({mean}, max({old}))" for mean, old in zip(means, current[j]))
 
     def measured(j: int) -> str:
         center = ", ".join(f"max({old}) AS {name}" for old, name in zip(current[j], start.columns))
-        members, cost = per_segment("count", "1", j), per_segment("sum", "squared_distance", j)
+        members, cost = of_members("count", "1", j), of_members("sum", "squared_distance", j)
         return f"struct({j} AS segment, {center}, {members} AS members, nvl({cost}, 0D) AS cost)"
 
-    try:
-        slices = materialize(sliced.select(group, "slice").distinct())
+    sliced = materialize(points.withColumn("slice", F.spark_partition_id()))
+    slices = materialize(sliced.select(group, "slice").distinct())
+    initial = sql.array(sql.array(map(sql.number, center)) for center in start.coordinates)
+    models = groups.selectExpr("*", f"{initial} AS centers")
+    with cached(sliced.repartition(group, "slice")) as placed:
 
         def aggregate(models: DataFrame, result: str) -> DataFrame:
-            placed = sliced.join(slices.join(models, group), [group, "slice"])
-            assigned = assign_nearest(placed, columns, current)
+            joined = placed.join(slices.join(models, group), [group, "slice"])
+            assigned = assign_nearest(joined, columns, current)
             return materialize(assigned.groupBy(group).agg(F.expr(result)))
 
-        initial = sql.array(sql.array(map(sql.number, center)) for center in start.coordinates)
-        models = groups.selectExpr("*", f"{initial} AS centers")
         for _ in range(iterations):
             models = aggregate(models, f"{sql.array(map(moved, segments))} AS centers")
         results = aggregate(models, f"{sql.array(map(measured, segments))} AS segments")
-    finally:
-        sliced.unpersist()
     return results.select(group, F.inline("segments"))

@@ -1,6 +1,7 @@
 """K-means (Lloyd, 1982) in which any number of models share each pass over the points."""
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -46,8 +47,8 @@ class KMeansFit:
 
     @property
     def cost(self) -> float:
-        """The sum of all points' squared distances to their centres."""
-        return float(self.costs.sum())
+        """The sum of all points' squared distances to their centres, whatever their numbering."""
+        return math.fsum(self.costs)
 
     @property
     def gain(self) -> float:

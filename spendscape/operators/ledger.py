@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscape.functions.dates import half_year_end, months_apart, utc_month
-from spendscape.operators.profiles import NO_SEGMENT
 from spendscape.operators.quantiles import exact_quantiles
-from spendscape.schema import FEATURES, KEY
+from spendscape.schema import FEATURES, KEY, NO_SEGMENT
 from spendscape.sources.scratch import materialize
 
 MONTHS_PER_SUMMARY = 6

@@ -17,6 +17,7 @@ from spendscape.models import Centers, Mixture
 from spendscape.operators.gaussians import MixtureFit, measure_mixtures
 from spendscape.operators.kmeans import KMeansFit, measure_centers
 from spendscape.operators.passes import Points
+from spendscape.session import cached
 
 
 def fit_kmeans(points: Points, k_values: Iterable[int], seed: int = 0) -> list[KMeansFit]:
@@ -49,11 +50,8 @@ def fit_mixtures(points: Points, k_values: Iterable[int], seed: int = 0) -> list
 @contextmanager
 def _cached_vectors(points: Points, fewest_rows: int) -> Iterator[DataFrame]:
     assembler = VectorAssembler(inputCols=points.rows.columns, outputCol="features")
-    vectors = assembler.transform(points.rows).select("features").persist()
-    try:
+    with cached(assembler.transform(points.rows).select("features")) as vectors:
         rows = vectors.count()
         if rows < fewest_rows:
             raise NotEnoughDataError(f"cannot fit {fewest_rows} segments to {rows} usable rows")
         yield vectors
-    finally:
-        vectors.unpersist()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.frames import with_sql
+from spendscape.functions.frames import with_costly_sql
 from spendscape.models import Moments, Projection
 from spendscape.operators.quantiles import order_statistics
 from spendscape.sources.scratch import materialize
@@ -20,9 +20,10 @@ def largest_residuals(
     reproduces least well.
     """
     projection = Projection.from_moments(moments, axes)
+    scales = zip(moments.features, moments.mean, moments.deviations)
     scores = {
         f"_z{i}": f"({sql.quote(name)} - {sql.number(mean)}) / {sql.number(std)}" if std else "0D"
-        for i, (name, mean, std) in enumerate(zip(moments.features, moments.mean, moments.deviations))
+        for i, (name, mean, std) in enumerate(scales)
     }
     along = {f"_t{a}": _dot(list(scores), axis) for a, axis in enumerate(projection.axes)}
     residuals = {
@@ -31,7 +32,7 @@ def largest_residuals(
     }
     error = {"squared_error": sql.total(f"{name} * {name}" for name in residuals)}
     for step in (scores, along, residuals, error):
-        table = with_sql(table, step)
+        table = with_costly_sql(table, step)
     worst = "int(array_position(residuals, array_max(residuals))) - 1"
     order = F.desc("squared_error"), F.asc(key)
     return (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendscape.functions import kernels
 from spendscape.functions.sql import quote
-from spendscape.session import WIDE_ROW_OPTIONS, default_options
+from spendscape.session import WIDE_ROW_OPTIONS, cached, default_options
 
 # Tasks carry the kernels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -53,18 +53,18 @@ class Points:
 
     def summarise(self, summarise: Summarise, merge: Merge = np.add) -> Summary:
         """Apply ``summarise`` to every block of points and return the merged result."""
-        size, cached = len(self.rows.columns), self.blocks is not None
+        size, packed = len(self.rows.columns), self.blocks is not None
 
         def summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
             for batch in batches:
-                if cached:
+                if packed:
                     for block in batch["block"]:
                         yield summarise(np.frombuffer(block.as_buffer()).reshape(size, -1))
                 else:
                     yield summarise(np.stack(batch.columns))
 
         nothing = summarise(np.empty((size, 0)))
-        source = self.blocks if cached else self.rows
+        source = self.blocks if packed else self.rows
         return _merge_all(source, summaries, merge, nothing, self.few_tasks)
 
 
@@ -76,24 +76,15 @@ def scanned_points(table: DataFrame, columns: Sequence[str]) -> Points:
 
 @contextmanager
 def cached_points(table: DataFrame, columns: Sequence[str]) -> Iterator[Points]:
-    """``columns`` of ``table`` as points that stay cached until the ``with`` block ends.
-
-    The cache spills to disk and keeps its lineage, so a lost executor costs only a re-read of its
-    own partitions.
-    """
+    """``columns`` of ``table`` as points that stay cached until the ``with`` block ends."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"block": [np.stack(batch.columns).tobytes()]})
 
     rows = scanned_points(table, columns).rows
-    blocks = rows.mapInArrow(pack, "block binary")
-    try:
-        with default_options(table.sparkSession, WIDE_ROW_OPTIONS):
-            tasks = blocks.persist().rdd.getNumPartitions()
-        yield Points(rows, blocks, tasks <= MAX_COLLECTED_SUMMARIES)
-    finally:
-        blocks.unpersist()
+    with cached(rows.mapInArrow(pack, "block binary")) as blocks:
+        yield Points(rows, blocks, blocks.rdd.getNumPartitions() <= MAX_COLLECTED_SUMMARIES)
 
 
 def _merge_all(

@@ -13,9 +13,8 @@ from spendscape.functions import sql
 from spendscape.functions.frames import long_form, slot_name
 from spendscape.functions.scores import zero_below
 from spendscape.operators.quantiles import exact_quantiles
-
-# Stands for "all segments" or "no segment" where a report needs such a row.
-NO_SEGMENT = -1
+from spendscape.schema import NO_SEGMENT
+from spendscape.session import cached
 
 _SEGMENT = ("model", "segment")
 
@@ -62,7 +61,8 @@ def band_segments(
     The bands ``low``, ``medium`` and ``high`` are separated by the quantiles ``cuts`` of all rows.
     """
     probabilities = {"low_cut": cuts[0], "high_cut": cuts[1], "p05": 0.05, "p95": 0.95}
-    quantiles = exact_quantiles(_also_overall(labelled), measures, probabilities, _SEGMENT)
+    with cached(labelled.select(*_SEGMENT, *measures)) as narrow:
+        quantiles = exact_quantiles(_also_overall(narrow), measures, probabilities, _SEGMENT)
     overall = F.col("segment") == NO_SEGMENT
     limits = quantiles.where(overall).select("model", "measure", "low_cut", "high_cut")
     spans = quantiles.where(~overall).select(*_SEGMENT, "measure", "p05", "p95")

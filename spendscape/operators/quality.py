@@ -89,6 +89,7 @@ def repeated_keys(table: DataFrame, key: str, features: Sequence[str]) -> DataFr
     id_key = F.translate(F.trim(key), ascii_lowercase, ascii_uppercase).alias("id_key")
     keyed = table.where(F.col(key).isNotNull()).select(id_key, key, *features)
     spellings = keyed.groupBy("id_key").agg(F.count_distinct(key).alias("spellings"))
+    complete_copies = F.when(is_complete(table, features), F.col("copies")).otherwise(0)
     versions = (
         keyed.groupBy("id_key", *features)
         .agg(F.count("*").alias("copies"))
@@ -96,7 +97,7 @@ def repeated_keys(table: DataFrame, key: str, features: Sequence[str]) -> DataFr
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("versions"),
-            F.sum(F.col("copies") * is_complete(table, features).cast("int")).alias("complete_rows"),
+            F.sum(complete_copies).alias("complete_rows"),
         )
     )
     return (

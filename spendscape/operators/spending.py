@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from spendscape.functions.frames import top_rows
 from spendscape.operators.quantiles import column_quantiles
 from spendscape.schema import KEY
+from spendscape.session import cached
 
 # "Low" is at or below the first of these quantiles and "high" at or above the second.
 LOW_QUANTILE = 0.25
 HIGH_QUANTILE = 0.75
 
+# The two kinds of underspender, by the measure that shows their room to spend.
+ROOM_TO_SPEND = {"high_limit_low_spend": "credit_limit", "high_balance_low_spend": "balance"}
+
 
 def rank_segments(labelled: DataFrame) -> DataFrame:
     """Per ``model`` and ``segment``: its purchases, their share and its rank by mean purchases."""
@@ -51,7 +55,8 @@ def underspending(
 
     The exact quantiles of ``holders`` become literals, so a filter on a condition reaches the scan.
     """
-    cuts = column_quantiles(holders, {"purchases": low, **dict.fromkeys(capacities, high)})
+    with cached(holders.select("purchases", *capacities)) as measures:
+        cuts = column_quantiles(measures, {"purchases": low, **dict.fromkeys(capacities, high)})
     spends_little = F.col("purchases") <= F.lit(cuts["purchases"])
     return {name: spends_little & (F.col(name) >= F.lit(cuts[name])) for name in capacities}
 

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendscape.functions.frames import latest_rows
-from spendscape.operators.profiles import NO_SEGMENT
 from spendscape.operators.quantiles import exact_quantiles
 from spendscape.operators.spending import HIGH_QUANTILE, LOW_QUANTILE
-from spendscape.schema import KEY, VERSION_ORDER
+from spendscape.schema import KEY, NO_SEGMENT, VERSION_ORDER
 from spendscape.sources.scratch import broadcast_if_small, materialize
 
 # The period comes first, so that rows stored in key order can be skipped by period.
@@ -62,7 +61,7 @@ def segment_runs(periods: DataFrame) -> DataFrame:
 
 
 def segment_mix(periods: DataFrame, programs: DataFrame) -> DataFrame:
-    """Holders and purchases per period and segment, by ``program``, by ``tier`` and for the ``book``."""
+    """Holders and purchases per period and segment, for each program, each tier and overall."""
     by_program = periods.groupBy("period_end", "program_id", "segment").agg(
         F.count("*").alias("holders"), F.sum("purchases").alias("purchases")
     )
@@ -104,7 +103,7 @@ def estimate_reach(scored: DataFrame) -> DataFrame:
 def lasting_underspenders(periods: DataFrame, min_run: int = 3) -> DataFrame:
     """The holders with a high limit and low purchases in ``min_run`` or more periods in a row.
 
-    High and low are judged by exact quantiles among the holders of the same period.
+    High and low are set by exact quantiles among the holders of the same period.
     """
     periods = materialize(periods.select(*PERIOD_KEY, "credit_limit", "purchases"))
     quantiles = exact_quantiles(

@@ -55,7 +55,7 @@ def cross_validate(
         scored = model.assign(points.where(F.col("fold") == fold), columns)
         return model.attach(scored).drop("squared_distance"), distances
 
-    labelled, distances = zip(*run_concurrently(workspace.spark, validate, range(folds)))
+    labelled, distances = zip(*run_concurrently(workspace.spark, validate, range(folds)).values())
     workspace.report("fold_distances", distances)
     return reduce(DataFrame.unionByName, labelled)
 

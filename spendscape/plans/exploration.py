@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from spendscape.functions.frames import local_table
@@ -48,7 +47,9 @@ def compare_seeds(
         (seed, fit.model.coordinates.tolist(), fit.cost, fit is best, matched_share(overlap))
         for seed, fit, overlap in zip(seeds, fits, overlaps)
     ]
-    schema = "seed int, centers array<array<double>>, cost double, is_best boolean, agreement double"
+    schema = (
+        "seed int, centers array<array<double>>, cost double, is_best boolean, agreement double"
+    )
     return local_table(table.sparkSession, rows, schema)
 
 

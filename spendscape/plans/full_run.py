@@ -1,16 +1,18 @@
 """The whole study from one CSV path: clean, project, sweep k, segment both ways and validate."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendscape.models import Segmenter
+from spendscape.models import Centers, Clustering, Segmenter
 from spendscape.operators.agreement import two_class_scores
-from spendscape.operators.passes import cached_points
+from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.sampling import TEST
 from spendscape.operators.selection import kmeans_curves
-from spendscape.operators.solvers import fit_clustering, fit_each_k
+from spendscape.operators.solvers import METHODS, fit_clustering, fit_each_k
 from spendscape.plans.ingest import read_holders, store_complete_rows
 from spendscape.plans.segmentation import publish_segments, training_rows
 from spendscape.plans.validation import Split, refit_on_training_rows
+from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.workspace import Workspace
 
@@ -41,27 +43,42 @@ def run_segmentation(
     vectors = projection.vectorize(rows)
     _report_stage("vectorized", vectors.drop(*settings.features), workspace)
 
-    split = Split.draw(vectors.select(settings.key, *projection.columns), projection.columns, settings)
-    with cached_points(split.rows, split.columns) as points:
-        k_values = sorted({settings.k, *settings.k_values})
-        sweep = dict(zip(k_values, fit_each_k(points, "kmeans", k_values, settings)))
-        curves = kmeans_curves(points, [sweep[k] for k in settings.k_values])
-        workspace.report("kmeans_curves", [row.asDict() for row in curves.collect()])
-        models = {
-            "kmeans": sweep[settings.k].model,
-            "gmm": fit_clustering(points, "gmm", settings).model,
-        }
+    columns = projection.columns
+    split = Split.draw(vectors.select(settings.key, *columns), columns, settings)
+    with cached_points(split.rows, columns) as points:
+
+        def fit(method: str) -> Clustering:
+            if method == "kmeans":
+                return _sweep_kmeans(points, workspace, settings)
+            return fit_clustering(points, method, settings).model
+
+        models = run_concurrently(workspace.spark, fit, METHODS)
         holdouts = refit_on_training_rows(models, points, split, settings)
 
-    counts = workspace.reported("row_counts")
-    cases = {}
-    for method, holdout in holdouts.items():
-        model = Segmenter(projection, holdout.full)
+    def publish(method: str) -> None:
+        model = Segmenter(projection, models[method])
         labelled = publish_segments(complete, model, method, workspace, settings.key)
         _report_stage(f"{method}_labelled", labelled, workspace)
-        _report_stage(f"{method}_tested", holdout.label(split).where(f"side = '{TEST}'"), workspace)
-        cases[method, counts["rows_read"], counts["rows_kept"]] = holdout.test_overlaps, 0
-    return two_class_scores(workspace.spark, cases, "model string, rows_read bigint, rows_kept bigint")
+        tested = holdouts[method].label(split).where(F.col("side") == TEST)
+        _report_stage(f"{method}_tested", tested, workspace)
+
+    run_concurrently(workspace.spark, publish, METHODS)
+    counts = workspace.reported("row_counts")
+    cases = {
+        (method, counts["rows_read"], counts["rows_kept"]): (holdout.test_overlaps, 0)
+        for method, holdout in holdouts.items()
+    }
+    key_schema = "model string, rows_read bigint, rows_kept bigint"
+    return two_class_scores(workspace.spark, cases, key_schema)
+
+
+def _sweep_kmeans(points: Points, workspace: Workspace, settings: Settings) -> Centers:
+    """Report ``kmeans_curves`` and return the model for ``settings.k``, fitted along with them."""
+    k_values = sorted({settings.k, *settings.k_values})
+    fits = dict(zip(k_values, fit_each_k(points, "kmeans", k_values, settings)))
+    curves = kmeans_curves(points, [fits[k] for k in settings.k_values])
+    workspace.report("kmeans_curves", [row.asDict() for row in curves.collect()])
+    return fits[settings.k].model
 
 
 def _report_stage(stage: str, table: DataFrame, workspace: Workspace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendscape.operators.cleaning import is_complete, kept_counts
 from spendscape.operators.export_checks import validate_lines
 from spendscape.schema import HOLDER_COLUMNS
-from spendscape.session import WIDE_ROW_OPTIONS, default_options
+from spendscape.session import cached
 from spendscape.sources.exports import read_export, read_inferred
 from spendscape.sources.workspace import Workspace
 
@@ -45,9 +45,9 @@ def store_complete_rows(table: DataFrame, workspace: Workspace) -> DataFrame:
     return stored
 
 
-def load_complete_rows(csv_path: str, workspace: Workspace, infer_schema: bool = False) -> DataFrame:
-    """``read_holders``, then ``store_complete_rows``."""
-    return store_complete_rows(read_holders(csv_path, workspace, infer_schema), workspace)
+def load_complete_rows(csv_path: str, workspace: Workspace) -> DataFrame:
+    """The holders of a CSV path that have no gaps, stored for the jobs that follow."""
+    return store_complete_rows(read_holders(csv_path, workspace), workspace)
 
 
 def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:
@@ -59,9 +59,7 @@ def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:
     is_sound = F.col("reason").isNull()
     checked = validate_lines(lines).withColumn("line_text", F.when(~is_sound, F.col("line_text")))
     counts = Observation()
-    with default_options(workspace.spark, WIDE_ROW_OPTIONS):
-        checked.persist()
-    try:
+    with cached(checked):
         counted = checked.observe(
             counts, F.count_if(is_sound).alias("accepted"), F.count("reason").alias("rejected")
         )
@@ -70,7 +68,5 @@ def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:
             workspace.publish("accepted", sound),
             workspace.publish("quarantine", checked.where(~is_sound).drop(*HOLDER_COLUMNS)),
         )
-    finally:
-        checked.unpersist()
     workspace.report("line_counts", counts.get)
     return result

@@ -1,14 +1,19 @@
-"""Fitting segments and answering the business questions about them in one run."""
+"""Jobs that answer the business questions: who spends most, and who could spend more."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscape.models import ModelPair
+from spendscape.operators import profiles
 from spendscape.operators.cleaning import usable_rows
-from spendscape.operators.spending import underspending
-from spendscape.plans.segmentation import fit_segmenter
+from spendscape.operators.passes import cached_points
+from spendscape.operators.solvers import fit_clustering
+from spendscape.operators.spending import ROOM_TO_SPEND, rank_segments, underspending
+from spendscape.plans.segmentation import training_rows
+from spendscape.schema import KEY
 from spendscape.settings import DEFAULTS, Settings
-
-_ROOM_TO_SPEND = {"high_limit_low_spend": "credit_limit", "high_balance_low_spend": "balance"}
+from spendscape.sources.scratch import materialize
+from spendscape.sources.workspace import Workspace
 
 
 def answer_spending_questions(holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -17,20 +22,50 @@ def answer_spending_questions(holders: DataFrame, settings: Settings = DEFAULTS)
     Beside its centre, size and means, each row counts the holders who purchase little despite a
     high credit limit, and despite a high balance.
     """
-    model = fit_segmenter(holders, "kmeans", settings)
-    rows = usable_rows(holders, settings.key, settings.features)
-    conditions = underspending(rows, list(_ROOM_TO_SPEND.values()))
+    usable, projection = training_rows(holders, settings)
+    capacities, columns = list(ROOM_TO_SPEND.values()), projection.columns
+    rows = materialize(projection.project(usable).select(*columns, "purchases", *capacities))
+    with cached_points(rows, columns) as points:
+        centers = fit_clustering(points, "kmeans", settings).model
+    conditions = underspending(rows, capacities)
     aggregates = {
         "holders": F.count("*"),
         **{f"avg_{name}": F.avg(name) for name in ("purchases", *conditions)},
-        **{name: F.count_if(conditions[measure]) for name, measure in _ROOM_TO_SPEND.items()},
+        **{name: F.count_if(conditions[measure]) for name, measure in ROOM_TO_SPEND.items()},
     }
     segments = (
-        model.score(rows)
+        centers.assign(rows, columns)
         .groupBy("segment")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
     by_spend = F.row_number().over(Window.orderBy("avg_purchases", "segment")) - 1
-    return model.clustering.attach(segments).select(
-        by_spend.alias("segment"), *model.clustering.columns, *aggregates
-    )
+    return centers.attach(segments).select(by_spend.alias("segment"), *centers.columns, *aggregates)
+
+
+def describe_segments(
+    holders: DataFrame, models: ModelPair, workspace: Workspace, key: str = KEY
+) -> dict[str, DataFrame]:
+    """Store what an analyst needs to read the segments of two fitted models.
+
+    Returns the stored tables by name:
+
+    - ``segment_spend``: the segments ranked by purchases.
+    - ``scatter_grid``: limit and balance against purchases, binned for plotting.
+    - ``segment_bands``: each segment's span on these measures, from low to high.
+    - ``underspenders``: the holders with room to spend, their segments and which kind they are.
+    """
+    capacities = list(ROOM_TO_SPEND.values())
+    measures = ["purchases", *capacities]
+    scored = models.score(usable_rows(holders, key, models.projection.features))
+    rows = materialize(scored.select(key, *measures, "kmeans_segment", "gmm_segment"))
+    labelled = ModelPair.by_model(rows, measures)
+    ranges = profiles.column_ranges(rows, measures)
+    conditions = underspending(rows, capacities)
+    flagged = rows.withColumns({kind: conditions[room] for kind, room in ROOM_TO_SPEND.items()})
+    tables = {
+        "segment_spend": rank_segments(labelled),
+        "scatter_grid": profiles.bin_scatter(labelled, ranges, "purchases"),
+        "segment_bands": profiles.band_segments(labelled, measures),
+        "underspenders": flagged.where(" OR ".join(ROOM_TO_SPEND)),
+    }
+    return {name: workspace.publish(name, table) for name, table in tables.items()}

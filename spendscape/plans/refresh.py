@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscape.errors import ModelMismatchError
 from spendscape.functions.frames import double_fields, local_table
 from spendscape.functions.scores import zero_below
 from spendscape.models import Centers, Mixture, Projection, Segmenter
@@ -52,7 +53,7 @@ def refresh_stored_centers(
                 break
             fits = advance(points, fits)
             saved.append([fit.model.to_dict() for fit in fits])
-    return centers_table(workspace.spark, fits).withColumn("cost", zero_below(F.col("cost"), _NOISE))
+    return _without_noise(centers_table(workspace.spark, fits), "cost")
 
 
 def refresh_stored_mixture(
@@ -112,8 +113,7 @@ def refit_month_by_month(
             rows.append((period, segment, *center, after["holders"][segment], moves[segment]))
     center = double_fields(model.clustering.columns)
     schema = f"period_end date, segment int, {center}, holders bigint, moved double"
-    moves = local_table(workspace.spark, rows, schema)
-    return moves.withColumn("moved", zero_below(F.col("moved"), _NOISE))
+    return _without_noise(local_table(workspace.spark, rows, schema), "moved")
 
 
 def refit_per_program(
@@ -123,18 +123,22 @@ def refit_per_program(
     columns = model.projection.columns
     points = final_versions(_project(snapshots, model.projection), ["program_id", *columns])
     centers = refresh_per_group(points, columns, "program_id", model.clustering, iterations)
-    return centers.withColumn("cost", zero_below(F.col("cost"), _NOISE))
+    return _without_noise(centers, "cost")
 
 
 def _project(table: DataFrame, projection: Projection) -> DataFrame:
     return projection.project(usable_rows(table, features=projection.features))
 
 
+def _without_noise(table: DataFrame, column: str) -> DataFrame:
+    return table.withColumn(column, zero_below(F.col(column), _NOISE))
+
+
 def _saved_steps(saved: DocumentLog, start: dict | list) -> list:
     """The start of a refresh and the steps saved since."""
     steps = saved.read_all()
     if not steps:
         saved.append(start)
     elif steps[0] != start:
-        raise ValueError(f"{saved.folder} holds a refresh of another model; use a new workspace")
+        raise ModelMismatchError(f"{saved.folder} holds a refresh of another model")
     return steps or [start]

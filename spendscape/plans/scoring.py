@@ -42,6 +42,16 @@ def score_from_saved(
     return workspace.publish("scored", label_rows(table, model, key))
 
 
+def score_feed(snapshots: DataFrame, model_folder: str, workspace: Workspace) -> DataFrame:
+    """Like ``score_from_saved`` for the monthly feed, stored once per summary as ``scored_feed``.
+
+    The features are dropped before the copies are, so that only narrow rows are shuffled.
+    """
+    model = load_model(workspace.spark, model_folder)
+    labels = label_rows(snapshots, model).drop(*model.projection.features)
+    return workspace.publish("scored_feed", labels.distinct())
+
+
 def export_by_segment(
     table: DataFrame, model: Segmenter, workspace: Workspace, key: str = KEY
 ) -> DataFrame:

@@ -77,12 +77,12 @@ def prepare_features(
     rows = usable_rows(table, settings.key, settings.features)
     projection = fit_projection(rows, settings.features, settings.axes)
     workspace.models("projection").append(projection.to_dict())
-    vectors = projection.vectorize(rows).select(settings.key, "raw_vector", "scaled_vector", "point")
-    return workspace.publish("features", vectors)
+    columns = settings.key, "raw_vector", "scaled_vector", "point"
+    return workspace.publish("features", projection.vectorize(rows).select(*columns))
 
 
 def choose_k(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit k-means for each of ``settings.k_values`` and mark the best by silhouette and by elbow."""
+    """Fit k-means for each of ``settings.k_values``; mark the best by silhouette and by elbow."""
     with projected_points(table, settings) as (_, points):
         return kmeans_curves(points, fit_each_k(points, "kmeans", settings.k_values, settings))
 

@@ -24,6 +24,7 @@ from spendscape.operators.sampling import TRAIN, side_by_row
 from spendscape.operators.solvers import METHODS, fit_clustering
 from spendscape.operators.spending import segments_by_mean
 from spendscape.plans.segmentation import training_rows
+from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.scratch import materialize
 from spendscape.sources.workspace import Workspace
@@ -61,7 +62,7 @@ class Holdout:
 
     @property
     def matching(self) -> tuple[int, ...]:
-        """For each segment of the refit, that of the full fit, judged on training rows alone."""
+        """For each segment of the refit, that of the full fit, found on training rows alone."""
         return best_matching(self.train_overlaps)
 
     @property
@@ -95,14 +96,15 @@ def refit_on_training_rows(
     models: Mapping[str, Clustering], all_points: Points, split: Split, settings: Settings
 ) -> dict[str, Holdout]:
     """Test each method's model of ``all_points`` against a fresh fit to the training rows."""
-    holdouts = {}
     with cached_points(split.rows.where(F.col("side") == TRAIN), split.columns) as training:
-        for method, full in models.items():
-            refit = fit_clustering(training, method, settings).model
+
+        def test(method: str) -> Holdout:
+            full, refit = models[method], fit_clustering(training, method, settings).model
             (overall,) = count_overlaps(all_points, full, [refit])
             (trained,) = count_overlaps(training, full, [refit])
-            holdouts[method] = Holdout(full, refit, trained, overall - trained)
-    return holdouts
+            return Holdout(full, refit, trained, overall - trained)
+
+        return run_concurrently(split.rows.sparkSession, test, models)
 
 
 def run_holdout(
@@ -165,5 +167,7 @@ def _fit_twice(
     projected = projection.project(rows).select(*keep, *projection.columns)
     split = Split.draw(projected, projection.columns, settings)
     with cached_points(split.rows, split.columns) as points:
-        models = {method: fit_clustering(points, method, settings).model for method in methods}
+        models = run_concurrently(
+            table.sparkSession, lambda name: fit_clustering(points, name, settings).model, methods
+        )
         return split, refit_on_training_rows(models, points, split, settings)

@@ -45,9 +45,7 @@ def train_save_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly feed, scored from a model that was trained on the holders and saved."""
     catalog, workspace = Catalog(spark, data_dir), Workspace.fresh(spark, "train-and-score")
     model_folder = scoring.train_and_save(catalog.table("card_holders"), "kmeans", workspace)
-    scored = scoring.score_from_saved(
-        catalog.table("card_snapshots").distinct(), model_folder, workspace
-    )
+    scored = scoring.score_feed(catalog.table("card_snapshots"), model_folder, workspace)
     return scored.select("snapshot_id", KEY, "pc1", "pc2", "segment", "center_1", "center_2")
 
 

@@ -36,6 +36,9 @@ FEATURES = (
 COUNT_FEATURES = ("cash_advance_trx", "purchases_trx", "tenure")
 HOLDER_COLUMNS = (KEY, *FEATURES)
 
+# Stands for "all segments" or "no segment" where a report needs such a row.
+NO_SEGMENT = -1
+
 # Of two summaries of one holder and period, the greater in these columns replaces the other.
 VERSION_ORDER = ("issued_at", "snapshot_id")
 # Of all summaries of one holder, the greatest in these columns is the current one.

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The JVM never compiles a method of more than 8,000 bytes to machine code. With this option, a
 # stage over very wide rows is split into smaller methods instead of being interpreted.
@@ -43,8 +43,23 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
-def run_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """``work(item)`` for each item, their Spark jobs sharing the cluster and the caller's group."""
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``table`` on the executors until the block ends.
+
+    The cache spills to disk and keeps its lineage, so a lost executor costs only the recomputing
+    of its own partitions.
+    """
+    with default_options(table.sparkSession, WIDE_ROW_OPTIONS):
+        table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
+def run_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> dict:
+    """Map each item to ``work(item)``. Their Spark jobs overlap and keep the caller's job group."""
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
+        running = {i: threads.submit(inheritable_thread_target(spark)(work), i) for i in items}
+        return {item: future.result() for item, future in running.items()}

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from spendscape.errors import InputError
 from spendscape.schema import FEATURES, KEY
 
 SOLVERS = ("native", "mllib")
@@ -36,13 +37,13 @@ class Settings:
 
     def __post_init__(self) -> None:
         if not 1 <= self.axes <= len(self.features):
-            raise ValueError(f"axes must be between 1 and {len(self.features)}, got {self.axes}")
+            raise InputError(f"axes must be between 1 and {len(self.features)}, got {self.axes}")
         if not self.k_values or min(self.k, *self.k_values) < 2:
-            raise ValueError("k and all k_values must be at least 2")
+            raise InputError("k and all k_values must be at least 2")
         if not 0 < self.train_share < 1:
-            raise ValueError(f"train_share must lie between 0 and 1, got {self.train_share}")
+            raise InputError(f"train_share must lie between 0 and 1, got {self.train_share}")
         if self.solver not in SOLVERS:
-            raise ValueError(f"solver must be one of {SOLVERS}, got {self.solver!r}")
+            raise InputError(f"solver must be one of {SOLVERS}, got {self.solver!r}")
 
 
 DEFAULTS = Settings()

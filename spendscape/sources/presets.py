@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from spendscape.errors import InputError
 from spendscape.models import Centers, Mixture, Projection
 
 MAX_SETTINGS_ROWS = 10_000
@@ -55,11 +56,11 @@ def mixture_from(gaussians: DataFrame) -> Mixture:
 def _settings_rows(table: DataFrame, *order: str) -> list[Row]:
     rows = table.take(MAX_SETTINGS_ROWS + 1)
     if not 0 < len(rows) <= MAX_SETTINGS_ROWS:
-        raise ValueError(f"a settings table must have between 1 and {MAX_SETTINGS_ROWS} rows")
+        raise InputError(f"a settings table must have between 1 and {MAX_SETTINGS_ROWS} rows")
     return sorted(rows, key=lambda row: [row[name] for name in order])
 
 
 def _check_numbering(rows: list[Row], k: int) -> None:
     segments = [row.segment for row in rows]
     if segments != list(range(k)):
-        raise ValueError(f"a model with {k} segments must number them 0 to {k - 1}: {segments}")
+        raise InputError(f"a model with {k} segments must number them 0 to {k - 1}: {segments}")

@@ -6,7 +6,6 @@ repeats after a stop is not learned from twice.
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from spendscape.functions.frames import double_fields, local_table
@@ -66,8 +65,8 @@ def update_centers(
         return {**state, **moved.to_dict(), "absorbed": absorbed.tolist()}
 
     def show(state: dict) -> DataFrame:
-        absorbed = state["absorbed"]
-        rows = [(j, *center, absorbed[j], sum(absorbed)) for j, center in enumerate(state["centers"])]
+        centers, absorbed = state["centers"], state["absorbed"]
+        rows = [(j, *center, absorbed[j], sum(absorbed)) for j, center in enumerate(centers)]
         center = double_fields(model.clustering.columns)
         schema = f"segment int, {center}, absorbed bigint, rows_used bigint"
         return local_table(workspace.spark, rows, schema)

@@ -14,6 +14,7 @@ from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.ledger import countable_entries, monthly_activity
 from spendscape.operators.timeline import PERIOD_KEY
 from spendscape.schema import KEY, RECENCY_ORDER, VERSION_ORDER
+from spendscape.session import cached
 from spendscape.sources.workspace import Workspace
 from spendscape.streaming.runtime import StreamJob, first_arrivals, start
 
@@ -52,12 +53,9 @@ def track_segment_totals(
     totals.create(_segment_totals(rows).schema)
 
     def merge(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             summaries.upsert(batch, PERIOD_KEY, VERSION_ORDER)
             periods = batch.agg(F.collect_set("period_end")).first()[0]
-        finally:
-            batch.unpersist()
         touched = F.col("period_end").isin(periods)
         fresh = _segment_totals(summaries.read().where(touched))
         totals.replace(fresh.unionByName(totals.read().where(~touched)).repartition(1))

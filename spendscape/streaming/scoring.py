@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscape.models import ModelPair, Segmenter
 from spendscape.operators.cleaning import is_usable
-from spendscape.operators.profiles import NO_SEGMENT
-from spendscape.schema import FEATURES, KEY
+from spendscape.schema import FEATURES, KEY, NO_SEGMENT
 from spendscape.sources.workspace import Workspace
 from spendscape.streaming.runtime import StreamJob, first_arrivals, start
 

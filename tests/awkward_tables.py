@@ -124,13 +124,14 @@ def _ledger(random: Random) -> list[dict]:
             + [timedelta(days=182), timedelta(days=182, microseconds=-1)]
         )
         week = timedelta(hours=168)
+        delay = random.choice([week / 9, week, week + timedelta.resolution])
         cust_id = random.choice([f"H{random.randrange(40)}"] * 9 + ["H2"] * 6 + [None, "h3", "NEW"])
         rows.append(
             {
                 "entry_id": entry_id,
                 "cust_id": cust_id,
                 "occurred_at": occurred,
-                "booked_at": occurred + random.choice([week / 9, week, week + timedelta.resolution]),
+                "booked_at": occurred + delay,
                 "kind": random.choice(kinds * 4 + ["fee", "ONEOFF", "cash ", None]),
                 "amount_cents": random.choice([random.randrange(-9000, 90000)] * 20 + [None, 0]),
                 "memo": random.choice([None, "", "x" * 50]),
@@ -162,7 +163,8 @@ def _csv_lines(random: Random) -> list[dict]:
         return csv_line(holder(random, f"C{random.randrange(10**6)}") | changes)
 
     # Deliberately damaged fields.
-    doubles = ["", "NaN", "nan", "n/a", "$3.10", '"1,204.50"', "1e999", "Infinity", "1d", " 1", "0x1"]
+    doubles = ["", "NaN", "nan", "n/a", "$3.10", '"1,204.50"']
+    doubles += ["1e999", "9" * 400, "1.2.3", ".", "Infinity", "1d", " 1", "0x1"]
     readable = ["+1.5", "-2", "1.5E2", "2e-3", ".5", "7.", '"8.25"']
     counts = ["", "2.0", "1e1", "NaN", "2147483648", "+3", "007", "３"]
     damaged = [

@@ -142,4 +142,5 @@ def best_agreement(first: np.ndarray, second: np.ndarray, k: int) -> float:
 
 
 def assert_plausible_count(count: int, trials: int, probability: float) -> None:
-    assert abs(count - trials * probability) <= 5 * np.sqrt(trials * probability * (1 - probability))
+    deviation = np.sqrt(trials * probability * (1 - probability))
+    assert abs(count - trials * probability) <= 5 * deviation

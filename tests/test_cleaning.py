@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendscape.errors import MissingColumnsError
+from spendscape.errors import InputError, MissingColumnsError
 from spendscape.functions.frames import local_table
 from spendscape.operators import cleaning, quality, statistics
 from tests.support import rows_of
@@ -32,6 +32,11 @@ def test_a_missing_column_is_named(gappy):
         cleaning.usable_rows(gappy, "id", ["x", "y", "z"])
 
 
+def test_text_is_refused_as_a_feature(gappy):
+    with pytest.raises(InputError, match="not numeric: id"):
+        cleaning.usable_rows(gappy, "id", ["x", "id"])
+
+
 def test_filling_replaces_everything_that_is_not_finite(gappy):
     filled = cleaning.fill_gaps(gappy.where("id BETWEEN 'a' AND 'd'"), {"x": 0.5})
     assert rows_of(filled) == [("a", 1.0, 0), ("b", 0.5, 1), ("c", 0.5, 1), ("d", 0.5, 1)]
@@ -57,7 +62,8 @@ def test_null_and_nan_are_different_versions_of_a_key(spark):
 
 
 def test_a_constant_feature_has_no_spread_skew_or_correlation(spark):
-    table = spark.range(1000, numPartitions=7).selectExpr("0.1D AS flat", "id AS x", "-id * id AS y")
+    ids = spark.range(1000, numPartitions=7)
+    table = ids.selectExpr("0.1D AS flat", "id AS x", "-id * id AS y")
     described = statistics.describe_features(table, ["flat"]).first()
     assert (described.std_dev, described.skewness) == (0.0, None)
     pairs = rows_of(statistics.correlate_features(table, table.columns))

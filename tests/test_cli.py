@@ -22,14 +22,14 @@ def command(workspace):
 def test_a_full_run_on_a_table_with_other_columns(command, workspace, tmp_path, capsys):
     random, shops = Random(0), tmp_path / "shops.csv"
     lines = [
-        f"{random.gauss(10 * (i % 2), 1)},S{i},{random.randrange(5) + 50 * (i % 2)},{random.random()}"
-        for i in range(200)
+        f"{random.gauss(10 * busy, 1)},S{i},{random.randrange(5) + 50 * busy},{random.random()}"
+        for i, busy in enumerate([0, 1] * 100)
     ]
     shops.write_text("\n".join(["Basket Size,SHOP,Visits,Noise", *lines]))
-    arguments = ["run", str(shops), workspace.folder, "--features", "basket size", "visits", "noise"]
+    features = ["--features", "basket size", "visits", "noise"]
     options = "--infer-schema --key shop --axes 1 --k 2 --k-values 2 3 4 --solver mllib"
 
-    assert main(arguments + options.split()) == 0
+    assert main(["run", str(shops), workspace.folder, *features, *options.split()]) == 0
 
     assert "f1_score" in capsys.readouterr().out
     assert [row["k"] for row in workspace.reported("kmeans_curves") if row["by_silhouette"]] == [2]
@@ -37,6 +37,24 @@ def test_a_full_run_on_a_table_with_other_columns(command, workspace, tmp_path,
     assert [row["count"] for row in sizes] == [100, 100]
 
 
+def test_the_segments_of_a_run_can_be_described(command, workspace, export_dir):
+    assert command("run", export_dir, options="--k-values 3") == command("describe") == 0
+    labelled, spend, grid, listed = (
+        workspace.table(name).read().toArrow().to_pandas()
+        for name in ("gmm_segments", "segment_spend", "scatter_grid", "underspenders")
+    )
+    sizes = labelled.groupby("segment").size().to_dict()
+    assert spend.query("model == 'gmm'").set_index("segment").holders.to_dict() == sizes
+    plotted = grid.query("model == 'gmm' and x_measure == 'balance'")
+    assert plotted.groupby("segment").holders.sum().to_dict() == sizes
+    low = labelled.purchases <= labelled.purchases.quantile(0.25)
+    rich = labelled[low & (labelled.balance >= labelled.balance.quantile(0.75))]
+    assert sorted(listed.cust_id[listed.high_balance_low_spend]) == sorted(rich.cust_id) != []
+
+    assert command("segment", export_dir, options="--axes 1") == 0
+    assert command("describe") == 1
+
+
 def test_a_saved_model_serves_the_other_commands(command, workspace, export_dir, awkward):
     model = workspace.path("models", "gmm")
     assert command("segment", export_dir, options="--method gmm --axes 3") == 0
@@ -50,7 +68,8 @@ def test_a_saved_model_serves_the_other_commands(command, workspace, export_dir,
     assert ingested.where("segment >= 0").count() == labelled.count()
 
     assert command("merge", export_dir, awkward.path("card_snapshots"), model) == 0
-    assert workspace.table("segment_history").exists() and workspace.table("current_holders").exists()
+    assert workspace.table("segment_history").exists()
+    assert workspace.table("current_holders").exists()
 
 
 @pytest.mark.parametrize(
@@ -66,14 +85,15 @@ def test_commands_on_a_parquet_table(command, workspace, awkward, name, options,
     assert workspace.table(table).read().count() == rows
 
 
-def test_files_and_their_table_of_lines_are_validated_alike(command, workspace, export_dir, awkward):
+def test_files_and_their_lines_are_validated_alike(command, workspace, export_dir, awkward):
     assert command("validate", export_dir) == 0
     assert command("query", awkward.folder, options="--name csv_quarantine") == 0
     assert_same_rows(workspace.table("quarantine").read(), workspace.table("csv_quarantine").read())
 
 
 def test_segmenting_a_ledger(command, workspace, awkward):
-    assert command("segment-ledger", awkward.path("card_ledger"), awkward.path("card_accounts")) == 0
+    ledger, accounts = awkward.path("card_ledger"), awkward.path("card_accounts")
+    assert command("segment-ledger", ledger, accounts) == 0
     labelled = workspace.table("kmeans_segments").read()
     assert labelled.count() == workspace.reported("row_counts")["rows_kept"]
 

@@ -19,7 +19,8 @@ def data_lines(export_lines):
 
 
 def test_loading_loses_no_line_and_nulls_only_damaged_fields(workspace, export_dir, data_lines):
-    expected = [(row.file_name, *brute.parse_line(row.line_text)) for row in data_lines.itertuples()]
+    parsed = map(brute.parse_line, data_lines.line_text)
+    expected = [(name, *values) for name, values in zip(data_lines.file_name, parsed)]
     loaded = ingest.load_export(export_dir, workspace)
     assert list(map(repr, rows_of(loaded))) == sorted(map(repr, expected))
 
@@ -37,7 +38,8 @@ def test_every_data_line_is_accepted_or_quarantined(workspace, awkward, data_lin
     accepted, rejected = rows_of(result.accepted), rows_of(result.rejected)
     assert sorted(row[:2] for row in accepted + rejected) == sorted(texts)
     assert all(row[2:] == brute.parse_line(texts[row[:2]]) for row in accepted)
-    assert workspace.reported("line_counts") == {"accepted": len(accepted), "rejected": len(rejected)}
+    counts = {"accepted": len(accepted), "rejected": len(rejected)}
+    assert workspace.reported("line_counts") == counts
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, export_dir, export_lines):
@@ -52,7 +54,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, export_dir, expor
 def test_parts_compression_and_windows_line_ends(spark, tmp_path):
     parts = tmp_path / "file_name=march%3A 1+1.csv"
     parts.mkdir()
-    (parts / "part-0.csv").write_text(f"﻿{HEADER}\r\nA,1\r\n", encoding="utf-8")
+    (parts / "part-0.csv").write_text(f"\ufeff{HEADER}\r\nA,1\r\n", encoding="utf-8")
     (parts / "part-1.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nB,2".encode()))
     loaded = read_export(spark, str(tmp_path)).select("file_name", "cust_id", "balance")
     assert rows_of(loaded) == [("march: 1+1.csv", "A", 1.0), ("march: 1+1.csv", "B", 2.0)]

@@ -46,13 +46,15 @@ def test_a_huge_offset_does_not_drown_the_spread(spark):
 
 
 def test_moments_of_parts_add_up_to_those_of_the_whole(spark):
-    table = spark.range(100, numPartitions=3).selectExpr("id AS x", "id * id AS y", "id % 2 AS part")
+    ids = spark.range(100, numPartitions=3)
+    table = ids.selectExpr("id AS x", "id * id AS y", "id % 2 AS part")
     even, odd, unused = moments_by_label(table, XY, "part", 3)
     whole, added = feature_moments(table, XY), unused + even + odd
     assert (unused.count, added.count) == (0, 100)
     assert added.mean == approx(whole.mean) and added.scatter == approx(whole.scatter)
 
 
+@pytest.mark.filterwarnings("ignore:invalid value")
 def test_an_infinite_feature_is_named(spark):
     with pytest.raises(ValueError, match="values in: y"):
         feature_moments(table_of(spark, [(1, 1), (2, float("inf"))], partitions=1), XY)

@@ -108,7 +108,8 @@ def test_best_of_seeds(run, points):
         centers = np.stack(row.centers)
         brute.assert_settled_kmeans(points, centers)
         assert row.cost == approx(brute.cost(points, centers))
-        assert row.agreement == approx(brute.best_agreement(best, brute.nearest(points, centers), 3))
+        labels = brute.nearest(points, centers)
+        assert row.agreement == approx(brute.best_agreement(best, labels, 3))
 
 
 def test_unreduced_kmeans(run, holders):
@@ -148,7 +149,8 @@ def test_mixture_sweep(run, points):
     assert list(result.k) == list(result.components.map(len)) == list(range(2, 10))
     assert list(result.index[result.chosen]) == [result.bic.idxmin()]
     for row in result.itertuples():
-        posteriors, likelihood = brute.score_mixture(points, brute.unpack_components(row.components))
+        components = brute.unpack_components(row.components)
+        posteriors, likelihood = brute.score_mixture(points, components)
         rows = len(points)
         assert (row.rows_used, row.log_likelihood) == (rows, approx(likelihood))
         assert row.bic == approx((6 * row.k - 1) * np.log(rows) - 2 * rows * likelihood)
@@ -172,7 +174,8 @@ def test_feed_is_scored_by_the_model_of_the_holders(run, data_dir, holders):
     feed = feed.sort_values("snapshot_id")
     expected = brute.project(brute.features_of(feed), fitted_on=brute.features_of(holders))
     centers = run(fitting.kmeans_centroids, ["segment"])[CENTER].to_numpy()
-    assert list(zip(result.snapshot_id, result.cust_id)) == list(zip(feed.snapshot_id, feed.cust_id))
+    assert list(result.snapshot_id) == list(feed.snapshot_id)
+    assert list(result.cust_id) == list(feed.cust_id)
     assert result[POINT].to_numpy() == approx(expected)
     assert list(result.segment) == list(brute.nearest(expected, centers))
     assert result[CENTER].to_numpy() == approx(centers[result.segment])

@@ -27,7 +27,7 @@ def test_full_run_stores_and_reports_every_step(workspace, export_dir):
         assert {*HOLDER_COLUMNS, "segment"} <= set(labelled)
         brute.assert_same_points(labelled[["pc1", "pc2"]].to_numpy(), points)
 
-    brute.assert_settled_kmeans(points, np.array(workspace.reported("kmeans_parameters")["centers"]))
+    brute.assert_settled_kmeans(points, workspace.reported("kmeans_parameters")["centers"])
     gaussians = workspace.reported("gmm_parameters")
     components = zip(*(np.array(gaussians[name]) for name in ("weights", "means", "covariances")))
     brute.assert_settled_mixture(points, brute.score_mixture(points, components)[0])
@@ -75,7 +75,8 @@ def test_an_export_has_a_folder_per_segment_and_a_rerun_replaces_it(workspace, a
 def test_nothing_is_imputed_without_a_complete_row(awkward):
     lone = awkward.table("card_holders").where("cust_id = 'DISTANT'").replace(4e6, None)
     scored = scoring.score_incomplete(lone, awkward.kmeans_model())
-    assert rows_of(scored.select("filled_count", "pc1", "pc2", "segment")) == [(1, None, None, None)]
+    outputs = scored.select("filled_count", "pc1", "pc2", "segment")
+    assert rows_of(outputs) == [(1, None, None, None)]
 
 
 def test_clear_segments_hold_up_on_unseen_rows(spark, workspace, sample_root):

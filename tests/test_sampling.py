@@ -24,7 +24,8 @@ def test_identical_rows_are_sampled_in_proportion(spark):
         "CASE WHEN id < 3000 THEN -1 WHEN id < 6000 THEN id div 3 ELSE least(id, 9000) END AS x",
     )
     sample = rows_of(equal_sample(rows, ["segment"], 600))
-    assert sample == rows_of(equal_sample(rows.orderBy(F.desc("x")).repartition(3), ["segment"], 600))
+    rearranged = rows.orderBy(F.desc("x")).repartition(3)
+    assert sample == rows_of(equal_sample(rearranged, ["segment"], 600))
     assert sample[600:] == [(None, 9000, 1.0)] * 3
     assert {(segment, weight) for segment, _, weight in sample[:600]} == {("large", 15.0)}
     assert_plausible_count(sum(x == -1 for _, x, _ in sample), 600, 1 / 3)

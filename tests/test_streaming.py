@@ -123,7 +123,8 @@ def test_projection_is_published_once_per_batch(awkward, workspace, feed, delive
     assert_same_rows(rows, expected(awkward, "stream_projection_refresh"))
     versions = workspace.models("live_projection").read_all()
     assert [version["batch"] for version in versions] == [0, 1, 2]
-    assert list(Projection.from_dict(versions[-1]).axes[0]) == [row.load_1 for row in rows.collect()]
+    published = Projection.from_dict(versions[-1])
+    assert list(published.axes[0]) == [row.load_1 for row in rows.collect()]
 
 
 def test_centres_absorb_each_batch_once(awkward, workspace, feed, deliver):
