@@ -67,18 +67,18 @@ def slot_name(columns: Sequence[str]) -> Column:
 
 
 def _first_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``place``.
+    """The first ``n`` rows of each group, with their ``_place``.
 
     Spark applies such a limit on both sides of the shuffle, so each input task sends at most
     ``n`` rows per group however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return table.withColumn("place", place).where(F.col("place") <= n)
+    return table.withColumn("_place", place).where(F.col("_place") <= n)
 
 
 def latest_rows(table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns; null is lowest, NaN highest."""
-    return _first_rows(table, key, [F.desc(name) for name in order], 1).drop("place")
+    return _first_rows(table, key, [F.desc(name) for name in order], 1).drop("_place")
 
 
 def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
@@ -87,5 +87,5 @@ def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: in
     A preliminary selection per slice bounds the last task's input however many tasks feed it.
     """
     sliced = table.withColumn("_slice", F.spark_partition_id() % _TOP_ROW_SLICES)
-    candidates = _first_rows(sliced, [*by, "_slice"], order, n).drop("_slice", "place")
-    return _first_rows(candidates, by, order, n)
+    candidates = _first_rows(sliced, [*by, "_slice"], order, n).drop("_slice", "_place")
+    return _first_rows(candidates, by, order, n).withColumnRenamed("_place", "place")

@@ -26,13 +26,19 @@ class DocumentLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._files, self._root = hadoop_path(spark, folder)
+        self._newest_seen = 0
 
-    def versions(self) -> list[int]:
-        """The numbers of the documents, oldest first."""
-        if not self._files.exists(self._root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(int(found[1]) for found in map(_DOCUMENT_NAME.fullmatch, names) if found)
+    def newest_version(self) -> int:
+        """The number of the newest document, or 0 if there is none.
+
+        The folder is listed only until a document has been seen, so a stream that saves after
+        every batch does not slow down as its log grows.
+        """
+        newest = self._newest_seen or max(self._versions(), default=0)
+        while self._files.exists(self._path(newest + 1)):
+            newest += 1
+        self._newest_seen = newest
+        return newest
 
     def read(self, version: int) -> Any:
         """The document with this number."""
@@ -44,17 +50,17 @@ class DocumentLog:
 
     def read_all(self) -> list:
         """All documents, oldest first."""
-        return [self.read(version) for version in self.versions()]
+        return [self.read(version) for version in self._versions()]
 
     def latest(self) -> Any:
         """The newest document, or ``None`` if there is none."""
-        versions = self.versions()
-        return self.read(versions[-1]) if versions else None
+        version = self.newest_version()
+        return self.read(version) if version else None
 
     def append(self, document: Any) -> None:
         """Add a document after the newest. Values that JSON lacks, such as dates, become text."""
         content = json.dumps(document, default=str).encode()
-        target = self._path(max(self.versions(), default=0) + 1)
+        target = self._path(self.newest_version() + 1)
         draft = self._root.suffix(f"/.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
@@ -64,5 +70,11 @@ class DocumentLog:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise OSError(f"could not commit {target.toString()}; is another run writing there?")
 
+    def _versions(self) -> list[int]:
+        if not self._files.exists(self._root):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        return sorted(int(found[1]) for found in map(_DOCUMENT_NAME.fullmatch, names) if found)
+
     def _path(self, version: int) -> Any:
         return self._root.suffix(f"/{version:08d}.json")

@@ -39,7 +39,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._log.versions())
+        return self._log.newest_version() > 0
 
     def data_folders(self) -> list[str]:
         """The Parquet folders of the current version. ``replace`` leaves exactly one."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from spendscape.session import WIDE_ROW_OPTIONS, default_options
+from spendscape.sources.documents import hadoop_path
 from spendscape.sources.exports import load_typed
 from spendscape.sources.workspace import Workspace
 
@@ -44,7 +45,11 @@ def watch_parquet(
     spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that are or arrive at ``path``, a folder or a single file."""
-    return _reader(spark, max_batch_bytes).schema(schema).parquet(_as_pattern(path))
+    files, located = hadoop_path(spark, path)
+    if files.isFile(located):
+        # File streams refuse a plain path to one file, but not a pattern that matches only it.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return _reader(spark, max_batch_bytes).schema(schema).parquet(path)
 
 
 def watch_exports(
@@ -85,8 +90,3 @@ def start(
 
 def _reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-
-
-def _as_pattern(path: str) -> str:
-    """A pattern that matches just ``path``. File streams refuse a plain path to a single file."""
-    return re.sub(r"([^/]+)/*$", r"{\1}", path)

@@ -1,15 +1,19 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cache
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from spendscape.queries.listing import all_queries
 from spendscape.session import start_session
 from spendscape.sources.catalog import Catalog
 from spendscape.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_scalable_plan
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +21,6 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        # Generated code runs for milliseconds here, too briefly to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -45,6 +47,27 @@ def data_dir(request, sample_root, awkward_dir):
     return str(sample_root / "sf0.01") if request.param == "sample" else awkward_dir
 
 
+@pytest.fixture(scope="session")
+def query_result(request, spark, data_dir):
+    """Gives the rows of a ready-made query by name, running each query only once.
+
+    One query on small tables keeps few cores busy, so a large selection of tests has them all
+    run side by side first. A query that fails there is run again, and fails, in its own test.
+    """
+
+    @cache
+    def result(name):
+        table = all_queries()[name](spark, data_dir)
+        assert_scalable_plan(table)
+        return table.toArrow()
+
+    users = [test for test in request.session.items if "query_result" in test.fixturenames]
+    if len(users) > len(all_queries()):
+        with ThreadPoolExecutor(6) as threads:
+            wait(threads.submit(result, name) for name in all_queries())
+    return result
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_dir):
     return Catalog(spark, awkward_dir)

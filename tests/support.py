@@ -67,6 +67,13 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(table: DataFrame) -> None:
+    """The plan neither pairs all rows nor calls Python row by row."""
+    plan = physical_plan(table)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 def _columns(table: pa.Table) -> list:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 

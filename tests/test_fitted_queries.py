@@ -5,12 +5,11 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from spendscape.queries import evaluation, features, fitting, ledger, monthly, scoring, segments
 from spendscape.queries.definitions import definition, with_shared_steps
-from spendscape.queries.streams import stream_kmeans_update
+from spendscape.queries.segments import scatter_sample
 from spendscape.schema import FEATURES
 from tests import brute_force as brute
-from tests.support import run_sql
+from tests.support import assert_same_rows, run_sql
 
 POINT, CENTER = ["pc1", "pc2"], ["center_1", "center_2"]
 
@@ -26,9 +25,9 @@ def points(holders):
 
 
 @pytest.fixture
-def run(spark, data_dir):
-    def run_query(query, order=()):
-        return query(spark, data_dir).toArrow().to_pandas().sort_values(list(order))
+def run(query_result):
+    def run_query(name, order=()):
+        return query_result(name).to_pandas().sort_values(list(order))
 
     return run_query
 
@@ -57,7 +56,7 @@ def assert_scores_follow_counts(row, scores):
 
 
 def test_explained_variance(run, holders):
-    result = run(features.pca_explained_variance, ["component"])
+    result = run("pca_explained_variance", ["component"])
     eigenvalues = np.linalg.eigvalsh(np.corrcoef(brute.features_of(holders).T))[::-1]
     assert list(result.eigenvalue) == approx(eigenvalues)
     assert list(result.variance_share) == approx(eigenvalues / 17)
@@ -65,7 +64,7 @@ def test_explained_variance(run, holders):
 
 
 def test_split_keeps_each_holder_on_one_side(run, holders):
-    result = run(features.train_test_split)
+    result = run("train_test_split")
     assert sorted(zip(result.cust_id, result.purchases)) == sorted(
         zip(holders.cust_id, holders.purchases)
     )
@@ -75,7 +74,7 @@ def test_split_keeps_each_holder_on_one_side(run, holders):
 
 
 def test_kmeans_labels_and_centres_describe_one_fit(run, points):
-    labelled, described = run(fitting.kmeans_assign), run(fitting.kmeans_centroids, ["segment"])
+    labelled, described = run("kmeans_assign"), run("kmeans_centroids", ["segment"])
     centers = centers_of(labelled)
     brute.assert_same_points(labelled[POINT].to_numpy(), points)
     brute.assert_settled_kmeans(points, centers)
@@ -86,7 +85,7 @@ def test_kmeans_labels_and_centres_describe_one_fit(run, points):
 
 
 def test_select_k(run, points):
-    result = run(fitting.select_k, ["k"])
+    result = run("select_k", ["k"])
     assert list(result.k) == list(result.centers.map(len)) == list(range(2, 10))
     for row in result.itertuples():
         centers = np.stack(row.centers)
@@ -100,7 +99,7 @@ def test_select_k(run, points):
 
 
 def test_best_of_seeds(run, points):
-    result = run(fitting.kmeans_best_of_seeds, ["seed"])
+    result = run("kmeans_best_of_seeds", ["seed"])
     assert list(result.index[result.is_best]) == [result.cost.idxmin()]
     assert result.cost.min() <= 1.001 * brute.lowest_cost(points, 3)
     best = brute.nearest(points, np.stack(result.centers[result.cost.idxmin()]))
@@ -113,7 +112,7 @@ def test_best_of_seeds(run, points):
 
 
 def test_unreduced_kmeans(run, holders):
-    result = run(fitting.kmeans_unreduced)
+    result = run("kmeans_unreduced")
     values = brute.features_of(holders)
     scaled = brute.scale(values, values)
     wide = result.pivot(index="segment", columns="feature")
@@ -125,7 +124,7 @@ def test_unreduced_kmeans(run, holders):
 
 
 def test_sampled_fit(run, points):
-    result = run(fitting.sampled_kmeans_fit, ["segment"])
+    result = run("sampled_kmeans_fit", ["segment"])
     centers, rows = result[CENTER].to_numpy(), len(points)
     assert result.center_1.is_monotonic_increasing and set(result.rows_used) == {rows}
     assert list(result.holders) == list(np.bincount(brute.nearest(points, centers)))
@@ -135,7 +134,7 @@ def test_sampled_fit(run, points):
 
 
 def test_mixture_components(run, points):
-    result = run(fitting.gmm_components, ["segment"])
+    result = run("gmm_components", ["segment"])
     components = brute.unpack_components(result.loc[:, "weight":"var_2"].to_numpy())
     posteriors, likelihood = brute.score_mixture(points, components)
     assert result.mean_1.is_monotonic_increasing and result.weight.sum() == approx(1)
@@ -145,7 +144,7 @@ def test_mixture_components(run, points):
 
 
 def test_mixture_sweep(run, points):
-    result = run(fitting.gmm_k_sweep, ["k"])
+    result = run("gmm_k_sweep", ["k"])
     assert list(result.k) == list(result.components.map(len)) == list(range(2, 10))
     assert list(result.index[result.chosen]) == [result.bic.idxmin()]
     for row in result.itertuples():
@@ -158,7 +157,7 @@ def test_mixture_sweep(run, points):
 
 
 def test_embeddings_are_segmented_like_holders(run, data_dir):
-    result = run(fitting.embedding_segmentation, ["vec_id"])
+    result = run("embedding_segmentation", ["vec_id"])
     table = pd.read_parquet(f"{data_dir}/embeddings.parquet").dropna(subset="embedding")
     table = table[table.embedding.map(lambda v: len(v) == 64 and np.isfinite(v).all())]
     table = table.sort_values("vec_id")
@@ -169,11 +168,11 @@ def test_embeddings_are_segmented_like_holders(run, data_dir):
 
 
 def test_feed_is_scored_by_the_model_of_the_holders(run, data_dir, holders):
-    result = run(scoring.train_save_score_job, ["snapshot_id"])
+    result = run("train_save_score_job", ["snapshot_id"])
     feed = brute.read_usable(data_dir, "card_snapshots").drop_duplicates("snapshot_id")
     feed = feed.sort_values("snapshot_id")
     expected = brute.project(brute.features_of(feed), fitted_on=brute.features_of(holders))
-    centers = run(fitting.kmeans_centroids, ["segment"])[CENTER].to_numpy()
+    centers = run("kmeans_centroids", ["segment"])[CENTER].to_numpy()
     assert list(result.snapshot_id) == list(feed.snapshot_id)
     assert list(result.cust_id) == list(feed.cust_id)
     assert result[POINT].to_numpy() == approx(expected)
@@ -182,7 +181,7 @@ def test_feed_is_scored_by_the_model_of_the_holders(run, data_dir, holders):
 
 
 def test_kmeans_holdout(run, points):
-    result = run(evaluation.kmeans_holdout_job)
+    result = run("kmeans_holdout_job")
     trained = result[result.side == "train"]
     brute.assert_same_points(result[POINT].to_numpy(), points)
     brute.assert_plausible_count(len(trained), len(result), 0.7)
@@ -193,7 +192,7 @@ def test_kmeans_holdout(run, points):
 
 
 def test_mixture_holdout(run, points):
-    result = run(evaluation.gmm_holdout_job)
+    result = run("gmm_holdout_job")
     trained = result[result.side == "train"]
     brute.assert_same_points(result[POINT].to_numpy(), points)
     brute.assert_plausible_count(len(trained), len(result), 0.7)
@@ -204,8 +203,8 @@ def test_mixture_holdout(run, points):
 
 
 def test_holdout_scores_count_the_test_rows_of_the_holdout_job(run):
-    result = run(evaluation.holdout_scores).set_index(["model", "aligned"])
-    tested = run(evaluation.kmeans_holdout_job).query("side == 'test'")
+    result = run("holdout_scores").set_index(["model", "aligned"])
+    tested = run("kmeans_holdout_job").query("side == 'test'")
     cells = [(1, 1), (0, 0), (0, 1), (1, 0)]
     counts = [((tested.label_class == a) & (tested.predicted_class == b)).sum() for a, b in cells]
     assert list(result.loc["kmeans", False]["tp":"fn"]) == counts
@@ -215,7 +214,7 @@ def test_holdout_scores_count_the_test_rows_of_the_holdout_job(run):
 
 
 def test_model_comparison(run, points):
-    result = run(evaluation.model_comparison_job)
+    result = run("model_comparison_job")
     (tested,) = set(result.tp + result.tn + result.fp + result.fn)
     brute.assert_plausible_count(tested, len(points), 0.3)
     assert len(result) == 8 and set(result.rows_used) == {len(points)}
@@ -227,7 +226,7 @@ def test_model_comparison(run, points):
 
 
 def test_cross_validation_never_shows_a_model_its_own_fold(run, holders):
-    result = run(evaluation.cross_validated_segments)
+    result = run("cross_validated_segments")
     folds = result[["cust_id", "fold"]].drop_duplicates().set_index("cust_id").fold
     assert folds.index.is_unique and len(result) == len(holders)
     for fold in range(5):
@@ -245,7 +244,7 @@ def test_cross_validation_never_shows_a_model_its_own_fold(run, holders):
 
 
 def test_spending_questions(run, holders, points):
-    result = run(segments.spending_questions_job, ["segment"])
+    result = run("spending_questions_job", ["segment"])
     centers = result[CENTER].to_numpy()
     brute.assert_settled_kmeans(points, centers)
     segment = brute.nearest(points, centers)
@@ -260,7 +259,7 @@ def test_spending_questions(run, holders, points):
 
 
 def test_sketched_percentiles_are_close_in_rank(run, data_dir):
-    result, labelled = run(segments.approx_segment_quantiles), stored_labels(data_dir, "holder")
+    result, labelled = run("approx_segment_quantiles"), stored_labels(data_dir, "holder")
     assert len(result) == (labelled.segment.nunique() + 1) * 17 * 6
     for (segment, feature), rows in result.sort_values("pct").groupby(["segment", "feature"]):
         values = np.sort(labelled[feature][(labelled.segment == segment) | (segment == -1)])
@@ -271,7 +270,7 @@ def test_sketched_percentiles_are_close_in_rank(run, data_dir):
 
 
 def test_estimated_reach_is_close(run, data_dir):
-    result = run(monthly.approx_segment_reach).set_index(["unit", "segment"]).sort_index()
+    result = run("approx_segment_reach").set_index(["unit", "segment"]).sort_index()
     sent = pd.read_parquet(f"{data_dir}/card_snapshots.parquet", columns=["snapshot_id"])
     rows = sent.merge(stored_labels(data_dir, "snapshot"))
     units = ["unknown" if program is None else str(program) for program in rows.program_id]
@@ -282,10 +281,13 @@ def test_estimated_reach_is_close(run, data_dir):
     assert (error <= np.maximum(0.05 * exact["nunique"], 2)).all()
 
 
-def test_scatter_sample_is_representative_and_repeatable(run, data_dir):
+def test_scatter_sample_is_repeatable(spark, query_result, data_dir):
+    assert_same_rows(scatter_sample(spark, data_dir), query_result("scatter_sample"))
+
+
+def test_scatter_sample_is_representative(run, data_dir):
     columns = ["segment", "cust_id", "credit_limit", "balance", "purchases"]
-    result, labelled = run(segments.scatter_sample, columns), stored_labels(data_dir, "holder")
-    assert result.to_numpy().tolist() == run(segments.scatter_sample, columns).to_numpy().tolist()
+    result, labelled = run("scatter_sample", columns), stored_labels(data_dir, "holder")
     drawn = result.value_counts(columns)
     assert (drawn <= labelled.value_counts(columns).reindex(drawn.index)).all()
     for segment, rows in labelled.groupby("segment"):
@@ -298,7 +300,7 @@ def test_scatter_sample_is_representative_and_repeatable(run, data_dir):
 
 
 def test_streamed_centres_absorb_every_point_once(run, data_dir):
-    result = run(stream_kmeans_update, ["segment"])
+    result = run("stream_kmeans_update", ["segment"])
     feed = stored_labels(data_dir, "snapshot")[POINT].to_numpy()
     presets = pd.read_parquet(f"{data_dir}/preset_centers.parquet").query("k == 3")
     batch_fit = brute.lloyd(feed, presets[CENTER].to_numpy(), 20)
@@ -308,7 +310,7 @@ def test_streamed_centres_absorb_every_point_once(run, data_dir):
 
 
 def test_ledger_segmentation_labels_pooled_accounts_without_fitting_them(run, data_dir):
-    result = run(ledger.ledger_segmentation_job, ["cust_id", "period_end"])
+    result = run("ledger_segmentation_job", ["cust_id", "period_end"])
     summaries = brute.usable(run_sql(data_dir, definition("ledger_summaries")).to_pandas())
     values = brute.features_of(summaries.sort_values(["cust_id", "period_end"]))
     transactions = result.purchases_trx + result.cash_advance_trx

@@ -3,18 +3,11 @@
 import pytest
 
 from spendscape.queries.definitions import defined_queries, definition
-from spendscape.queries.listing import all_queries
-from tests.support import assert_same_rows, physical_plan, run_sql
-
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_query_matches_its_definition(query_result, data_dir, name):
     expected = run_sql(data_dir, definition(name))
     assert expected.num_rows > 0
-
-    result = all_queries()[name](spark, data_dir)
-
-    assert_same_rows(result, expected)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+    assert_same_rows(query_result(name), expected)

@@ -22,6 +22,14 @@ def test_documents_come_back_in_order(workspace):
     assert workspace.models("anything").latest()["third"] == 10 / 3
 
 
+def test_a_reader_sees_documents_added_since_it_last_looked(workspace):
+    reader, writer = workspace.models("shared"), workspace.models("shared")
+    for newest in (1, 3):
+        writer.append(newest - 1)
+        writer.append(newest)
+        assert reader.latest() == newest
+
+
 def test_replacing_is_atomic_and_leaves_readers_alone(spark, workspace):
     table = workspace.table("numbers")
     with pytest.raises(FileNotFoundError):

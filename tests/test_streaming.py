@@ -46,8 +46,6 @@ def deliver(landing, workspace):
             commit.unlink()
         for file in files[2:]:
             shutil.copy(file, landing)
-        start_job().result()
-        # A run that begins by repeating a batch may leave newer files to the next.
         return start_job().result()
 
     return run
