@@ -17,6 +17,16 @@ def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return np.where(denominator != 0, numerator, 0.0) / np.where(denominator != 0, denominator, 1.0)
 
 
+def lowest(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per column, the first row that holds its minimum, and that minimum.
+
+    On a few long rows this is several times faster than ``argmin``, which goes column by column.
+    """
+    minimum = values.min(axis=0)
+    rows_below = np.arange(len(values), dtype=np.int32)[::-1, None]
+    return len(values) - 1 - ((values == minimum) * rows_below).max(axis=0), minimum
+
+
 def concatenate(summaries: Sequence[tuple]) -> tuple:
     """Join the per-segment summaries of several models, field by field."""
     return tuple(np.concatenate(field) for field in zip(*summaries))
@@ -50,8 +60,8 @@ def weighted_moments(points: np.ndarray, weights: np.ndarray) -> tuple:
     """``moments`` of all points under each row of ``weights``, stacked."""
     mass = weights.sum(axis=1)
     mean = ratio(weights @ points.T, mass[:, None])
-    offsets = points - mean[:, :, None]
-    return mass, mean, (offsets * weights[:, None, :]) @ offsets.transpose(0, 2, 1)
+    offsets = (points - center[:, None] for center in mean)
+    return mass, mean, np.stack([(gaps * row) @ gaps.T for gaps, row in zip(offsets, weights)])
 
 
 def pool_moments(left: tuple, right: tuple) -> tuple:
@@ -90,21 +100,20 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre; the lowest on a tie."""
-    return squared_distances(points, centers).argmin(axis=0)
+    return lowest(squared_distances(points, centers))[0]
 
 
 def kmeans_sums(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Per centre: its number of members, their squared distances and their coordinates, summed."""
-    distances = squared_distances(points, centers)
-    return label_sums([distances.min(axis=0), *points], distances.argmin(axis=0), len(centers))
+    labels, distances = lowest(squared_distances(points, centers))
+    return label_sums([distances, *points], labels, len(centers))
 
 
 def grouped_kmeans_sums(points: np.ndarray, groups: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """``kmeans_sums`` per group, where a point of group ``g`` chooses among ``centers[g]``."""
     count, k, size = centers.shape
-    distances = sum((points[axis] - centers[groups, :, axis].T) ** 2 for axis in range(size))
-    labels = groups * k + distances.argmin(axis=0)
-    sums = label_sums([distances.min(axis=0), *points], labels, count * k)
+    labels, distances = lowest(sum((points[i] - centers[groups, :, i].T) ** 2 for i in range(size)))
+    sums = label_sums([distances, *points], groups * k + labels, count * k)
     return sums.reshape(count, k, size + 2)
 
 
@@ -112,13 +121,13 @@ def log_joints(
     points: np.ndarray, log_scales: np.ndarray, means: np.ndarray, whiteners: np.ndarray
 ) -> np.ndarray:
     """The log of weight times normal density, one row per component."""
-    whitened = whiteners @ (points - means[:, :, None])
-    return log_scales[:, None] - 0.5 * np.einsum("kdn,kdn->kn", whitened, whitened)
+    whitened = (matrix @ (points - mean[:, None]) for mean, matrix in zip(means, whiteners))
+    return np.stack([top - 0.5 * (w * w).sum(axis=0) for top, w in zip(log_scales, whitened)])
 
 
 def likeliest(points: np.ndarray, terms: tuple) -> np.ndarray:
     """The number of each point's likeliest component, given the arguments of ``log_joints``."""
-    return log_joints(points, *terms).argmax(axis=0)
+    return lowest(-log_joints(points, *terms))[0]
 
 
 def posteriors(joints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +142,7 @@ def mixture_moments(points: np.ndarray, terms: tuple) -> tuple:
     """Per component: posterior-weighted moments and log density, and its number of members."""
     joints = log_joints(points, *terms)
     shares, log_density = posteriors(joints)
-    members = np.bincount(joints.argmax(axis=0), minlength=len(joints))
+    members = np.bincount(lowest(-joints)[0], minlength=len(joints))
     return *weighted_moments(points, shares), shares @ log_density, members
 
 

@@ -102,13 +102,13 @@ def _settle(histogram: Histogram, centers: np.ndarray) -> tuple[np.ndarray, floa
     """Move the centres to their cells' weighted means until they rest; also return the cost."""
     masses = [histogram.counts, *(histogram.counts * histogram.means)]
     for _ in range(_MAX_ITERATIONS):
-        distances = kernels.squared_distances(histogram.means, centers)
-        sums = kernels.label_sums(masses, distances.argmin(axis=0), len(centers))
+        labels, distances = kernels.lowest(kernels.squared_distances(histogram.means, centers))
+        sums = kernels.label_sums(masses, labels, len(centers))
         moved = np.where(sums[:, 1:2] > 0, kernels.ratio(sums[:, 2:], sums[:, 1:2]), centers)
         if np.array_equal(moved, centers):
             break
         centers = moved
-    return centers, float(histogram.counts @ distances.min(axis=0))
+    return centers, float(histogram.counts @ distances)
 
 
 def _settle_mixture(histogram: Histogram, centers: Centers) -> Mixture:
