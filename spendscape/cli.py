@@ -27,6 +27,7 @@ from spendscape.queries.listing import all_queries
 from spendscape.session import start_session
 from spendscape.settings import SOLVERS, Settings
 from spendscape.sources.exports import read_numbered_lines
+from spendscape.sources.scratch import materialize
 from spendscape.sources.workspace import Workspace
 from spendscape.streaming.runtime import watch_exports
 from spendscape.streaming.scoring import ingest_exports, totals_by_export
@@ -142,7 +143,8 @@ def _query(options: Namespace, workspace: Workspace) -> DataFrame:
 
 def _customers(options: Namespace, workspace: Workspace) -> DataFrame:
     if options.format == "csv":
-        return ingest.read_holders(options.customers, workspace, options.infer_schema)
+        # Fitting reads its input several times, and CSV is costly to parse.
+        return materialize(ingest.read_holders(options.customers, workspace, options.infer_schema))
     return workspace.spark.read.format(options.format).load(options.customers)
 
 

@@ -35,6 +35,10 @@ def read_whole(field: str, plain: str, data_type: str = "int") -> str:
 
 
 def read_double(field: str, plain: str) -> str:
-    """``NaN`` or a finite decimal number as a double, else null; ``plain`` is as above."""
-    value = f"try_cast(if({plain} OR {field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
-    return f"if(abs({value}) = double('inf'), NULL, {value})"
+    """``NaN`` or a decimal number as a double; null for other text and infinite on overflow."""
+    return f"try_cast(if({plain} OR {field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
+
+
+def in_range(value: str) -> str:
+    """True for a result of ``read_whole`` or ``read_double`` that is a number or NaN."""
+    return f"abs(double({value})) != double('inf')"

@@ -36,9 +36,7 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 
 def with_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """Like ``withColumns`` for SQL text. The new columns come last, replacing any namesakes."""
-    kept = [sql.quote(name) for name in table.columns if name not in expressions]
-    added = [f"{text} AS {sql.quote(name)}" for name, text in expressions.items()]
-    return table.selectExpr(*(["*"] if len(kept) == len(table.columns) else kept), *added)
+    return table.selectExpr(*_others(table, expressions), *_aliased(expressions))
 
 
 def with_costly_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
@@ -47,9 +45,8 @@ def with_costly_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
     Spark pushes a filter below a projection by pasting in each column's whole expression at
     every mention. Columns that come out of a one-row generator are never pasted.
     """
-    fields = ", ".join(f"{text} AS {sql.quote(name)}" for name, text in expressions.items())
-    kept = [sql.quote(name) for name in table.columns if name not in expressions]
-    return table.selectExpr(*kept, f"inline(array(struct({fields})))")
+    generator = f"inline(array(struct({', '.join(_aliased(expressions))})))"
+    return table.selectExpr(*_others(table, expressions), generator)
 
 
 def long_form(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -66,16 +63,6 @@ def slot_name(columns: Sequence[str]) -> Column:
     return F.expr(sql.pick("slot", map(sql.text, columns)))
 
 
-def _first_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``_place``.
-
-    Spark applies such a limit on both sides of the shuffle, so each input task sends at most
-    ``n`` rows per group however large the group is.
-    """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return table.withColumn("_place", place).where(F.col("_place") <= n)
-
-
 def latest_rows(table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``order`` columns; null is lowest, NaN highest."""
     return _first_rows(table, key, [F.desc(name) for name in order], 1).drop("_place")
@@ -89,3 +76,22 @@ def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: in
     sliced = table.withColumn("_slice", F.spark_partition_id() % _TOP_ROW_SLICES)
     candidates = _first_rows(sliced, [*by, "_slice"], order, n).drop("_slice", "_place")
     return _first_rows(candidates, by, order, n).withColumnRenamed("_place", "place")
+
+
+def _first_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``_place``.
+
+    Spark applies such a limit on both sides of the shuffle, so each input task sends at most
+    ``n`` rows per group however large the group is.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return table.withColumn("_place", place).where(F.col("_place") <= n)
+
+
+def _aliased(expressions: dict[str, str]) -> list[str]:
+    return [f"{text} AS {sql.quote(name)}" for name, text in expressions.items()]
+
+
+def _others(table: DataFrame, replaced: dict[str, str]) -> list[str]:
+    kept = [sql.quote(name) for name in table.columns if name not in replaced]
+    return ["*"] if len(kept) == len(table.columns) else kept

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.csv_fields import only_digits, read_double, read_whole, split_fields
+from spendscape.functions.csv_fields import (
+    in_range,
+    only_digits,
+    read_double,
+    read_whole,
+    split_fields,
+)
 from spendscape.functions.frames import slot_name, with_sql
 from spendscape.functions.validity import is_missing
 from spendscape.schema import FEATURES, HOLDER_COLUMNS, HOLDER_SCHEMA, KEY
@@ -27,9 +33,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     # Padding keeps all columns in the result, also for a file that holds only its header.
     fields = f"if({_IS_DATA_LINE}, {split_fields('line_text')}, array())"
     padded = f"slice(concat({fields}, array_repeat('', {width})), 1, {width})"
-    # Asking for a point first spares most doubles two casts that fail.
+    # A field's position in _WIDENING_TYPES. Looking for a point spares most doubles two casts.
     narrowest = f"""CASE WHEN field = '' THEN NULL
-                         WHEN isnull({read_double("field", "plain")}) THEN 3
+                         WHEN ({in_range(read_double("field", "plain"))}) IS NOT TRUE THEN 3
                          WHEN contains(field, '.') THEN 2
                          WHEN isnotnull({read_whole("field", "plain")}) THEN 0
                          WHEN isnotnull({read_whole("field", "plain", "bigint")}) THEN 1

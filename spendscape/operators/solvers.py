@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable
 
+from spendscape.models import Clustering
 from spendscape.operators import gaussians, kmeans, mllib
 from spendscape.operators.gaussians import MixtureFit
 from spendscape.operators.kmeans import KMeansFit
 from spendscape.operators.passes import Points
+from spendscape.session import run_concurrently
 from spendscape.settings import Settings
 
 METHODS = ("kmeans", "gmm")
@@ -30,3 +32,11 @@ def fit_each_k(points: Points, method: str, k_values: Iterable[int], settings: S
 def fit_clustering(points: Points, method: str, settings: Settings) -> Fit:
     """Fit ``method`` with ``settings.k`` segments."""
     return fit_each_k(points, method, [settings.k], settings)[0]
+
+
+def fit_side_by_side(
+    points: Points, methods: Iterable[str], settings: Settings
+) -> dict[str, Clustering]:
+    """The model of each method. Their passes overlap, so neither waits for the other's."""
+    spark = points.rows.sparkSession
+    return run_concurrently(spark, lambda m: fit_clustering(points, m, settings).model, methods)

@@ -9,12 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from spendscape.errors import NotEnoughDataError
-from spendscape.models import Centers, Projection, Segmenter
+from spendscape.models import Centers, ModelPair, Projection, Segmenter
 from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.features import feature_moments, fit_projection
 from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.selection import kmeans_curves, mixture_curves
-from spendscape.operators.solvers import fit_clustering, fit_each_k
+from spendscape.operators.solvers import METHODS, fit_clustering, fit_each_k, fit_side_by_side
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.workspace import Workspace
 
@@ -47,6 +47,13 @@ def fit_segmenter(table: DataFrame, method: str, settings: Settings = DEFAULTS)
         return Segmenter(projection, fit_clustering(points, method, settings).model)
 
 
+def fit_model_pair(table: DataFrame, settings: Settings = DEFAULTS) -> ModelPair:
+    """Fit k-means and a mixture to the same projected points."""
+    with projected_points(table, settings) as (projection, points):
+        models = fit_side_by_side(points, METHODS, settings)
+    return ModelPair(projection, models["kmeans"], models["gmm"])
+
+
 def label_rows(table: DataFrame, model: Segmenter, key: str = DEFAULTS.key) -> DataFrame:
     """The usable rows with the model's outputs and, under k-means, their segment's centre."""
     scored = model.score(usable_rows(table, key, model.projection.features))

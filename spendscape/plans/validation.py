@@ -21,7 +21,7 @@ from spendscape.operators.agreement import (
 )
 from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.sampling import TRAIN, side_by_row
-from spendscape.operators.solvers import METHODS, fit_clustering
+from spendscape.operators.solvers import METHODS, fit_clustering, fit_side_by_side
 from spendscape.operators.spending import segments_by_mean
 from spendscape.plans.segmentation import training_rows
 from spendscape.session import run_concurrently
@@ -167,7 +167,5 @@ def _fit_twice(
     projected = projection.project(rows).select(*keep, *projection.columns)
     split = Split.draw(projected, projection.columns, settings)
     with cached_points(split.rows, split.columns) as points:
-        models = run_concurrently(
-            table.sparkSession, lambda name: fit_clustering(points, name, settings).model, methods
-        )
+        models = fit_side_by_side(points, methods, settings)
         return split, refit_on_training_rows(models, points, split, settings)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscape.models import ModelPair
 from spendscape.operators import profiles, spending
 from spendscape.operators.sampling import equal_sample
 from spendscape.plans.questions import answer_spending_questions
+from spendscape.plans.segmentation import fit_model_pair
 from spendscape.queries.inputs import holders_by_model, kmeans_holders, usable_holders
 from spendscape.schema import FEATURES, KEY
 from spendscape.sources.catalog import Catalog
@@ -35,9 +37,13 @@ def high_balance_low_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit limit and balance against purchases, as binned counts per segment."""
     catalog = Catalog(spark, data_dir)
-    holders = usable_holders(catalog)
-    ranges = profiles.column_ranges(holders, ["credit_limit", "balance", "purchases"])
-    return profiles.bin_scatter(catalog.both_models().score_by_model(holders), ranges, "purchases")
+    return _scatter_grid(usable_holders(catalog), catalog.both_models())
+
+
+def fitted_segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same four scatter plots under freshly fitted models instead of the stored ones."""
+    holders = usable_holders(Catalog(spark, data_dir))
+    return _scatter_grid(holders, fit_model_pair(holders))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +85,11 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return equal_sample(plotted, ["segment"], PLOTTED_ROWS_PER_SEGMENT)
 
 
+def _scatter_grid(holders: DataFrame, models: ModelPair) -> DataFrame:
+    ranges = profiles.column_ranges(holders, ["credit_limit", "balance", "purchases"])
+    return profiles.bin_scatter(models.score_by_model(holders), ranges, "purchases")
+
+
 def _underspenders(catalog: Catalog, capacity: str) -> DataFrame:
     holders = usable_holders(catalog)
     listed = holders.where(spending.underspending(holders, [capacity])[capacity])

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # The JVM never compiles a method of more than 8,000 bytes to machine code. With this option, a
@@ -45,11 +45,14 @@ def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``table`` on the executors until the block ends.
+    """Keep ``table`` on the executors until the block ends, unless the caller already does.
 
     The cache spills to disk and keeps its lineage, so a lost executor costs only the recomputing
     of its own partitions.
     """
+    if table.storageLevel != StorageLevel.NONE:
+        yield table
+        return
     with default_options(table.sparkSession, WIDE_ROW_OPTIONS):
         table.persist()
     try:

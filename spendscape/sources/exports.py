@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spendscape.functions.csv_fields import only_digits, read_double, read_whole
-from spendscape.functions.frames import with_sql
+from spendscape.functions.csv_fields import in_range, only_digits, read_double, read_whole
+from spendscape.functions.frames import with_costly_sql, with_sql
 from spendscape.schema import COUNT_FEATURES, FEATURES, HOLDER_COLUMNS
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
@@ -33,7 +33,8 @@ def with_features(table: DataFrame, fields: Sequence[str]) -> DataFrame:
         name: (read_whole if name in COUNT_FEATURES else read_double)(field, "_plain")
         for name, field in zip(FEATURES, fields)
     }
-    return with_sql(checked, features).drop("_plain")
+    finite = {name: f"if({in_range(name)}, {name}, NULL)" for name in FEATURES}
+    return with_sql(with_costly_sql(checked, features), finite).drop("_plain")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Workspace:
         """Replace the table ``name`` by ``rows`` and return them as read back from it."""
         table = self.table(name)
         table.replace(rows, partition_by)
-        logger.info("published %s", table.folder)
+        logger.info("published %s in %s", name, *table.data_folders())
         return table.read()
 
     def models(self, name: str) -> DocumentLog:

@@ -1,5 +1,7 @@
 """Queries without one exact result, checked against brute force by what they must satisfy."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -258,6 +260,20 @@ def test_spending_questions(run, holders, points):
         assert list(result[f"high_{column}_low_spend"]) == list(flagged.groupby(segment).sum())
 
 
+def test_scatter_grid_of_fitted_models(run, holders, points):
+    result = run("fitted_segment_grid").set_index(["segment", "x_bin", "y_bin"])
+    bins = {
+        name: np.minimum((20 * (values - values.min()) / np.ptp(values)).astype(int), 19)
+        for name, values in holders[["credit_limit", "balance", "purchases"]].items()
+    }
+    segment = brute.nearest(points, run("kmeans_centroids", ["segment"])[CENTER].to_numpy())
+    for measure, cells in result.groupby("x_measure"):
+        expected = Counter(zip(segment, bins[measure], bins["purchases"]))
+        assert cells[cells.model == "kmeans"].holders.to_dict() == expected
+        sizes = cells[cells.model == "gmm"].groupby("segment").holders.sum()
+        assert sorted(sizes) == sorted(run("gmm_components").holders)
+
+
 def test_sketched_percentiles_are_close_in_rank(run, data_dir):
     result, labelled = run("approx_segment_quantiles"), stored_labels(data_dir, "holder")
     assert len(result) == (labelled.segment.nunique() + 1) * 17 * 6

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spendscape.functions.frames import local_table
-from spendscape.session import default_options
+from spendscape.session import cached, default_options
 from spendscape.sources.scratch import materialize, shared_folder
 from tests.support import rows_of
 
@@ -77,6 +77,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cache_is_released_only_by_whoever_made_it(spark):
+    with cached(spark.range(5)) as outer:
+        with cached(spark.range(5)):
+            pass
+        assert outer.storageLevel.useDisk
+    assert not outer.storageLevel.useDisk
+
+
 def test_default_options_neither_override_nor_outlast(spark):
     chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_options(spark, {chosen: "3", open_choice: "5"}):
