@@ -25,9 +25,8 @@ from spendscape.plans import (
 )
 from spendscape.queries.listing import all_queries
 from spendscape.session import start_session
-from spendscape.settings import SOLVERS, Settings
+from spendscape.settings import DEFAULTS, SOLVERS, Settings
 from spendscape.sources.exports import read_numbered_lines
-from spendscape.sources.scratch import materialize
 from spendscape.sources.workspace import Workspace
 from spendscape.streaming.runtime import watch_exports
 from spendscape.streaming.scoring import ingest_exports, totals_by_export
@@ -79,28 +78,40 @@ def _validate(options: Namespace, workspace: Workspace) -> DataFrame:
     return ingest.quarantine_export(lines, workspace).rejected
 
 
+def _load(options: Namespace, workspace: Workspace) -> DataFrame:
+    """Store every data line of an export as a typed row, damaged or not."""
+    return ingest.load_export(options.csv, workspace)
+
+
+def _prepare(options: Namespace, workspace: Workspace) -> DataFrame:
+    """Store each customer's raw, scaled and projected feature vectors."""
+    customers = _customers_to_fit(options, workspace)
+    return segmentation.prepare_features(customers, workspace, _settings(options))
+
+
 def _choose_k(options: Namespace, workspace: Workspace) -> DataFrame:
     """Fit each number of segments and mark the best."""
     sweep = segmentation.choose_k if options.method == "kmeans" else segmentation.choose_mixture_k
-    curves = sweep(_customers(options, workspace), _settings(options))
+    curves = sweep(_customers_to_fit(options, workspace), _settings(options))
     return workspace.publish(f"{options.method}_curves", curves)
 
 
 def _segment(options: Namespace, workspace: Workspace) -> DataFrame:
     """Fit and save one model, and store the labelled customers."""
-    customers = _customers(options, workspace)
+    customers = _customers_to_fit(options, workspace)
     return segmentation.segment_table(customers, options.method, workspace, _settings(options))
 
 
 def _compare(options: Namespace, workspace: Workspace) -> DataFrame:
     """Rank k-means against the Gaussian mixture on held-out rows."""
-    ranks = validation.compare_models(_customers(options, workspace), workspace, _settings(options))
+    customers = _customers_to_fit(options, workspace)
+    ranks = validation.compare_models(customers, workspace, _settings(options))
     return workspace.publish("model_comparison", ranks)
 
 
 def _questions(options: Namespace, workspace: Workspace) -> DataFrame:
     """Find the segment that spends most, and where the holders with room to spend are."""
-    customers = _customers(options, workspace)
+    customers = _customers_to_fit(options, workspace)
     answers = questions.answer_spending_questions(customers, _settings(options))
     return workspace.publish("spending_answers", answers)
 
@@ -143,36 +154,52 @@ def _query(options: Namespace, workspace: Workspace) -> DataFrame:
 
 def _customers(options: Namespace, workspace: Workspace) -> DataFrame:
     if options.format == "csv":
-        # Fitting reads its input several times, and CSV is costly to parse.
-        return materialize(ingest.read_holders(options.customers, workspace, options.infer_schema))
+        return ingest.read_holders(options.customers, workspace, options.infer_schema)
     return workspace.spark.read.format(options.format).load(options.customers)
 
 
+def _customers_to_fit(options: Namespace, workspace: Workspace) -> DataFrame:
+    """Fitting reads its input several times, so CSV is first cleaned and stored as Parquet."""
+    if options.format == "csv":
+        return ingest.load_complete_rows(options.customers, workspace, options.infer_schema)
+    return _customers(options, workspace)
+
+
 def _settings(options: Namespace) -> Settings:
     values = {field.name: getattr(options, field.name) for field in fields(Settings)}
     return Settings(**{n: tuple(v) if isinstance(v, list) else v for n, v in values.items()})
 
 
+def _fitting_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+
+    def add(name: str, meaning: str, **how) -> None:
+        default = getattr(DEFAULTS, name.replace("-", "_"))
+        options.add_argument(f"--{name}", default=default, help=meaning, **how)
+
+    add("features", "the numeric columns to segment on", nargs="+", metavar="COLUMN")
+    add("axes", "principal axes to keep", type=int)
+    add("k", "the number of segments", type=int)
+    add("k-values", "the numbers of segments to try", type=int, nargs="+", metavar="K")
+    add("seed", "seed of the models' starts", type=int)
+    add("train-share", "the share of rows that train in a hold-out test", type=float)
+    add("split-seed", "seed of the hold-out split", type=int)
+    add("solver", "fit in shared passes, or with Spark's stock estimators", choices=SOLVERS)
+    return options
+
+
 def _parser() -> ArgumentParser:
-    defaults = Settings()
-    key, method, schema, table, fit = (ArgumentParser(add_help=False) for _ in range(5))
-    key.add_argument("--key", default=defaults.key, help="the column that identifies a customer")
+    fit = _fitting_options()
+    key, method, schema, table = (ArgumentParser(add_help=False) for _ in range(4))
+    key.add_argument("--key", default=DEFAULTS.key, help="the column that identifies a customer")
     method.add_argument("--method", choices=METHODS, default="kmeans", help="the kind of model")
     schema.add_argument("--infer-schema", action="store_true", help="take CSV columns by name")
     table.add_argument("--format", default="csv", help="the customer table's Spark data source")
-    fit.add_argument("--features", nargs="+", default=defaults.features, metavar="COLUMN")
-    fit.add_argument("--axes", type=int, default=defaults.axes, help="principal axes to keep")
-    fit.add_argument("--k", type=int, default=defaults.k, help="the number of segments")
-    fit.add_argument("--k-values", type=int, nargs="+", default=defaults.k_values, metavar="K")
-    fit.add_argument("--seed", type=int, default=defaults.seed, help="seed of the models' starts")
-    fit.add_argument("--train-share", type=float, default=defaults.train_share)
-    fit.add_argument("--split-seed", type=int, default=defaults.split_seed)
-    fit.add_argument("--solver", choices=SOLVERS, default=defaults.solver)
 
     parser = ArgumentParser("spendscape", description="Customer segmentation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, inputs: list[str], *shared: ArgumentParser):
+    def add(name: str, command: Command, inputs: list[str], *shared) -> ArgumentParser:
         summary = inspect.getdoc(command)
         added = commands.add_parser(
             name,
@@ -190,6 +217,8 @@ def _parser() -> ArgumentParser:
     add("run", _run, ["csv"], schema, key, fit)
     add("describe", _describe, [], key)
     add("validate", _validate, ["csv"])
+    add("load", _load, ["csv"])
+    add("prepare", _prepare, ["customers"], table, schema, key, fit)
     add("choose-k", _choose_k, ["customers"], table, schema, method, key, fit)
     add("segment", _segment, ["customers"], table, schema, method, key, fit)
     add("compare", _compare, ["customers"], table, schema, key, fit)

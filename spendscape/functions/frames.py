@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from spendscape.errors import MissingColumnsError
 from spendscape.functions import sql
 
-# A group's top rows are first found within this many slices of the input.
-_TOP_ROW_SLICES = 512
+_INPUT_SLICES = 512
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -68,12 +67,18 @@ def latest_rows(table: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _first_rows(table, key, [F.desc(name) for name in order], 1).drop("_place")
 
 
-def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each of a few very large groups, numbered from 1 in ``place``.
+def input_slice() -> Column:
+    """One of a few hundred numbers, the same for all rows of a task.
 
-    A preliminary selection per slice bounds the last task's input however many tasks feed it.
+    Reducing a huge group per slice first spreads that work, and bounds what the last task
+    receives however many tasks read the input.
     """
-    sliced = table.withColumn("_slice", F.spark_partition_id() % _TOP_ROW_SLICES)
+    return F.spark_partition_id() % _INPUT_SLICES
+
+
+def top_rows(table: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each of a few very large groups, numbered from 1 in ``place``."""
+    sliced = table.withColumn("_slice", input_slice())
     candidates = _first_rows(sliced, [*by, "_slice"], order, n).drop("_slice", "_place")
     return _first_rows(candidates, by, order, n).withColumnRenamed("_place", "place")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.frames import long_form, slot_name
+from spendscape.functions.frames import input_slice, long_form, slot_name
 from spendscape.functions.scores import zero_below
 from spendscape.operators.quantiles import exact_quantiles
 from spendscape.schema import NO_SEGMENT
@@ -115,25 +115,32 @@ def sketch_percentiles(
     labelled: DataFrame,
     features: Sequence[str],
     percents: Sequence[int] = (5, 25, 50, 75, 95, 99),
-    accuracy: int = 5_000,
+    sketch_size: int = 8_192,
 ) -> DataFrame:
     """Percentiles of one model's segments, and of all rows as ``NO_SEGMENT``, in one scan.
 
-    Each ``estimate`` is a value of the feature whose rank is off by about ``1 / accuracy`` of
-    the segment's rows at most.
+    Each ``estimate`` is a value of the feature from a KLL sketch (Karnin, Lang and Liberty, 2016).
+    It is exact for up to ``sketch_size`` rows. Beyond that its rank is off at random, by less than
+    ``3 / sketch_size`` of the segment's rows in 99 of 100 runs.
     """
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    ranks = sql.array(sql.number(percent / 100) for percent in percents)
+    sketches = (
+        long_form(labelled.withColumn("slice", input_slice()), features, ["segment", "slice"])
+        .groupBy("segment", "slot", "slice")
+        .agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+    )
     return (
-        long_form(_also_overall(labelled), features, ["segment"])
+        _also_overall(sketches)
         .groupBy("segment", "slot")
-        .agg(F.count("*").alias("holders"), estimates.alias("estimates"))
-        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumn("holders", F.kll_sketch_get_n_double("sketch"))
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, {ranks})) AS (i, at)")
         .select(
             "segment",
             slot_name(features).alias("feature"),
-            F.expr(sql.pick("position", map(str, percents))).alias("pct"),
+            F.expr(sql.pick("i", map(str, percents))).alias("pct"),
             "holders",
-            "estimate",
+            F.col("at").alias("estimate"),
         )
     )
 

@@ -45,9 +45,11 @@ def store_complete_rows(table: DataFrame, workspace: Workspace) -> DataFrame:
     return stored
 
 
-def load_complete_rows(csv_path: str, workspace: Workspace) -> DataFrame:
+def load_complete_rows(
+    csv_path: str, workspace: Workspace, infer_schema: bool = False
+) -> DataFrame:
     """The holders of a CSV path that have no gaps, stored for the jobs that follow."""
-    return store_complete_rows(read_holders(csv_path, workspace), workspace)
+    return store_complete_rows(read_holders(csv_path, workspace, infer_schema), workspace)
 
 
 def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:

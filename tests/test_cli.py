@@ -91,6 +91,12 @@ def test_files_and_their_lines_are_validated_alike(command, workspace, export_di
     assert_same_rows(workspace.table("quarantine").read(), workspace.table("csv_quarantine").read())
 
 
+def test_loading_and_preparing_an_export(command, workspace, export_dir):
+    assert command("load", export_dir) == command("prepare", export_dir) == 0
+    loaded, prepared = (workspace.table(name).read().count() for name in ("holders", "features"))
+    assert workspace.reported("row_counts") == {"rows_read": loaded, "rows_kept": prepared}
+
+
 def test_segmenting_a_ledger(command, workspace, awkward):
     ledger, accounts = awkward.path("card_ledger"), awkward.path("card_accounts")
     assert command("segment-ledger", ledger, accounts) == 0

@@ -8,6 +8,7 @@ from pytest import approx
 
 from spendscape.functions.frames import latest_rows, local_table, top_rows
 from spendscape.operators import ranks
+from spendscape.operators.profiles import sketch_percentiles
 from spendscape.operators.quantiles import column_quantiles, exact_quantiles, order_statistics
 from spendscape.sources import scratch
 from tests.support import physical_plan, rows_of
@@ -51,6 +52,17 @@ def test_no_values_give_no_quantile(hard_values):
     assert column_quantiles(hard_values.where("x IS NULL"), {"x": 0.5}) == {"x": None}
 
 
+def test_sketches_stay_close_once_they_have_to_forget_values(spark):
+    rows = spark.range(400_000, numPartitions=5).selectExpr("int(id >= 300000) AS segment", "id")
+    spans = {0: (0, 300_000), 1: (300_000, 100_000), -1: (0, 400_000)}
+    estimates = sketch_percentiles(rows, ["id"]).collect()
+    assert len(estimates) == 3 * 6
+    for row in estimates:
+        first, size = spans[row.segment]
+        assert row.holders == size
+        assert row.estimate == approx(first + size * row.pct / 100, abs=0.001 * size)
+
+
 @pytest.mark.parametrize("one_in", [5_000, 20, 1], ids=["all frequent", "mixed", "all rare"])
 def test_tied_values_share_their_mean_rank(spark, monkeypatch, one_in):
     monkeypatch.setattr(ranks, "FREQUENT_ONE_IN", one_in)
