@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = start_session("local[*]", options)
+    # Each task gets two attempts, as it would get several on a cluster.
+    session = start_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
