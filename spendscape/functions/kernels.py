@@ -11,6 +11,10 @@ import numpy as np
 
 Labeller = Callable[[np.ndarray], np.ndarray]
 
+# This far out, a point's direction alone decides its likeliest Gaussian. Points further still are
+# scored as if they lay here, so that their squared distances do not overflow.
+HORIZON = 1e100
+
 
 def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """Element-wise quotient that is 0 where the denominator is."""
@@ -127,7 +131,8 @@ def log_joints(
 
 def likeliest(points: np.ndarray, terms: tuple) -> np.ndarray:
     """The number of each point's likeliest component, given the arguments of ``log_joints``."""
-    return lowest(-log_joints(points, *terms))[0]
+    excess = np.maximum(np.abs(points).max(axis=0) / HORIZON, 1.0)
+    return lowest(-log_joints(points / excess, *terms))[0]
 
 
 def posteriors(joints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,14 +76,16 @@ class Mixture:
         return partial(kernels.likeliest, terms=self.density_terms)
 
     def assign(self, table: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:
-        """Append ``segment`` (the likeliest; the lowest on a tie), ``probabilities`` and
-        ``log_density``.
+        """Append each point's likeliest ``segment``, its ``probabilities`` and ``log_density``.
 
-        Densities are compared as logarithms, so a point far from every mean still goes to the
-        component that explains it best.
+        The lowest segment wins a tie. Densities are compared as logarithms, so a point far from
+        every mean still goes to the component that explains it best.
         """
+        reaches = [f"abs({sql.quote(name)}) / {sql.number(kernels.HORIZON)}" for name in columns]
+        excess = sql.extreme("greatest", [*reaches, "1D"])
+        point = {f"_x{i}": f"{sql.quote(name)} / {excess}" for i, name in enumerate(columns)}
         joints = {
-            f"_joint_{segment}": _log_joint(columns, *terms)
+            f"_joint_{segment}": _log_joint(list(point), *terms)
             for segment, terms in enumerate(zip(*self.density_terms))
         }
         top = sql.extreme("greatest", list(joints))
@@ -94,8 +96,8 @@ class Mixture:
             f"{prefix}probabilities": sql.array(f"{name} / {odds_sum}" for name in odds),
             f"{prefix}log_density": f"{top} + ln{odds_sum}",
         }
-        scored = with_sql(with_sql(with_costly_sql(table, joints), odds), result)
-        return scored.drop(*joints, *odds)
+        scored = with_costly_sql(with_sql(table, point), joints)
+        return with_sql(with_sql(scored, odds), result).drop(*point, *joints, *odds)
 
     def renumbered(self, order: Sequence[int]) -> "Mixture":
         """The same model in which segment ``i`` is the former segment ``order[i]``."""

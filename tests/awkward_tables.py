@@ -162,7 +162,7 @@ def _csv_lines(random: Random) -> list[dict]:
     def line(**changes) -> str:
         return csv_line(holder(random, f"C{random.randrange(10**6)}") | changes)
 
-    # Deliberately damaged fields.
+    # Damaged fields, made up for the tests.
     doubles = ["", "NaN", "nan", "n/a", "$3.10", '"1,204.50"']
     doubles += ["1e999", "9" * 400, "1.2.3", ".", "Infinity", "1d", " 1", "0x1"]
     readable = ["+1.5", "-2", "1.5E2", "2e-3", ".5", "7.", '"8.25"']
