@@ -14,7 +14,7 @@ FREQUENT_ONE_IN = 5_000
 
 
 def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` with each finite value replaced by its rank from 1; ties share their mean.
+    """``columns``, which must be finite, as their values' ranks from 1; ties share their mean.
 
     The distinct values are ranked and joined back. Values that fill much of a column, such as
     zero, are looked up in a small broadcast table and so never crowd one task of the join.
@@ -28,7 +28,7 @@ def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     on = ["slot", "value"]
     ranked = cells.join(frequent, on).unionByName(cells.join(frequent, on, "anti").join(rare, on))
     wide = [
-        F.expr(f"max(if(slot = {slot}, rank, NULL)) AS {sql.quote(name)}")
+        F.expr(f"sum(if(slot = {slot}, rank, 0D)) AS {sql.quote(name)}")
         for slot, name in enumerate(columns)
     ]
     return ranked.groupBy("_row").agg(*wide).drop("_row")

@@ -10,6 +10,7 @@ from spendscape.functions import sql
 from spendscape.functions.frames import local_table, long_form, slot_name
 from spendscape.operators.features import feature_moments
 from spendscape.operators.ranks import mean_ranks
+from spendscape.sources.scratch import discarding_intermediates
 
 
 def describe_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -37,6 +38,7 @@ def describe_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return statistics.select(slot_name(features).alias("feature"), "*").drop("slot")
 
 
+@discarding_intermediates()
 def correlate_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's correlation of every two features; null if either is constant."""
     values = feature_moments(table, features)

@@ -14,11 +14,13 @@ from spendscape.plans.segmentation import publish_segments, training_rows
 from spendscape.plans.validation import Split, refit_on_training_rows
 from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
+from spendscape.sources.scratch import discarding_intermediates
 from spendscape.sources.workspace import Workspace
 
 PREVIEW_ROWS = 3
 
 
+@discarding_intermediates()
 def run_segmentation(
     csv_path: str, workspace: Workspace, settings: Settings = DEFAULTS, infer_schema: bool = False
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that answer the business questions: who spends most, and who could spend more."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscape.functions.frames import local_table
 from spendscape.models import ModelPair
 from spendscape.operators import profiles
 from spendscape.operators.cleaning import usable_rows
@@ -12,10 +13,11 @@ from spendscape.operators.spending import ROOM_TO_SPEND, rank_segments, underspe
 from spendscape.plans.segmentation import training_rows
 from spendscape.schema import KEY
 from spendscape.settings import DEFAULTS, Settings
-from spendscape.sources.scratch import materialize
+from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
 
 
+@discarding_intermediates()
 def answer_spending_questions(holders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per k-means segment, numbered so that the last one spends most.
 
@@ -38,10 +40,13 @@ def answer_spending_questions(holders: DataFrame, settings: Settings = DEFAULTS)
         .groupBy("segment")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    by_spend = F.row_number().over(Window.orderBy("avg_purchases", "segment")) - 1
-    return centers.attach(segments).select(by_spend.alias("segment"), *centers.columns, *aggregates)
+    answers = centers.attach(segments).select(*centers.columns, *aggregates)
+    by_spend = sorted(answers.collect(), key=lambda row: (row.avg_purchases, row))
+    numbered = [(segment, *row) for segment, row in enumerate(by_spend)]
+    return local_table(holders.sparkSession, numbered, f"segment int, {answers.schema.toDDL()}")
 
 
+@discarding_intermediates()
 def describe_segments(
     holders: DataFrame, models: ModelPair, workspace: Workspace, key: str = KEY
 ) -> dict[str, DataFrame]:

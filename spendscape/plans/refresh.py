@@ -28,7 +28,7 @@ from spendscape.operators.model_tables import centers_table
 from spendscape.operators.passes import cached_points
 from spendscape.operators.timeline import final_versions
 from spendscape.sources.documents import DocumentLog
-from spendscape.sources.scratch import materialize
+from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
 
 MIXTURE_REFRESH_ITERATIONS = 10
@@ -81,6 +81,7 @@ def refresh_stored_mixture(
     return local_table(workspace.spark, rows, schema)
 
 
+@discarding_intermediates()
 def refit_month_by_month(
     snapshots: DataFrame,
     model: Segmenter,

@@ -26,7 +26,7 @@ from spendscape.operators.spending import segments_by_mean
 from spendscape.plans.segmentation import training_rows
 from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
-from spendscape.sources.scratch import materialize
+from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
 
 _METRIC_COLUMNS = {
@@ -121,6 +121,7 @@ def run_holdout(
     return holdouts[method].label(split)
 
 
+@discarding_intermediates()
 def score_with_and_without_matching(table: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both methods' hold-out scores for segment 0 against the rest, before and after matching.
 
@@ -135,6 +136,7 @@ def score_with_and_without_matching(table: DataFrame, settings: Settings = DEFAU
     return two_class_scores(table.sparkSession, cases, "model string, aligned boolean")
 
 
+@discarding_intermediates()
 def compare_models(
     table: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS, spend: str = "purchases"
 ) -> DataFrame:

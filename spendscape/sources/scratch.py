@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from spendscape.sources.tables import read_parquet, write_parquet
 # Lookup tables of a few numeric columns are held in memory and broadcast up to this many rows.
 MAX_LOCAL_ROWS = 100_000
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,17 +38,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once into Parquet and return a reader of that copy.
 
-    This cuts the lineage and fixes random draws for good. The copy is made for this application
-    alone and is removed when it exits.
+    This cuts the lineage and fixes random draws for good. The copy gets a new folder of its own,
+    which is removed when an enclosing ``discarding_intermediates`` ends or the application exits.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
     write_parquet(table, folder, partition_by)
     files, path = hadoop_path(spark, folder)
-    files.deleteOnExit(path)
+    if removals := _removals.get():
+        removals.callback(files.delete, path, True)
+    else:
+        files.deleteOnExit(path)
     return read_parquet(spark, folder, table.schema)
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes within the block as soon as it ends.
+
+    For jobs whose result is already computed when they return, and so reads none of them.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute a lookup table now: into memory if it proves small, else by ``materialize``."""
     head = table.limit(MAX_LOCAL_ROWS + 1).toArrow()

@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 
 from spendscape.functions.frames import local_table
 from spendscape.session import cached, default_options
-from spendscape.sources.scratch import materialize, shared_folder
-from tests.support import rows_of
+from spendscape.sources.scratch import discarding_intermediates, materialize, shared_folder
+from tests.support import Stopped, rows_of
 
 
 def test_documents_come_back_in_order(workspace):
@@ -71,6 +71,20 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_job_removes_its_own_intermediates_and_no_others(spark):
+    def folders():
+        return set(Path(shared_folder(spark)).iterdir())
+
+    earlier = materialize(spark.range(3))
+    before = folders()
+    with pytest.raises(Stopped), discarding_intermediates():
+        materialize(earlier)
+        assert len(folders() - before) == 1
+        raise Stopped
+    assert folders() == before
+    assert materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
