@@ -40,12 +40,17 @@ def equal_sample(table: DataFrame, by: Sequence[str], size: int, seed: int = 0)
     ``sample_weight`` is the number of the group's rows that each drawn row stands for.
     """
     columns = table.columns
+
+    def wait(copy: Column) -> Column:
+        draw = hash_uniform(seed, *columns, copy.cast("bigint"))
+        return -F.ln(draw) / (F.col("_copies") - copy + 1)
+
     distinct = table.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
-    wait = -F.ln(hash_uniform(seed, *columns, "_copy")) / (F.col("_copies") - F.col("_copy") + 1)
-    arrivals = distinct.withColumn("_copy", copy).withColumn(
-        "_arrival", F.sum(wait).over(Window.partitionBy(*columns).orderBy("_copy"))
-    )
+    # A row can be drawn only if its first copy is among the earliest first copies.
+    contenders = top_rows(distinct, by, [wait(F.lit(1))], size)
+    copies = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
+    arrival = F.sum(wait(F.col("_copy"))).over(Window.partitionBy(*by, "place").orderBy("_copy"))
+    arrivals = contenders.withColumn("_copy", copies).select(*columns, arrival.alias("_arrival"))
     rows = F.sum("_copies")
     weights = distinct.groupBy(F.struct(*by).alias("_group")).agg(
         (rows / F.least(rows, F.lit(size))).alias("sample_weight")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from spendscape.operators.sampling import equal_sample, fold_by_key, side_by_key
 from tests.brute_force import assert_plausible_count
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def test_sides_and_folds_follow_the_key_alone(spark):
@@ -30,3 +30,9 @@ def test_identical_rows_are_sampled_in_proportion(spark):
     assert {(segment, weight) for segment, _, weight in sample[:600]} == {("large", 15.0)}
     assert_plausible_count(sum(x == -1 for _, x, _ in sample), 600, 1 / 3)
     assert_plausible_count(sum(0 < x < 2000 for _, x, _ in sample), 600, 1 / 3)
+
+
+def test_a_sample_and_its_weights_share_one_scan(awkward):
+    sample = equal_sample(awkward.table("card_holders").select("tenure", "balance"), ["tenure"], 2)
+    sample.collect()
+    assert physical_plan(sample).split("Initial Plan")[0].count("FileScan") == 1

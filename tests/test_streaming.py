@@ -141,6 +141,15 @@ def test_centres_absorb_each_batch_once(awkward, workspace, feed, deliver):
     assert (saved.clustering.coordinates == centers).all()
 
 
+def test_copies_that_are_read_together_never_reach_the_shuffle(awkward, workspace, landing, feed):
+    shutil.copytree(awkward.path("card_snapshots"), landing, dirs_exist_ok=True)
+    job = learning.refresh_projection(feed.where("cust_id = 'LONE'"), workspace)
+    assert job.result().first().row_count == 1
+    # Each of the three files holds about a hundred copies, of which one is shuffled.
+    states = [progress.stateOperators[0] for progress in job.query.recentProgress]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [0, 1, 1]
+
+
 def test_a_running_job_can_be_read_before_and_after_rows_arrive(awkward, workspace, landing, feed):
     job = live_tables.track_current_segments(feed, awkward.kmeans_model(), workspace, "1 second")
     try:
