@@ -149,7 +149,8 @@ def _fill_empty_segment(points: Points, fit: KMeansFit) -> Centers:
         return distances.max(), *max(map(tuple, block.T[distances == distances.max()]))
 
     distance, *point = points.summarise(furthest, max)
-    if np.sqrt(distance) <= 1e-12 * np.abs(centers).max():
+    # The mean of identical points can miss them by a few bits.
+    if np.sqrt(distance) <= 1e-12 * np.linalg.norm(point):
         raise NotEnoughDataError(
             f"cannot fit {fit.model.k} segments: the {fit.sizes.sum()} usable rows hold only "
             f"{np.count_nonzero(fit.sizes)} different points"

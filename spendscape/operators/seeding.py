@@ -60,7 +60,9 @@ def build_histogram(points: Points) -> Histogram:
     _, sums = points.summarise(count_cells, kernels.pool_cells)
     counts, means = sums[0], sums[1:] / sums[0]
     between_cells = kernels.weighted_moments(means, counts[None])[2][0]
-    return Histogram(counts, means, (scatter - between_cells) / count)
+    # Beside an extreme point this difference is mostly noise, which must not turn negative.
+    widths, axes = principal_axes((scatter - between_cells) / count)
+    return Histogram(counts, means, (axes.T * np.maximum(widths, 0)) @ axes)
 
 
 def start_centers(histogram: Histogram, k: int, random: np.random.Generator, tries: int) -> Centers:

@@ -62,6 +62,13 @@ def test_one_extreme_point_does_not_hide_the_other_segments(spark, fit):
     assert sorted(result.sizes) == [1, 1, 9, 9, 9]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_mixture_fits_heaps_that_lie_very_far_apart(spark, seed):
+    heaps = np.random.default_rng(seed).normal(size=(3, 2)) * 1e9
+    (fit,) = fitted(spark, fit_mixtures, np.repeat(heaps, [7, 11, 13], axis=0))
+    assert sorted(fit.sizes) == [7, 11, 13]
+
+
 @pytest.mark.parametrize("fit", [fit_kmeans, fit_mixtures])
 def test_points_on_a_line_can_be_fitted(spark, fit):
     (result,) = fitted(spark, fit, [(x + i, 2 * (x + i)) for x in (0, 50, 90) for i in range(4)])
