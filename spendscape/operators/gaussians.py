@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 # bound on the total, it takes no more iterations on a large table than on a small one.
 TOLERANCE = 5e-5
 MAX_ITERATIONS = 200
+# A start is given up if the real points leave a component less than this share of the least weight.
+_MIN_WEIGHT_KEPT = 0.25
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,6 +82,9 @@ def fit_mixtures(points: Points, k_values: Iterable[int], seed: int = 0) -> list
         for k in k_values
     ]
     fits = measure_mixtures(points, starts)
+    for i, fit in enumerate(fits):
+        if fit.improved.weights.min() < _MIN_WEIGHT_KEPT * fit.model.weights.min():
+            (fits[i],) = measure_mixtures(points, [_start_from_kmeans(points, fit.model.k, seed)])
     moving = list(range(len(fits)))
     for _ in range(MAX_ITERATIONS):
         before = [fit.log_likelihood for fit in fits]
@@ -93,7 +98,7 @@ def fit_mixtures(points: Points, k_values: Iterable[int], seed: int = 0) -> list
 
 
 def _start_from_kmeans(points: Points, k: int, seed: int) -> Mixture:
-    """A start for points that crowd into fewer than ``k`` cells of the histogram."""
+    """A slower start, for points that the histogram describes too coarsely."""
     label = fit_kmeans(points, [k], seed)[0].model.labeller
     segments = points.summarise(
         lambda block: kernels.label_moments(block, label(block), k), kernels.pool_moments

@@ -6,6 +6,7 @@ a sample it misses neither rare extremes nor a heap of identical rows, and it do
 how the table is partitioned.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +18,14 @@ from spendscape.models.moments import principal_axes
 from spendscape.operators.passes import Points
 
 # Bins are narrowest near the mean and widen towards the tails. The outermost are open-ended, so
-# there are never more than 193 x 193 cells; typically a few thousand are occupied.
+# a grid never has more than 193 x 193 cells; typically a few thousand are occupied.
 _BINS_PER_DEVIATION = 24
 _BINS_PER_SIDE = 96
 _BINNED_DIRECTIONS = 2
+# The points within about four deviations are binned again if their own deviation spans few bins.
+_CENTRAL_BINS_PER_SIDE = 50
+_CRAMPED_BINS_PER_DEVIATION = 10
+_MAX_ZOOMS = 2
 
 _MAX_ITERATIONS = 300
 _MIXTURE_TOLERANCE = 2e-5
@@ -43,26 +48,12 @@ class Histogram:
 
 
 def build_histogram(points: Points) -> Histogram:
-    """Bin the points along the directions in which they vary most, in two passes."""
-    count, mean, scatter = points.summarise(kernels.moments, kernels.pool_moments)
-    if count == 0:
-        raise NotEnoughDataError("there are no usable rows to fit a model to")
-    variances, directions = principal_axes(scatter / count)
-    deviations = np.sqrt(np.maximum(variances[:_BINNED_DIRECTIONS, None], 0))
-    to_scores = kernels.ratio(directions[:_BINNED_DIRECTIONS], deviations)
-    shape = (2 * _BINS_PER_SIDE + 1,) * len(to_scores)
-
-    def count_cells(block: np.ndarray) -> tuple:
-        bins = np.rint(_BINS_PER_DEVIATION * np.arcsinh(to_scores @ (block - mean[:, None])))
-        cells = np.ravel_multi_index(bins.astype(int) + _BINS_PER_SIDE, shape, mode="clip")
-        return kernels.cell_sums(cells, np.vstack([np.ones(len(cells)), block]))
+    """Bin the points along the directions in which they vary most, in two passes.
 
-    _, sums = points.summarise(count_cells, kernels.pool_cells)
-    counts, means = sums[0], sums[1:] / sums[0]
-    between_cells = kernels.weighted_moments(means, counts[None])[2][0]
-    # Beside an extreme point this difference is mostly noise, which must not turn negative.
-    widths, axes = principal_axes((scatter - between_cells) / count)
-    return Histogram(counts, means, (axes.T * np.maximum(widths, 0)) @ axes)
+    A few extreme points can stretch the grid until all others share a handful of cells. Those
+    others are then binned again on a grid of their own.
+    """
+    return _bin(points, lambda block: block, _MAX_ZOOMS)
 
 
 def start_centers(histogram: Histogram, k: int, random: np.random.Generator, tries: int) -> Centers:
@@ -89,6 +80,60 @@ def start_mixture(histogram: Histogram, k: int, random: np.random.Generator) ->
     return max(attempts, key=lambda mixture: mixture.weights.min())
 
 
+def _bin(points: Points, select: Callable[[np.ndarray], np.ndarray], zooms: int) -> Histogram:
+    """The histogram of those points of each block that ``select`` returns."""
+    count, mean, scatter = points.summarise(
+        lambda block: kernels.moments(select(block)), kernels.pool_moments
+    )
+    if count == 0:
+        raise NotEnoughDataError("there are no usable rows to fit a model to")
+    bins_of = _grid(mean, scatter / count)
+
+    def is_central(block: np.ndarray) -> np.ndarray:
+        return (np.abs(bins_of(block)) <= _CENTRAL_BINS_PER_SIDE).all(axis=0)
+
+    def select_central(block: np.ndarray) -> np.ndarray:
+        chosen = select(block)
+        return chosen[:, is_central(chosen)]
+
+    def count_cells(block: np.ndarray) -> tuple:
+        chosen = select(block)
+        bins = bins_of(chosen) + _BINS_PER_SIDE
+        cells = np.ravel_multi_index(bins, [2 * _BINS_PER_SIDE + 1] * len(bins), mode="clip")
+        return kernels.cell_sums(cells, np.vstack([np.ones(len(cells)), chosen]))
+
+    _, sums = points.summarise(count_cells, kernels.pool_cells)
+    counts, means = sums[0], sums[1:] / sums[0]
+    central = is_central(means)
+    bins_spanned = np.sqrt(np.diag(_scatter(bins_of(means), counts * central)) / count)
+    if zooms and not central.all() and bins_spanned.min() < _CRAMPED_BINS_PER_DEVIATION:
+        inner = _bin(points, select_central, zooms - 1)
+        counts = np.hstack([inner.counts, counts[~central]])
+        return Histogram(counts, np.hstack([inner.means, means[:, ~central]]), inner.blur)
+    # Beside an extreme point this difference is mostly noise, which must not turn negative.
+    widths, axes = principal_axes((scatter - _scatter(means, counts)) / count)
+    return Histogram(counts, means, (axes.T * np.maximum(widths, 0)) @ axes)
+
+
+def _grid(mean: np.ndarray, covariance: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points to their bin numbers per direction, counted from 0 at the mean."""
+    variances, directions = principal_axes(covariance)
+    # A direction whose variance is lost in the noise of the first gets a single bin.
+    variances = np.where(variances > 1e-14 * variances[0], variances, 0.0)
+    deviations = np.sqrt(variances[:_BINNED_DIRECTIONS, None])
+    to_scores = kernels.ratio(directions[:_BINNED_DIRECTIONS], deviations)
+
+    def bins_of(block: np.ndarray) -> np.ndarray:
+        scores = to_scores @ (block - mean[:, None])
+        return np.rint(_BINS_PER_DEVIATION * np.arcsinh(scores)).astype(int)
+
+    return bins_of
+
+
+def _scatter(means: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return kernels.weighted_moments(means, counts[None])[2][0]
+
+
 def _spread_out(histogram: Histogram, k: int, random: np.random.Generator) -> np.ndarray:
     """Draw cells by the k-means++ rule (Arthur and Vassilvitskii, 2007)."""
     cells = histogram.means.T

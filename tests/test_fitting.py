@@ -11,6 +11,7 @@ from spendscape.operators import grouped_kmeans
 from spendscape.operators.gaussians import fit_mixtures, measure_mixtures
 from spendscape.operators.kmeans import fit_kmeans, refresh_centers
 from spendscape.operators.passes import cached_points
+from spendscape.operators.seeding import build_histogram
 from tests import brute_force as brute
 from tests.support import table_of
 
@@ -62,6 +63,18 @@ def test_one_extreme_point_does_not_hide_the_other_segments(spark, fit):
     assert sorted(result.sizes) == [1, 1, 9, 9, 9]
 
 
+def test_an_extreme_point_leaves_the_histogram_fine_and_whole(spark):
+    with cached_points(table_of(spark, [*CLOUD, (1e6, 1e6), (1e6, -1e6)]), XY) as points:
+        histogram = build_histogram(points)
+    assert histogram.counts.sum() == len(CLOUD) + 2 and histogram.counts.max() < 20
+    assert histogram.means @ histogram.counts == approx(CLOUD.sum(axis=0) + [2e6, 0])
+
+
+def test_extreme_points_that_share_a_cell_keep_their_component(spark):
+    (fit,) = fitted(spark, fit_mixtures, [*CLOUD, (1e6, 0), (1.2e6, 0)] + [(1, 1)] * 3000, [2])
+    assert sorted(fit.sizes) == [2, len(CLOUD) + 3000]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_a_mixture_fits_heaps_that_lie_very_far_apart(spark, seed):
     heaps = np.random.default_rng(seed).normal(size=(3, 2)) * 1e9
