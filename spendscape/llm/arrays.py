@@ -4,6 +4,7 @@ A block's variable-length values lie in one flat array. Their *bounds* say where
 begin and end, and their *owners* give each value's row.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +66,14 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of([len(text) for text in padded])
 
 
+def map_points(points: np.ndarray, function: Callable[[str], int], dtype: type) -> np.ndarray:
+    """``function`` of every code point's character, called once for each different one."""
+    present = np.flatnonzero(np.bincount(points))
+    table = np.zeros(present[-1] + 1, dtype)
+    table[present] = [function(chr(point)) for point in present.tolist()]
+    return table.take(points)
+
+
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Which UTF-8 bytes are not the first of their character."""
     return data & 0xC0 == 0x80

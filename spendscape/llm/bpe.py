@@ -16,33 +16,32 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscape.llm.arrays import binaries, bounds_of, expand_ranges, join_bytes, lists, row_sums
 from spendscape.llm.frames import block_udf, column, text_of
-from spendscape.llm.vocabulary import SPLIT_PATTERN
+from spendscape.llm.vocabulary import split_pieces
 
 # Values that are no token ids: the rank of a pair that does not merge, the mark after each
 # window, and the place of a token that its left neighbour has absorbed.
 _NO_MERGE, _END, _ABSORBED = 2**31 - 1, 2**31 - 2, -1
 
+_DECODE_FAN_IN = 32
 
-def encode_texts(
-    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, text_col: str = "text"
-) -> DataFrame:
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``, in place of any namesakes.
 
-    Each match of ``pattern`` is encoded on its own, without special tokens. A null or empty text
-    has no tokens. Every row is encoded whole and by itself, whatever its length, repeats and
+    Each match of ``SPLIT_PATTERN`` is encoded on its own, without special tokens. A null or empty
+    text has no tokens. Every row is encoded whole and by itself, whatever its length, repeats and
     other columns, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
     encode = block_udf(
         TreeEncoder.encode_block,
         "array<int>",
-        setup=lambda: TreeEncoder(*shared.value, pattern),
+        setup=lambda: TreeEncoder(*shared.value),
         block_size=4 << 20,
     )
     encoded = docs.withColumn("token_ids", encode(text_of(text_col)))
@@ -91,18 +90,17 @@ def merge_table(ranks: dict[bytes, int]) -> pd.Series:
 class TreeEncoder:
     """Encodes arrays of strings by ``tokens_by_id`` and ``merge_table``."""
 
-    def __init__(self, tokens: pa.Array, merges: pd.Series, pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, tokens: pa.Array, merges: pd.Series) -> None:
         self._tokens = tokens
         self._pairs, self._merged = merges.index, np.append(merges.to_numpy(), _NO_MERGE)
         single_bytes = pa.array([bytes([byte]) for byte in range(256)])
         self._byte_ids = pc.index_in(single_bytes, tokens).to_numpy().astype(np.int64)
-        self._split = regex.compile(pattern).findall
 
     def encode_block(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pieces = [pa.array(self._split(text), pa.binary()) for text in texts.to_pylist()]
-        ids, bounds = _flat(_once_each(self._encode_pieces, pa.concat_arrays(pieces)))
-        return lists(bounds[bounds_of([len(row) for row in pieces])], ids)
+        pieces, first_pieces = split_pieces(texts)
+        ids, bounds = _flat(_once_each(self._encode_pieces, pieces))
+        return lists(bounds[first_pieces], ids)
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         """The ids of each byte string: those of its halves, joined."""
@@ -188,14 +186,14 @@ class TreeEncoder:
 
 
 def _decode_block(tokens: pa.Array, rows: pa.ListArray) -> pa.Array:
-    """Concatenate each row's tokens in pairs, level by level, until one node is left."""
+    """Concatenate neighbouring nodes, level by level, until each row has only its root."""
     ids, bounds = _flat(rows)
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
     nodes = tokens.take(known).fill_null("\N{REPLACEMENT CHARACTER}".encode())
     while (widths := np.diff(bounds)).max() > 1:
-        parents = (widths + 1) // 2
+        parents = -(-widths // _DECODE_FAN_IN)
         places, owners = expand_ranges(np.zeros_like(parents), parents)
-        children = np.append(bounds[owners] + 2 * places, len(nodes))
+        children = np.append(bounds[owners] + _DECODE_FAN_IN * places, len(nodes))
         nodes, bounds = pc.binary_join(lists(children, nodes), b""), bounds_of(parents)
     return pc.binary_join(lists(bounds, nodes), b"")
 

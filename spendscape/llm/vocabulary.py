@@ -4,13 +4,22 @@ import base64
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import regex
+
 from spendscape.errors import InputError
+from spendscape.llm.arrays import SPACE, binaries, is_continuation, join_bytes, map_points
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # The pattern that cuts a text into the pieces which such a vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
+_WHITE = 1
+
 # A vocabulary is sent to every executor. The largest published ones take a few megabytes.
 MAX_FILE_BYTES = 32 << 20
 
@@ -28,3 +37,32 @@ def read_ranks(path: str | Path | None = None) -> dict[bytes, int]:
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise InputError(f"{file} lacks a token for some single byte")
     return ranks
+
+
+def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``SPLIT_PATTERN`` in all texts, and their bounds.
+
+    Comparing neighbours' classes finds them many times faster than matching one by one.
+    """
+    joined, offsets = join_bytes(texts, b"")
+    data = np.frombuffer(joined + b"   ", np.uint8)
+    positions = np.flatnonzero(~is_continuation(data))
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    classes = map_points(points, lambda character: _CLASSES.match(character).lastindex, np.uint8)
+    begins_text = np.zeros(len(points), bool)
+    begins_text[np.searchsorted(positions, offsets)] = True
+    begins = begins_text | (classes != np.roll(classes, 1))
+
+    # The last white space before other text leaves its run; a plain space goes with that text.
+    last = np.flatnonzero((classes[:-1] == _WHITE) & begins[1:] & ~begins_text[1:])
+    begins[last], begins[last + 1] = True, points[last] != SPACE
+
+    apostrophes = np.flatnonzero(begins & (points == ord("'")))
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(contraction[1:], start=1):
+            found = found[(points[found + step] == ord(letter)) & ~begins_text[found + step]]
+        begins[found + 1], begins[found + len(contraction)] = False, True
+
+    starts = positions.compress(begins)
+    return binaries(starts, data), np.searchsorted(starts, offsets)
