@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscape.errors import InputError
-from spendscape.llm.arrays import code_points, lists, mix, owners_of, structs
+from spendscape.llm.arrays import code_points, lists, map_points, mix, structs
 from spendscape.llm.frames import (
     block_udf,
     column,
@@ -153,7 +153,7 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         languages, parts = batch["lang"].dictionary_encode(), []
         size = len(languages.dictionary)
-        for block in row_blocks(batch["text"], 1 << 18):
+        for block in row_blocks(batch["text"], rows=_TILE_ROWS):
             trigrams, places, rows, _ = _count_trigrams(batch["text"][block])
             pairs = places * size + languages.indices[block].to_numpy()[rows]
             pairs, holders = np.unique(pairs, return_counts=True)
@@ -168,22 +168,30 @@ def _count_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     Letters are lower-cased, and each run of other characters is one space.
     """
+    alphabet = {" ": 0}
+
+    def number(character: str) -> int:
+        letter = character.lower()[0] if character.isalpha() else " "
+        return alphabet.setdefault(letter, len(alphabet))
+
     points, bounds = code_points(texts)
-    letter_of = np.zeros(points.max() + 1, np.int64)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        letter_of[point] = ord(chr(point).lower()[0]) if chr(point).isalpha() else 0
-    letters = letter_of[points]
-    is_letter = letters != 0
-    wanted = is_letter | np.roll(is_letter, 1)
+    letters = map_points(points, number, np.uint32)
+    wanted = (letters | np.roll(letters, 1)) != 0
     wanted[bounds[:-1]] = True
-    letters, rows = letters[wanted], owners_of(bounds)[wanted]
-
-    inside = rows[:-2] == rows[2:]
-    packed = (letters[:-2] << _POINT_BITS | letters[1:-1]) << _POINT_BITS | letters[2:]
-    numbered = pa.array(packed[inside]).dictionary_encode()
-    cells = numbered.indices.to_numpy().astype(np.int64) * len(texts) + rows[:-2][inside]
-    cells, counts = np.unique(cells, return_counts=True)
-    return numbered.dictionary.to_numpy(), *np.divmod(cells, len(texts)), counts
+    # The block's own alphabet usually lets a trigram and its row fit 32 bits, which sort fastest.
+    size, n_rows = len(alphabet), len(texts)
+    narrow = np.promote_types(np.min_scalar_type(size**3 * n_rows), np.uint32)
+    rows = np.repeat(np.arange(n_rows, dtype=narrow), np.diff(bounds))[wanted]
+    letters = letters[wanted].astype(narrow, copy=False)
+    cells = ((letters[:-2] * size + letters[1:-1]) * size + letters[2:]) * n_rows + rows[2:]
+    cells, counts = np.unique(cells[rows[:-2] == rows[2:]], return_counts=True)
+
+    numbers, is_new = cells // n_rows, np.ones(len(cells), bool)
+    is_new[1:] = numbers[1:] != numbers[:-1]
+    spelled = np.unravel_index(numbers[is_new].astype(np.int64), (size, size, size))
+    first, second, third = np.array([ord(letter) for letter in alphabet])[np.stack(spelled)]
+    trigrams = (first << _POINT_BITS | second) << _POINT_BITS | third
+    return trigrams, np.cumsum(is_new) - 1, (cells % n_rows).astype(np.int64), counts
 
 
 def _bundle(
@@ -201,8 +209,7 @@ def _bundle(
         part = slice(*np.searchsorted(places, [first, first + _TILE_TRIGRAMS]))
         tile = np.zeros((n_rows, len(bits)), np.float32)
         tile[rows[part], places[part] - first] = weights[part]
-        holders = tile.any(axis=1)
-        negative[holders] += tile[holders] @ bits.astype(np.float32)
+        negative += tile @ bits.astype(np.float32)
     return np.bincount(rows, weights, n_rows)[:, None] - 2 * negative
 
 
