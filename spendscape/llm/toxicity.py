@@ -13,10 +13,12 @@ import random
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,13 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8)
 # shrinkage.
 _BIAS = 10.0
 
+# A feature's toxic share is smoothed by this many imagined documents at the overall rate.
+_PRIOR_DOCUMENTS = 20
+# A feature that shifts the log odds by less than this is left out of the fit.
+_LEAST_EVIDENCE = 0.5
+# Beyond about this many words a text's features are damped, as stray matches grow likelier.
+_USUAL_WORDS = 200
+
 _PAIRS = pa.list_(pa.struct({"sentence": pa.string(), "swapped": pa.string()}))
 
 
@@ -90,17 +99,21 @@ def fit_toxicity_model(
             pairs = sample.select(F.inline(counterfactuals(F.col("text"), identity_terms)))
             both_labels = F.explode(F.lit([0.0, 1.0]))
             texts = texts.union(pairs.select("*", both_labels, F.lit(float(fairness))))
-        vectors = feature_vectors(_contrast, N_FEATURES + 1, F.col("text"), F.col("swapped"))
-        weights, _ = fit_logistic(
+        features, scales = _telling_features(sample)
+        contrast = partial(_contrast, features, scales)
+        vectors = feature_vectors(contrast, len(features) + 1, F.col("text"), F.col("swapped"))
+        fitted, _ = fit_logistic(
             in_even_tasks(texts, rows).select(vectors.alias("features"), "label", "weight"),
             weightCol="weight",
             fitIntercept=False,
             standardization=False,
-            elasticNetParam=0.9,
-            regParam=1 / texts.agg(F.sum("weight")).first()[0],
-            maxIter=60,
+            elasticNetParam=0.5,
+            regParam=1.5 / texts.agg(F.sum("weight")).first()[0],
+            maxIter=50,
         )
-    return ToxicityModel(weights[:-1], float(weights[-1] * _BIAS))
+    weights = np.zeros(N_FEATURES)
+    weights[features] = fitted[:-1] * scales
+    return ToxicityModel(weights, float(fitted[-1] * _BIAS))
 
 
 def score_toxicity(
@@ -157,14 +170,36 @@ def _features(texts: pa.Array) -> SparseRows:
         starts = words.starts[long_enough]
         parts.append((rows[long_enough], mix(hash_ranges(words.data, starts, starts + length))))
     counts = count_hashes(len(texts), parts)
-    return counts._replace(values=np.sqrt(counts.values))
+    damping = (1 + np.diff(words.bounds) / _USUAL_WORDS) ** -0.25
+    return counts._replace(values=np.sqrt(counts.values) * damping[counts.rows])
+
 
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean towards one label, and their squared log odds ratios.
 
-def _contrast(texts: pa.Array, swapped: pa.Array) -> SparseRows:
-    """A text's features less those of its counterfactual; without one, plus the intercept."""
-    own, other, width = _features(texts), _features(swapped.fill_null("")), N_FEATURES + 1
-    plain = np.flatnonzero(swapped.is_null())
-    cells = [own.rows * width + own.features, other.rows * width + other.features]
-    cells, places = np.unique(np.hstack([*cells, plain * width + N_FEATURES]), return_inverse=True)
-    sums = np.bincount(places, np.hstack([own.values, -other.values, np.full(len(plain), _BIAS)]))
+    Scaling by those (after Wang and Manning, 2012) makes the few abusive words cheap to learn, and
+    the many chance words of a long toxic text dear.
+    """
+    holders = Summarizer.numNonZeros(feature_vectors(_features, N_FEATURES, F.col("text")))
+    by_label = dict(sample.groupBy("label").agg(holders).collect())
+    clean, toxic = by_label[0].toArray(), by_label[1].toArray()
+    rate = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    evidence = np.log((toxic / rate + _PRIOR_DOCUMENTS) / (clean / (1 - rate) + _PRIOR_DOCUMENTS))
+    features = np.flatnonzero(np.abs(evidence) > _LEAST_EVIDENCE)
+    return features, evidence[features] ** 2
+
+
+def _contrast(
+    features: np.ndarray, scales: np.ndarray, texts: pa.Array, swapped: pa.Array
+) -> SparseRows:
+    """A text's scaled features less its counterfactual's; without one, plus the intercept."""
+    width, plain = len(features) + 1, np.flatnonzero(swapped.is_null())
+    cells, values = [plain * width + len(features)], [np.full(len(plain), _BIAS)]
+    for sign, found in ((1, _features(texts)), (-1, _features(swapped.fill_null("")))):
+        used = np.isin(found.features, features, kind="table")
+        places = np.searchsorted(features, found.features[used])
+        cells.append(found.rows[used] * width + places)
+        values.append(sign * found.values[used] * scales[places])
+    cells, places = np.unique(np.hstack(cells), return_inverse=True)
+    sums = np.bincount(places, np.hstack(values))
     return SparseRows(len(texts), *np.divmod(cells[sums != 0], width), sums[sums != 0])
