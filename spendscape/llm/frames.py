@@ -72,7 +72,7 @@ def block_udf(
             for rows in row_blocks(arguments[0], block_size, block_rows):
                 yield work(*(argument[rows] for argument in arguments))
 
-    return F.arrow_udf(run, return_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(run, return_type)
 
 
 def row_blocks(values: pa.Array, size: int = BLOCK_SIZE, rows: int = BLOCK_ROWS) -> Iterator[slice]:
