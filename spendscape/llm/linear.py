@@ -45,8 +45,8 @@ def count_hashes(n_rows: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Spa
     return SparseRows(n_rows, cells >> FEATURE_BITS, cells & N_FEATURES - 1, counts)
 
 
-def feature_vectors(featurize: Callable[..., SparseRows], size: int, *texts: Column) -> Column:
-    """The rows of ``featurize`` as MLlib sparse vectors."""
+def feature_vectors(featurize: Callable[..., SparseRows], size: int, *names: str) -> Column:
+    """What ``featurize`` makes of the named columns, as MLlib sparse vectors."""
 
     def vectorize_block(*blocks: pa.Array) -> pa.Array:
         found = featurize(*blocks)
@@ -58,7 +58,7 @@ def feature_vectors(featurize: Callable[..., SparseRows], size: int, *texts: Col
             values=lists(bounds, found.values.astype(np.float64)),
         )
 
-    return block_udf(vectorize_block, VectorUDT())(*texts)
+    return block_udf(vectorize_block, VectorUDT())(*names)
 
 
 def labelled_sample(

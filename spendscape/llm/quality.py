@@ -77,8 +77,8 @@ def fit_quality_model(
         if not (junk and good):
             return QualityModel(np.zeros(N_FEATURES), float(np.log((good + 1) / (junk + 1))))
         if len(cells) < 4:
-            return _fit(in_even_tasks(sides, junk + good))
-        fitted = _fit(in_even_tasks(sides.where("NOT calibrates"), junk + good))
+            return _fit(sides, junk + good)
+        fitted = _fit(sides.where("NOT calibrates"), junk + good)
         return _calibrate(fitted, sides.where("calibrates"))
 
 
@@ -122,13 +122,11 @@ def judge_quality(
     return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def _fit(examples: DataFrame) -> QualityModel:
-    vectors = feature_vectors(_features, N_FEATURES, F.col("text")).alias("features")
-    return QualityModel(
-        *fit_logistic(
-            examples.select(vectors, "label"), regParam=1e-4, standardization=False, maxIter=30
-        )
-    )
+def _fit(sample: DataFrame, n_rows: int) -> QualityModel:
+    vectors = feature_vectors(_features, N_FEATURES, "text")
+    examples = in_even_tasks(sample, n_rows).select(vectors.alias("features"), "label")
+    options = {"regParam": 1 / n_rows, "standardization": False, "maxIter": 30, "tol": 1e-4}
+    return QualityModel(*fit_logistic(examples, **options))
 
 
 def _calibrate(model: QualityModel, examples: DataFrame) -> QualityModel:

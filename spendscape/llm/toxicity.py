@@ -5,8 +5,8 @@ labelled sentence with an identity term is paired with a copy about another grou
 penalised for scoring the two differently.
 
 For a linear model the difference of scores is ``z = w . (x - x')``. Presenting ``x - x'`` once
-with each label adds ``2 log(2 cosh(z / 2))`` to the loss, a smooth ``|z|``. The penalty is thus
-an ordinary weighted logistic regression.
+with each label adds ``2 log(2 cosh(z / 2))`` to the loss, a smooth ``|z|``. The penalised fit is
+thus an ordinary weighted logistic regression.
 """
 
 import random
@@ -59,7 +59,7 @@ _BIAS = 10.0
 
 # A feature's toxic share is smoothed by this many imagined documents at the overall rate.
 _PRIOR_DOCUMENTS = 20
-# A feature that shifts the log odds by less than this is left out of the fit.
+# A feature that raises the log odds by less than this is left out of the fit.
 _LEAST_EVIDENCE = 0.5
 # Beyond about this many words a text's features are damped, as stray matches grow likelier.
 _USUAL_WORDS = 200
@@ -101,9 +101,10 @@ def fit_toxicity_model(
             texts = texts.union(pairs.select("*", both_labels, F.lit(float(fairness))))
         features, scales = _telling_features(sample)
         contrast = partial(_contrast, features, scales)
-        vectors = feature_vectors(contrast, len(features) + 1, F.col("text"), F.col("swapped"))
+        vectors = feature_vectors(contrast, len(features) + 1, "text", "swapped", "label")
+        examples = in_even_tasks(texts, rows).select(vectors.alias("features"), "weight")
         fitted, _ = fit_logistic(
-            in_even_tasks(texts, rows).select(vectors.alias("features"), "label", "weight"),
+            examples.withColumn("label", F.lit(1.0)),
             weightCol="weight",
             fitIntercept=False,
             standardization=False,
@@ -153,7 +154,7 @@ def counterfactuals(text: Column, identity_terms: Sequence[Sequence[str]]) -> Co
         mentions = pc.match_substring_regex(texts, term.replace(r"\b", ""), ignore_case=True)
         rows = []
         for whole in pc.if_else(mentions, texts, "").fill_null("").to_pylist():
-            sentences = dict.fromkeys(re.findall(r"[^.!?\n]+", whole.lower()))
+            sentences = dict.fromkeys(re.findall(r"\w[^.!?\n]*", whole.lower()))
             rows.append([(found, swap(found)) for found in sentences if re.search(term, found)])
         return pa.array(rows, _PAIRS)
 
@@ -175,24 +176,29 @@ def _features(texts: pa.Array) -> SparseRows:
 
 
 def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean towards one label, and their squared log odds ratios.
+    """The features that lean towards toxic texts, and their squared log odds ratios.
 
     Scaling by those (after Wang and Manning, 2012) makes the few abusive words cheap to learn, and
-    the many chance words of a long toxic text dear.
+    the many chance words of a long toxic text dear. Harmless words get no weight, so that padding
+    abuse with them cannot cancel it.
     """
-    holders = Summarizer.numNonZeros(feature_vectors(_features, N_FEATURES, F.col("text")))
+    holders = Summarizer.numNonZeros(feature_vectors(_features, N_FEATURES, "text"))
     by_label = dict(sample.groupBy("label").agg(holders).collect())
     clean, toxic = by_label[0].toArray(), by_label[1].toArray()
     rate = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     evidence = np.log((toxic / rate + _PRIOR_DOCUMENTS) / (clean / (1 - rate) + _PRIOR_DOCUMENTS))
-    features = np.flatnonzero(np.abs(evidence) > _LEAST_EVIDENCE)
+    features = np.flatnonzero(evidence > _LEAST_EVIDENCE)
     return features, evidence[features] ** 2
 
 
 def _contrast(
-    features: np.ndarray, scales: np.ndarray, texts: pa.Array, swapped: pa.Array
+    features: np.ndarray, scales: np.ndarray, texts: pa.Array, swapped: pa.Array, labels: pa.Array
 ) -> SparseRows:
-    """A text's scaled features less its counterfactual's; without one, plus the intercept."""
+    """A text's scaled features less its counterfactual's; without one, plus the intercept.
+
+    Label 0 is expressed by negating the row, which leaves the loss the same. The intercept then
+    varies, as it must: MLlib gives a constant feature no weight.
+    """
     width, plain = len(features) + 1, np.flatnonzero(swapped.is_null())
     cells, values = [plain * width + len(features)], [np.full(len(plain), _BIAS)]
     for sign, found in ((1, _features(texts)), (-1, _features(swapped.fill_null("")))):
@@ -201,5 +207,5 @@ def _contrast(
         cells.append(found.rows[used] * width + places)
         values.append(sign * found.values[used] * scales[places])
     cells, places = np.unique(np.hstack(cells), return_inverse=True)
-    sums = np.bincount(places, np.hstack(values))
+    sums = np.bincount(places, np.hstack(values)) * (2 * labels.to_numpy() - 1)[cells // width]
     return SparseRows(len(texts), *np.divmod(cells[sums != 0], width), sums[sums != 0])
