@@ -5,16 +5,17 @@ merges for a random string, which falls apart into tokens of one or two.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spendscape.llm.frames import block_udf, text_of, unused_name
-from spendscape.llm.spans import replace_spans
+from spendscape.llm.frames import block_udf, column, text_of
+from spendscape.llm.spans import splice
 from spendscape.llm.vocabulary import SPLIT_PATTERN
 
 # The kinds known by form. Each pattern's first group is the secret, if it has the given length.
@@ -72,7 +73,9 @@ def find_secrets(
     A null or empty text has no findings. Every row is scanned whole and by itself, whatever its
     length, repeats and other columns, and an empty table stays empty.
     """
-    return docs.withColumn("secrets", _findings(docs.sparkSession, ranks, randomness, text_col))
+    findings = "array<struct<kind: string, start: bigint, end: bigint>>"
+    scan = _scanner_udf(docs, ranks, randomness, _Scanner.scan_block, findings)
+    return docs.withColumn("secrets", scan(text_of(text_col)))
 
 
 def redact_secrets(
@@ -83,22 +86,17 @@ def redact_secrets(
     placeholder: str = "[SECRET]",
 ) -> DataFrame:
     """``docs`` with ``placeholder`` for all that ``find_secrets`` finds. Nothing else changes."""
-    found = unused_name(docs, "secrets")
-    marked = docs.withColumn(found, _findings(docs.sparkSession, ranks, randomness, text_col))
-    redacted = replace_spans(text_col, marked[found], placeholder)
-    return marked.withColumn(text_col, redacted).drop(found)
-
-
-def _findings(
-    spark: SparkSession, ranks: dict[bytes, int], randomness: Randomness, text_col: str
-) -> Column:
-    shared = spark.sparkContext.broadcast(ranks)
-    scan = block_udf(
-        _Scanner.scan_block,
-        "array<struct<kind: string, start: bigint, end: bigint>>",
-        setup=lambda: _Scanner(shared.value, randomness),
+    redact = _scanner_udf(
+        docs, ranks, randomness, lambda s, texts: s.redact_block(texts, placeholder), "string"
     )
-    return scan(text_of(text_col))
+    return docs.withColumn(text_col, F.coalesce(redact(text_of(text_col)), column(text_col)))
+
+
+def _scanner_udf(
+    docs: DataFrame, ranks: dict[bytes, int], randomness: Randomness, method: Callable, returns: str
+) -> Callable[..., Column]:
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return block_udf(method, returns, setup=lambda: _Scanner(shared.value, randomness))
 
 
 class _Scanner:
@@ -122,6 +120,12 @@ class _Scanner:
                 findings[row].append((RANDOM_KIND, *match.span(1)))
         return pa.array([sorted(found, key=lambda span: span[1]) for found in findings], _FINDINGS)
 
+    def redact_block(self, texts: pa.Array, placeholder: str) -> pa.Array:
+        """The texts that change, and null for the others, which need not travel back."""
+        rows = zip(texts, self.scan_block(texts).to_pylist())
+        changed = [splice(text.as_py(), spans, placeholder) if spans else None for text, spans in rows]
+        return pa.array(changed, texts.type)
+
     def _is_random(self, run: str) -> bool:
         parts = re.split(r"[/_+=-]", _UUID.sub("", run))
         if _KNOWN_DIGEST.fullmatch(run) or all(map(_NAME_PART.fullmatch, parts)):

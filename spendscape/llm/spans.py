@@ -16,14 +16,15 @@ def replace_spans(text_col: str, spans: Column, filler: str) -> Column:
 
     def splice_block(texts: pa.Array, marked: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), marked.to_pylist())
-        return pa.array([text and _splice(text, found, filler) for text, found in rows], texts.type)
+        return pa.array([text and splice(text, found, filler) for text, found in rows], texts.type)
 
     has_spans = F.size(spans) > 0
     spliced = block_udf(splice_block, "string")(F.when(has_spans, text_of(text_col)), spans)
     return F.when(has_spans, spliced).otherwise(column(text_col))
 
 
-def _splice(text: str, spans: list[dict], filler: str) -> str:
+def splice(text: str, spans: list[dict], filler: str) -> str:
+    """``replace_spans`` for one text inside a task."""
     kept, position = [], 0
     for span in spans:
         if span["start"] >= position:
