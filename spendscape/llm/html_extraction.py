@@ -5,11 +5,9 @@ teasers are short and full of links. A decision tree learns where the limits lie
 count and link density of each block and its two neighbours, and the hints that the markup gives.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 from spendscape.functions.frames import local_table
 from spendscape.llm.frames import block_udf, text_of
 from spendscape.llm.html_blocks import text_blocks
+from spendscape.models.tree import Tree, decide, tree_of
 from spendscape.session import cached
 
 FEATURES = (
@@ -35,18 +34,10 @@ FEATURES = (
     "beside_article",
 )
 
+_MAIN_TEXT = 1
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "features": pa.list_(pa.float64())}))
 
 
-class Split(NamedTuple):
-    """A test in a tree. A leaf is ``True`` for main text and ``False`` for the rest."""
-
-    feature: str
-    threshold: float
-    at_or_below: "Split | bool"
-    above: "Split | bool"
-
-
 def example_pages(spark: SparkSession) -> DataFrame:
     """The small hand-labelled table that comes with the package: ``html`` and ``main_text``."""
     lines = Path(__file__).with_name("labelled_pages.txt").read_text("utf-8").splitlines()
@@ -59,7 +50,7 @@ def example_pages(spark: SparkSession) -> DataFrame:
     return local_table(spark, rows, "html string, main_text string").coalesce(1)
 
 
-def fit_block_tree(labelled_pages: DataFrame, max_depth: int = 7) -> Split | bool:
+def fit_block_tree(labelled_pages: DataFrame, max_depth: int = 7) -> Tree:
     """Learn which blocks of ``html`` are lines of ``main_text``. Without any, all are kept."""
     blocks = labelled_pages.select(
         F.split(text_of("main_text"), "\n").alias("lines"), F.inline(page_blocks("html"))
@@ -70,12 +61,12 @@ def fit_block_tree(labelled_pages: DataFrame, max_depth: int = 7) -> Split | boo
     )
     with cached(examples):
         if examples.isEmpty():
-            return True
+            return _MAIN_TEXT
         model = DecisionTreeClassifier(maxDepth=max_depth, impurity="entropy", seed=0).fit(examples)
-    return _read_tree(iter(model.toDebugString.splitlines()[1:]))
+    return tree_of(model, FEATURES)
 
 
-def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, in place of any namesake: the blocks that ``tree`` keeps.
 
     Character references are decoded, white space inside a block becomes one space, and blocks
@@ -83,7 +74,11 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "htm
     the empty text. Every page is read whole and by itself, however long, broken or repeated, and
     an empty table stays empty.
     """
-    main = F.filter(page_blocks(html_col), lambda block: _decide(tree, block["features"]))
+
+    def is_main(block: Column) -> Column:
+        return decide(tree, lambda name: block["features"][FEATURES.index(name)]) == _MAIN_TEXT
+
+    main = F.filter(page_blocks(html_col), is_main)
     return pages.withColumn("text", F.array_join(main["text"], "\n"))
 
 
@@ -104,21 +99,3 @@ def _describe(page: str) -> Iterator[tuple[str, list[float]]]:
         hints = context.in_heading, context.in_furniture, context.in_article
         beside_article = has_article and not context.in_article
         yield text, [float(value) for value in (*own, *before, *after, *hints, beside_article)]
-
-
-def _read_tree(lines: Iterator[str]) -> Split | bool:
-    """MLlib shows Python a tree only as text: a test, its branch, "Else" and the other branch."""
-    line = next(lines)
-    test = re.search(r"feature (\d+) <= (\S+)\)", line)
-    if not test:
-        return line.endswith("1.0")
-    at_or_below, _, above = _read_tree(lines), next(lines), _read_tree(lines)
-    return Split(FEATURES[int(test[1])], float(test[2]), at_or_below, above)
-
-
-def _decide(tree: Split | bool, features: Column) -> Column:
-    if isinstance(tree, bool):
-        return F.lit(tree)
-    is_low = features[FEATURES.index(tree.feature)] <= tree.threshold
-    low, high = _decide(tree.at_or_below, features), _decide(tree.above, features)
-    return F.when(is_low, low).otherwise(high)
