@@ -18,6 +18,9 @@ from spendscape.sources.workspace import Workspace
 # A backlog is worked off in batches of this much input, each committed on its own.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a file that is over a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+
 # Rows count however late they are, so state never expires and must not live on the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,4 +92,4 @@ def start(
 
 
 def _reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_MAX_FILE_AGE)
