@@ -1,8 +1,10 @@
 """Starting a Spark session, and small conveniences for working with one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # stage over very wide rows is split into smaller methods instead of being interpreted.
 WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Per session and option, the number of open ``default_options`` blocks that rely on it.
+_option_users: Counter[tuple[SparkSession, str]] = Counter()
+_options_lock = Lock()
+
 
 def start_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -32,15 +38,28 @@ def start_session(
 
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``options`` that the session has not set itself."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+    """Within the block, apply those of ``options`` that the session has not set itself.
+
+    Blocks may overlap, also across threads; an option stays until the last of them ends.
+    """
+    with _options_lock:
+        borrowed = [
+            name
+            for name in options
+            if _option_users[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in borrowed:
+            spark.conf.set(name, options[name])
+            _option_users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _options_lock:
+            for name in borrowed:
+                _option_users[spark, name] -= 1
+                if not _option_users[spark, name]:
+                    del _option_users[spark, name]
+                    spark.conf.unset(name)
 
 
 @contextmanager
@@ -63,6 +82,7 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 def run_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> dict:
     """Map each item to ``work(item)``. Their Spark jobs overlap and keep the caller's job group."""
-    with ThreadPoolExecutor() as threads:
+    items = list(items)
+    with ThreadPoolExecutor(len(items) or 1) as threads:
         running = {i: threads.submit(inheritable_thread_target(spark)(work), i) for i in items}
         return {item: future.result() for item, future in running.items()}
