@@ -57,8 +57,8 @@ def monthly_activity(entries: DataFrame) -> DataFrame:
 def half_year_summaries(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """The holder features for each account and calendar half-year with entries.
 
-    ``balance`` runs on from the opening balance. A count beyond 32 bits becomes null, which marks
-    that summary as incomplete instead of failing the job.
+    ``balance`` runs on from the opening balance. The two transaction counts are 64 bits wide, as
+    a pooled account's can outgrow the holder table's 32.
     """
     halves = (
         _distinct_entries(ledger, _PURCHASE, _CASH, _PAYMENT)
@@ -74,8 +74,8 @@ def half_year_summaries(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
             _frequency(_ONEOFF).alias("oneoff_purchases_frequency"),
             _frequency(_INSTALLMENT).alias("purchases_installments_frequency"),
             _frequency(_CASH).alias("cash_advance_frequency"),
-            _count(_CASH).try_cast("int").alias("cash_advance_trx"),
-            _count(_PURCHASE).try_cast("int").alias("purchases_trx"),
+            _count(_CASH).alias("cash_advance_trx"),
+            _count(_PURCHASE).alias("purchases_trx"),
             (_cents(_PAYMENT) / 100).alias("payments"),
             F.expr(f"min(if({_PAYMENT}, amount_cents, NULL)) / 100").alias("minimum_payments"),
             (_count(_FULL_PAYMENT) / F.greatest(_count(_PAYMENT), F.lit(1))).alias(

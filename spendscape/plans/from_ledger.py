@@ -6,16 +6,30 @@ from pyspark.sql import functions as F
 from spendscape.operators.cleaning import is_usable, kept_counts
 from spendscape.operators.ledger import half_year_summaries
 from spendscape.plans.segmentation import fit_segmenter, publish_segments
+from spendscape.schema import KEY
+from spendscape.session import cached
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.workspace import Workspace
 
 # An account with this many times the median number of transactions is not one person's card.
 POOLED_ACTIVITY_FACTOR = 25
 
+_COUNTS = ("purchases_trx", "cash_advance_trx")
+
 
 def store_summaries(ledger: DataFrame, accounts: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the half-year ``summaries``: the holder columns and ``period_end``."""
-    return workspace.publish("summaries", half_year_summaries(ledger, accounts))
+    """Store the half-year ``summaries`` in the holder table's types, with ``period_end``.
+
+    A count that does not fit 32 bits is null there. The table ``count_overflows`` lists each such
+    summary with its true counts, and their number is reported under the same name.
+    """
+    narrowed = {name: F.col(name).try_cast("int") for name in _COUNTS}
+    overflows = F.greatest(*_COUNTS).try_cast("int").isNull()
+    with cached(half_year_summaries(ledger, accounts)) as summaries:
+        too_large = summaries.where(overflows).select(KEY, "period_end", *_COUNTS)
+        listed = workspace.publish("count_overflows", too_large)
+        workspace.report("count_overflows", {"summaries": listed.count()})
+        return workspace.publish("summaries", summaries.withColumns(narrowed))
 
 
 def segment_ledger(
@@ -28,18 +42,17 @@ def segment_ledger(
 ) -> DataFrame:
     """Summarise the ledger, fit one model to all half-years and store the labelled summaries.
 
-    A pooled company account would set the scale of every amount and take a segment for itself.
-    Such summaries are flagged ``is_pooled`` and labelled like all others, but do not shape the
-    model.
+    Every usable summary shapes the model. A pooled company account tends to take a segment for
+    itself; ``is_pooled`` tells such summaries from those of people.
     """
-    summaries = store_summaries(ledger, accounts, workspace)
+    summaries = workspace.publish("wide_summaries", half_year_summaries(ledger, accounts))
     usable = is_usable(summaries, settings.key, settings.features)
-    transactions = F.col("purchases_trx").cast("bigint") + F.col("cash_advance_trx")
+    transactions = F.col("purchases_trx") + F.col("cash_advance_trx")
     median = F.percentile_approx(F.when(usable & (transactions > 0), transactions), 0.5)
     counts = summaries.agg(*kept_counts(usable), median.alias("median_transactions")).first()
     workspace.report("row_counts", counts.asDict())
 
     busiest_person = pooled_factor * (counts.median_transactions or 0)
     flagged = summaries.withColumn("is_pooled", transactions > busiest_person)
-    model = fit_segmenter(flagged.where(~F.col("is_pooled")), method, settings)
+    model = fit_segmenter(summaries, method, settings)
     return publish_segments(flagged, model, method, workspace, settings.key)

@@ -325,7 +325,7 @@ def test_streamed_centres_absorb_every_point_once(run, data_dir):
     assert brute.cost(feed, result[CENTER].to_numpy()) <= 1.1 * brute.cost(feed, batch_fit)
 
 
-def test_ledger_segmentation_labels_pooled_accounts_without_fitting_them(run, data_dir):
+def test_ledger_segmentation_fits_all_usable_summaries_and_flags_pooled_ones(run, data_dir):
     result = run("ledger_segmentation_job", ["cust_id", "period_end"])
     summaries = brute.usable(run_sql(data_dir, definition("ledger_summaries")).to_pandas())
     values = brute.features_of(summaries.sort_values(["cust_id", "period_end"]))
@@ -333,5 +333,5 @@ def test_ledger_segmentation_labels_pooled_accounts_without_fitting_them(run, da
     personal = (transactions <= 25 * transactions[transactions > 0].median()).to_numpy()
     assert list(result.is_pooled) == list(~personal)
     assert brute.features_of(result) == approx(values)
-    assert result[POINT].to_numpy() == approx(brute.project(values, fitted_on=values[personal]))
-    brute.assert_settled_kmeans(result[POINT].to_numpy()[personal], centers_of(result))
+    assert result[POINT].to_numpy() == approx(brute.project(values))
+    brute.assert_settled_kmeans(result[POINT].to_numpy(), centers_of(result))
