@@ -79,14 +79,23 @@ class Mixture:
         """Append each point's likeliest ``segment``, its ``probabilities`` and ``log_density``.
 
         The lowest segment wins a tie. Densities are compared as logarithms, so a point far from
-        every mean still goes to the component that explains it best.
+        every mean still goes to the component that explains it best. ``log_density`` is minus
+        infinity only where its true value is beyond the range of a double.
         """
+        log_scales, means, whiteners = self.density_terms
         reaches = [f"abs({sql.quote(name)}) / {sql.number(kernels.HORIZON)}" for name in columns]
-        excess = sql.extreme("greatest", [*reaches, "1D"])
-        point = {f"_x{i}": f"{sql.quote(name)} / {excess}" for i, name in enumerate(columns)}
+        excess = {"_excess": sql.extreme("greatest", [*reaches, "1D"])}
+        # A component's log density falls from its peak by its drop times the excess squared.
+        drops = {
+            f"_drop_{segment}": _scaled_drop(columns, means[segment], whiteners[segment])
+            if weight
+            else sql.number(np.inf)
+            for segment, weight in enumerate(self.weights)
+        }
+        least = sql.extreme("least", list(drops))
         joints = {
-            f"_joint_{segment}": _log_joint(list(point), *terms)
-            for segment, terms in enumerate(zip(*self.density_terms))
+            f"_joint_{segment}": f"{sql.number(peak)} - ({drop} - {least}) * _excess * _excess"
+            for segment, (peak, drop) in enumerate(zip(log_scales, drops))
         }
         top = sql.extreme("greatest", list(joints))
         odds = {f"_odds_{i}": f"exp({joint} - {top})" for i, joint in enumerate(joints)}
@@ -94,10 +103,10 @@ class Mixture:
         result = {
             f"{prefix}segment": sql.position_of(top, list(joints)),
             f"{prefix}probabilities": sql.array(f"{name} / {odds_sum}" for name in odds),
-            f"{prefix}log_density": f"{top} + ln{odds_sum}",
+            f"{prefix}log_density": f"{top} + ln{odds_sum} - {least} * _excess * _excess",
         }
-        scored = with_costly_sql(with_sql(table, point), joints)
-        return with_sql(with_sql(scored, odds), result).drop(*point, *joints, *odds)
+        scored = with_sql(with_costly_sql(with_sql(table, excess), drops), joints)
+        return with_sql(with_sql(scored, odds), result).drop(*excess, *drops, *joints, *odds)
 
     def renumbered(self, order: Sequence[int]) -> "Mixture":
         """The same model in which segment ``i`` is the former segment ``order[i]``."""
@@ -127,13 +136,14 @@ def _cholesky(covariance: np.ndarray) -> np.ndarray:
         return np.linalg.cholesky(covariance + 1e-12 * np.diag(covariance.diagonal()))
 
 
-def _log_joint(
-    columns: Sequence[str], log_scale: float, mean: np.ndarray, whitener: np.ndarray
-) -> str:
-    """SQL for the log of one component's weight times its density."""
-    offsets = [f"({sql.quote(name)} - {sql.number(value)})" for name, value in zip(columns, mean)]
+def _scaled_drop(columns: Sequence[str], mean: np.ndarray, whitener: np.ndarray) -> str:
+    """SQL for half the squared Mahalanobis distance, with offsets in units of ``_excess``."""
+    offsets = [
+        f"(({sql.quote(name)} - {sql.number(value)}) / _excess)"
+        for name, value in zip(columns, mean)
+    ]
     whitened = [
         sql.total(f"{sql.number(factor)} * {x}" for factor, x in zip(row, offsets) if factor)
         for row in whitener
     ]
-    return f"{sql.number(log_scale)} - 0.5D * ({sql.total(f'({w}) * ({w})' for w in whitened)})"
+    return f"0.5D * ({sql.total(f'({w}) * ({w})' for w in whitened)})"
