@@ -9,6 +9,10 @@ class NotEnoughDataError(InputError):
     """The input has too few usable rows, or too few different ones, to fit the model."""
 
 
+class NotConvergedError(InputError):
+    """A fit was still moving after far more iterations than any ordinary table needs."""
+
+
 class MissingColumnsError(InputError):
     """The input lacks columns that a model or job needs."""
 

@@ -11,8 +11,8 @@ import numpy as np
 
 Labeller = Callable[[np.ndarray], np.ndarray]
 
-# This far out, a point's direction alone decides its likeliest Gaussian. Points further still are
-# scored as if they lay here, so that their squared distances do not overflow.
+# Points further out than this are scaled down to it while their Gaussians are compared, so that
+# squared distances do not overflow. That leaves their order unchanged.
 HORIZON = 1e100
 
 
@@ -42,6 +42,11 @@ def split(summary: tuple, sizes: Sequence[int]) -> list[tuple]:
     return list(zip(*(np.split(field, ends) for field in summary)))
 
 
+def outside_fold(block: np.ndarray, fold: int, axes: int) -> np.ndarray:
+    """One fold's training points, from a block of every fold's ``axes`` and then the own fold."""
+    return block[fold * axes : (fold + 1) * axes].compress(block[-1] != fold, axis=1)
+
+
 def moments(points: np.ndarray) -> tuple:
     """Count, mean and scatter matrix (summed outer products about the mean)."""
     size, count = points.shape

@@ -3,25 +3,22 @@
 Any number of mixtures share each pass over the points.
 """
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from spendscape.errors import NotEnoughDataError
+from spendscape.errors import NotConvergedError, NotEnoughDataError
 from spendscape.functions import kernels
 from spendscape.models import Mixture
 from spendscape.operators.kmeans import fit_kmeans
 from spendscape.operators.passes import Points
 from spendscape.operators.seeding import build_histogram, start_mixture
 
-logger = logging.getLogger(__name__)
-
 # A fit ends once an iteration raises the log-likelihood per point by less than this. Unlike a
 # bound on the total, it takes no more iterations on a large table than on a small one.
 TOLERANCE = 5e-5
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 2_000
 # A start is given up if the real points leave a component less than this share of the least weight.
 _MIN_WEIGHT_KEPT = 0.25
 
@@ -93,8 +90,7 @@ def fit_mixtures(points: Points, k_values: Iterable[int], seed: int = 0) -> list
         moving = [i for i in moving if fits[i].log_likelihood - before[i] >= TOLERANCE]
         if not moving:
             return fits
-    logger.warning("the mixture fit was stopped after %d iterations", MAX_ITERATIONS)
-    return fits
+    raise NotConvergedError(f"the mixture did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _start_from_kmeans(points: Points, k: int, seed: int) -> Mixture:

@@ -1,26 +1,26 @@
-"""A separate k-means model for every group of rows, all advancing in the same passes.
+"""A separate k-means model for every group of rows, thousands advancing in the same passes.
 
 Rows are never gathered by group, so a group that holds a third of the table is spread over as
 many tasks as any other third.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscape.functions import kernels, sql
+from spendscape.functions import kernels
 from spendscape.functions.frames import double_fields, local_table
 from spendscape.models import Centers
-from spendscape.models.centers import assign_nearest
 from spendscape.operators.kmeans import REFRESH_ITERATIONS, member_means
 from spendscape.operators.passes import cached_points
-from spendscape.session import cached
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
-# Up to this many groups, every task gets all centres. Beyond it the centres are a joined table.
-MAX_GROUPS_IN_MEMORY = 5_000
+# Groups are dealt into cohorts of about this many, whose centres every task of a pass holds.
+GROUPS_PER_COHORT = 20_000
 
 
 def refresh_per_group(
@@ -30,21 +30,24 @@ def refresh_per_group(
     start: Centers,
     iterations: int = REFRESH_ITERATIONS,
 ) -> DataFrame:
-    """Iterate from ``start`` within each non-null ``group``.
+    """Iterate from ``start`` within each non-null ``group``, stopping early at a fixed point.
 
     Returns one row per group and segment: the final centre, its ``members`` and their ``cost``.
+    The points are stored by cohort, so that each cohort's passes read only its own.
     """
     points = materialize(table.where(F.col(group).isNotNull()).select(group, *columns))
-    groups = pin(points.select(group).distinct())
-    refresh = _with_centers_in_memory if groups.count() <= MAX_GROUPS_IN_MEMORY else _by_joining
-    return refresh(points, groups, start, iterations)
+    cohorts = max(1, math.ceil(points.select(group).distinct().count() / GROUPS_PER_COHORT))
+    cohort = F.pmod(F.xxhash64(group), F.lit(cohorts))
+    dealt = materialize(points.withColumn("_cohort", cohort), partition_by=["_cohort"])
+    members = (dealt.where(F.col("_cohort") == n).drop("_cohort") for n in range(cohorts))
+    fits = [materialize(_refresh_cohort(rows, start, iterations)) for rows in members]
+    return reduce(DataFrame.unionByName, fits)
 
 
-def _with_centers_in_memory(
-    points: DataFrame, groups: DataFrame, start: Centers, iterations: int
-) -> DataFrame:
+def _refresh_cohort(points: DataFrame, start: Centers, iterations: int) -> DataFrame:
     group, *columns = points.columns
-    slots = pin(groups.withColumn("slot", F.row_number().over(Window.orderBy(group)) - 1))
+    slot = F.row_number().over(Window.orderBy(group)) - 1
+    slots = pin(points.select(group).distinct().withColumn("slot", slot))
     centers = np.tile(start.coordinates, (slots.count(), 1, 1))
     numbered = points.join(broadcast_if_small(slots), group)
     with cached_points(numbered, [*columns, "slot"]) as blocks:
@@ -64,42 +67,3 @@ def _with_centers_in_memory(
     rows = [(*at, *centers[at], int(sums[at][0]), sums[at][1]) for at in np.ndindex(sums.shape[:2])]
     schema = f"slot int, segment int, {double_fields(start.columns)}, members bigint, cost double"
     return slots.join(local_table(points.sparkSession, rows, schema), "slot").drop("slot")
-
-
-def _by_joining(points: DataFrame, groups: DataFrame, start: Centers, iterations: int) -> DataFrame:
-    """Keep each group's centres as an array in a table, and join it to the points.
-
-    The points are shuffled once, by group and slice, and then stay in place: an iteration sends
-    only centres. A large group spans many slices.
-    """
-    group, *columns = points.columns
-    segments = range(start.k)
-    current = [[f"centers[{j}][{axis}]" for axis in range(len(columns))] for j in segments]
-
-    def of_members(aggregate: str, value: str, j: int) -> str:
-        return f"{aggregate}(if(segment = {j}, {value}, NULL))"
-
-    def moved(j: int) -> str:
-        means = [of_members("avg", sql.quote(name), j) for name in columns]
-        return sql.array(f"coalesce({mean}, max({old}))" for mean, old in zip(means, current[j]))
-
-    def measured(j: int) -> str:
-        center = ", ".join(f"max({old}) AS {name}" for old, name in zip(current[j], start.columns))
-        members, cost = of_members("count", "1", j), of_members("sum", "squared_distance", j)
-        return f"struct({j} AS segment, {center}, {members} AS members, nvl({cost}, 0D) AS cost)"
-
-    sliced = materialize(points.withColumn("slice", F.spark_partition_id()))
-    slices = materialize(sliced.select(group, "slice").distinct())
-    initial = sql.array(sql.array(map(sql.number, center)) for center in start.coordinates)
-    models = groups.selectExpr("*", f"{initial} AS centers")
-    with cached(sliced.repartition(group, "slice")) as placed:
-
-        def aggregate(models: DataFrame, result: str) -> DataFrame:
-            joined = placed.join(slices.join(models, group), [group, "slice"])
-            assigned = assign_nearest(joined, columns, current)
-            return materialize(assigned.groupBy(group).agg(F.expr(result)))
-
-        for _ in range(iterations):
-            models = aggregate(models, f"{sql.array(map(moved, segments))} AS centers")
-        results = aggregate(models, f"{sql.array(map(measured, segments))} AS segments")
-    return results.select(group, F.inline("segments"))

@@ -1,23 +1,20 @@
 """K-means (Lloyd, 1982) in which any number of models share each pass over the points."""
 
-import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from spendscape.errors import NotEnoughDataError
+from spendscape.errors import NotConvergedError, NotEnoughDataError
 from spendscape.functions import kernels
 from spendscape.models import Centers
 from spendscape.operators.passes import Points
 from spendscape.operators.seeding import build_histogram, start_centers
 
-logger = logging.getLogger(__name__)
-
 # A fresh fit ends once moving the centres would cut the cost by less than this fraction.
 TOLERANCE = 1e-4
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 STARTS_PER_FIT = 8
 # A refresh from stored centres runs this many iterations, or stops at an exact fixed point.
 REFRESH_ITERATIONS = 20
@@ -125,8 +122,7 @@ def _converge(points: Points, starts: Sequence[Centers]) -> list[KMeansFit]:
         if not moving:
             return fits
         fits = _remeasure(points, fits, moving)
-    logger.warning("k-means was stopped after %d iterations", MAX_ITERATIONS)
-    return fits
+    raise NotConvergedError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _remeasure(

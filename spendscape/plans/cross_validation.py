@@ -4,18 +4,22 @@ Unlike a plain hold-out test, the scaler and the projection are refitted too, so
 held-out row leaks into the model that scores it.
 """
 
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscape.functions import kernels, sql
+from spendscape.functions.frames import with_sql
 from spendscape.models import Centers, Moments, Projection
+from spendscape.models.centers import assign_nearest
 from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.features import moments_by_label
 from spendscape.operators.passes import cached_points
 from spendscape.operators.sampling import fold_by_key
+from spendscape.operators.shared_passes import fit_parts
 from spendscape.operators.solvers import fit_clustering
-from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.scratch import materialize
 from spendscape.sources.workspace import Workspace
@@ -35,7 +39,7 @@ def cross_validate(
     squared distance on its training and its held-out rows.
 
     The wide table is scanned twice in all: for the folds' moments, and to store every row's
-    point under every fold's projection.
+    point under every fold's projection. All models are then fitted in the same passes.
     """
     rows = usable_rows(table, settings.key, settings.features)
     rows = rows.withColumn("fold", fold_by_key(settings.key, folds, settings.split_seed))
@@ -45,43 +49,70 @@ def cross_validate(
         projection = Projection.from_moments(others, settings.axes)
         rows = projection.project(rows, prefix=f"fold{fold}_")
     shared, columns = [settings.key, "fold", spend], projection.columns
-    stored = materialize(
-        rows.select(*shared, *(f"fold{fold}_{name}" for fold in range(folds) for name in columns))
-    )
+    views = [[f"fold{fold}_{name}" for name in columns] for fold in range(folds)]
+    coordinates = [name for view in views for name in view]
+    stored = materialize(rows.select(*shared, *coordinates))
 
-    def validate(fold: int) -> tuple[DataFrame, dict]:
-        points = stored.select(*shared, *(F.expr(f"fold{fold}_{c} AS {c}") for c in columns))
-        model, distances = _fit_without(fold, points, columns, spend, settings)
-        scored = model.assign(points.where(F.col("fold") == fold), columns)
-        return model.attach(scored).drop("squared_distance"), distances
+    parts = [
+        (
+            stored.where(F.col("fold") != fold).select(*view),
+            partial(kernels.outside_fold, fold=fold, axes=len(view)),
+        )
+        for fold, view in enumerate(views)
+    ]
+    with cached_points(stored, [*coordinates, "fold"]) as points:
+        models = fit_parts(points, parts, lambda p: fit_clustering(p, "kmeans", settings).model)
 
-    labelled, distances = zip(*run_concurrently(workspace.spark, validate, range(folds)).values())
+    models, distances = _measure(stored, models, views, columns, spend)
     workspace.report("fold_distances", distances)
-    return reduce(DataFrame.unionByName, labelled)
-
-
-def _fit_without(
-    fold: int, points: DataFrame, columns: list[str], spend: str, settings: Settings
-) -> tuple[Centers, dict]:
-    """The other folds' centres by ascending ``spend``, and how closely they fit either side."""
-    trains = F.col("fold") != fold
-    with cached_points(points.where(trains), columns) as training:
-        fit = fit_clustering(training, "kmeans", settings)
-    segments = (
-        fit.model.assign(points, columns)
-        .groupBy("segment")
+    scored = _assign(stored.withColumn("model", F.col("fold")), models, views, columns)
+    centers = {
+        name: sql.pick("model", (_pick("segment", m.coordinates[:, axis]) for m in models))
+        for axis, name in enumerate(models[0].columns)
+    }
+    return with_sql(scored, centers).select(*shared, *columns, "segment", *centers)
+
+
+def _measure(
+    stored: DataFrame, models: list[Centers], views: list[list[str]], columns: list[str], spend: str
+) -> tuple[list[Centers], list[dict]]:
+    """The models numbered by ascending ``spend``, and how closely they fit either side."""
+    under_each = stored.withColumn("model", F.explode(F.lit(list(range(len(models))))))
+    cells = (
+        _assign(under_each, models, views, columns)
+        .groupBy("model", "segment", F.expr("fold != model AS trains"))
         .agg(
-            F.avg(F.when(trains, F.col(spend))).alias("spend"),
-            F.count_if(~trains).alias("held_out"),
-            F.sum(F.when(trains, 0.0).otherwise(F.col("squared_distance"))).alias("cost"),
+            F.count("*").alias("rows"),
+            F.sum("squared_distance").alias("cost"),
+            F.avg(spend).alias("spend"),
         )
         .collect()
     )
-    held_out = sum(row.held_out for row in segments)
-    distances = {
-        "fold": fold,
-        "training": fit.cost / fit.sizes.sum(),
-        "held_out": sum(row.cost for row in segments) / held_out if held_out else None,
-    }
-    order = [row.segment for row in sorted(segments, key=lambda row: (row.spend, row.segment))]
-    return fit.model.renumbered(order), distances
+
+    def mean_distance(side: list) -> float | None:
+        return sum(cell.cost for cell in side) / sum(cell.rows for cell in side) if side else None
+
+    renumbered, distances = [], []
+    for fold, model in enumerate(models):
+        trained = [cell for cell in cells if cell.model == fold and cell.trains]
+        held_out = [cell for cell in cells if cell.model == fold and not cell.trains]
+        by_spend = sorted(trained, key=lambda cell: (cell.spend, cell.segment))
+        renumbered.append(model.renumbered([cell.segment for cell in by_spend]))
+        distances.append(
+            {"fold": fold, "training": mean_distance(trained), "held_out": mean_distance(held_out)}
+        )
+    return renumbered, distances
+
+
+def _assign(
+    rows: DataFrame, models: list[Centers], views: list[list[str]], columns: list[str]
+) -> DataFrame:
+    """Add each row's point and nearest centre under the model that its column ``model`` names."""
+    point = {name: sql.pick("model", names) for name, *names in zip(columns, *views)}
+    by_segment = zip(*(model.coordinates for model in models))
+    centers = [[_pick("model", values) for values in zip(*rivals)] for rivals in by_segment]
+    return assign_nearest(with_sql(rows, point), columns, centers)
+
+
+def _pick(index: str, values: Iterable[float]) -> str:
+    return sql.pick(index, map(sql.number, values))

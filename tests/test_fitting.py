@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from spendscape.errors import NotEnoughDataError
+from spendscape.errors import NotConvergedError, NotEnoughDataError
 from spendscape.functions.frames import local_table
 from spendscape.models import Centers, Mixture
-from spendscape.operators import grouped_kmeans
+from spendscape.operators import gaussians, grouped_kmeans, kmeans
 from spendscape.operators.gaussians import fit_mixtures, measure_mixtures
 from spendscape.operators.kmeans import fit_kmeans, refresh_centers
-from spendscape.operators.passes import cached_points
+from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.seeding import build_histogram
+from spendscape.operators.shared_passes import fit_parts
 from tests import brute_force as brute
 from tests.support import table_of
 
@@ -116,9 +117,9 @@ def test_a_component_that_no_point_supports_keeps_its_shape(spark):
     assert second.log_likelihood > first.log_likelihood
 
 
-@pytest.mark.parametrize("groups_in_memory", [100, 2])
-def test_groups_are_fitted_apart_however_many_there_are(spark, monkeypatch, groups_in_memory):
-    monkeypatch.setattr(grouped_kmeans, "MAX_GROUPS_IN_MEMORY", groups_in_memory)
+@pytest.mark.parametrize("per_cohort", [100, 1])
+def test_groups_are_fitted_apart_however_many_there_are(spark, monkeypatch, per_cohort):
+    monkeypatch.setattr(grouped_kmeans, "GROUPS_PER_COHORT", per_cohort)
     groups = np.array(["large"] * 800 + ["small"] * 90 + ["single"] + [None] * 9)
     table = local_table(spark, zip(groups, *CLOUD.T), "shop string, x double, y double")
     start = np.array([[0.0, 0.0], [3.0, 1.0], [1.0, 3.0]])
@@ -134,3 +135,29 @@ def test_groups_are_fitted_apart_however_many_there_are(spark, monkeypatch, grou
         assert fit[["center_1", "center_2"]].to_numpy() == approx(centers)
         assert list(fit.members) == list(np.bincount(brute.nearest(points, centers), minlength=3))
         assert fit.cost.sum() == approx(brute.cost(points, centers))
+
+
+@pytest.mark.parametrize("module, fit", [(kmeans, fit_kmeans), (gaussians, fit_mixtures)])
+def test_a_fit_that_does_not_settle_is_refused(spark, monkeypatch, module, fit):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(module, "TOLERANCE", -1)
+    with cached_points(table_of(spark, CLOUD), XY) as points, pytest.raises(NotConvergedError):
+        fit(points, [3])
+
+
+def test_fits_to_parts_share_their_passes_and_survive_one_that_fails(spark, monkeypatch):
+    summarise, passes = Points.summarise, []
+    monkeypatch.setattr(Points, "summarise", lambda *a: passes.append(1) or summarise(*a))
+    table = table_of(spark, CLOUD)
+    low, high = (table, lambda b: b[:, b[0] < 1]), (table, lambda b: b[:, b[0] >= 1])
+
+    def fit(*parts):
+        passes.clear()
+        with cached_points(table, XY) as points:
+            fits = fit_parts(points, parts, lambda part: fit_kmeans(part, [3])[0])
+        return [found.cost for found in fits], len(passes)
+
+    (first, first_passes), (second, second_passes) = fit(low), fit(high)
+    assert fit(low, high) == (first + second, max(first_passes, second_passes))
+    with pytest.raises(NotEnoughDataError):
+        fit(low, (table, lambda b: b[:, :0]))
