@@ -1,9 +1,11 @@
 """Refreshing stored models on new rows, so that segments keep their numbers while they move.
 
 These jobs save the model as they go. Run again with the same workspace and input, they continue
-after the last saved step and give the same result.
+after the last saved step and give the same result. Saved steps carry a fingerprint of their input,
+so that they are never taken for those of other rows.
 """
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscape.errors import ModelMismatchError
+from spendscape.errors import InputError, ModelMismatchError
 from spendscape.functions.frames import double_fields, local_table
 from spendscape.functions.scores import zero_below
 from spendscape.models import Centers, Mixture, Projection, Segmenter
@@ -25,7 +27,7 @@ from spendscape.operators.kmeans import (
     refresh_centers,
 )
 from spendscape.operators.model_tables import centers_table
-from spendscape.operators.passes import cached_points
+from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.timeline import final_versions
 from spendscape.sources.documents import DocumentLog
 from spendscape.sources.scratch import discarding_intermediates, materialize
@@ -45,8 +47,9 @@ def refresh_stored_centers(
 ) -> DataFrame:
     """Run k-means from each of ``starts``; per ``k`` and segment, the centre, size and cost."""
     saved = workspace.models("kmeans_refresh")
-    steps = _saved_steps(saved, [model.to_dict() for model in starts])[: iterations + 1]
     with cached_points(_project(holders, projection), projection.columns) as points:
+        start = [model.to_dict() for model in starts]
+        steps = _saved_steps(saved, start, _fingerprint(points))[: iterations + 1]
         fits = measure_centers(points, [Centers.from_dict(model) for model in steps[-1]])
         for _ in range(len(steps) - 1, iterations):
             if not any(fit.gain for fit in fits):
@@ -64,8 +67,9 @@ def refresh_stored_mixture(
 ) -> DataFrame:
     """Re-estimate a mixture; per ``iteration`` and segment, the parameters and the likelihood."""
     saved = workspace.models("gmm_refresh")
-    steps = _saved_steps(saved, model.clustering.to_dict())[: iterations + 1]
     with cached_points(_project(holders, model.projection), model.projection.columns) as points:
+        start = model.clustering.to_dict()
+        steps = _saved_steps(saved, start, _fingerprint(points))[: iterations + 1]
         (fit,) = measure_mixtures(points, [Mixture.from_dict(steps[-1])])
         while len(steps) <= iterations:
             (fit,) = measure_mixtures(points, [fit.improved])
@@ -90,20 +94,28 @@ def refit_month_by_month(
 ) -> DataFrame:
     """Refit k-means on each period in turn, from the centres of the period before.
 
-    Each period's centres are saved as a model version, and only later periods are read on the
-    next run. ``moved`` is a centre's distance from where it began the period.
+    ``snapshots`` is the whole feed so far. Each period's centres are saved as a model version,
+    and the next run refits only from the earliest period that is new or has changed. ``moved`` is
+    a centre's distance from where it began the period.
     """
     saved, columns = workspace.models("monthly_centers"), model.projection.columns
-    versions = _saved_steps(saved, model.clustering.to_dict())
-    if len(versions) > 1:
-        snapshots = snapshots.where(F.col("period_end") > versions[-1]["period_end"])
-    pending = final_versions(_project(snapshots, model.projection), columns)
-    pending = materialize(pending.select("period_end", *columns), partition_by=["period_end"])
-    for (period,) in sorted(pending.select("period_end").distinct().collect()):
-        with cached_points(pending.where(F.col("period_end") == period), columns) as points:
-            fit = refresh_centers(points, Centers.from_dict(versions[-1]), iterations)
-        refitted = Segmenter(model.projection, fit.model).to_dict()
-        versions.append({**refitted, "period_end": str(period), "holders": fit.sizes.tolist()})
+    start, *earlier = _saved_steps(saved, model.clustering.to_dict())
+    known, versions, history = {version["history"]: version for version in earlier}, [start], ""
+    valid = final_versions(_project(snapshots, model.projection), columns)
+    valid = materialize(valid.select("period_end", *columns), partition_by=["period_end"])
+    fingerprints = valid.groupBy("period_end").agg(F.sum(F.xxhash64(*columns).cast("decimal(38)")))
+    for period, fingerprint in sorted(fingerprints.collect()):
+        step = f"{history} {period} {fingerprint} {iterations}"
+        history = hashlib.sha256(step.encode()).hexdigest()
+        if history not in known:
+            with cached_points(valid.where(F.col("period_end") == period), columns) as points:
+                fit = refresh_centers(points, Centers.from_dict(versions[-1]), iterations)
+            facts = {"period_end": str(period), "holders": fit.sizes.tolist(), "history": history}
+            known[history] = {**Segmenter(model.projection, fit.model).to_dict(), **facts}
+            saved.append(known[history])
+        versions.append(known[history])
+    if history and saved.latest() != versions[-1]:
+        # The feed is back at an earlier state, and scoring takes the newest version.
         saved.append(versions[-1])
 
     rows = []
@@ -135,11 +147,23 @@ def _without_noise(table: DataFrame, column: str) -> DataFrame:
     return table.withColumn(column, zero_below(F.col(column), _NOISE))
 
 
-def _saved_steps(saved: DocumentLog, start: dict | list) -> list:
+def _fingerprint(points: Points) -> list[int]:
+    """The number of points and checksums of their coordinates' bits, whatever their order."""
+
+    def checksums(block: np.ndarray) -> np.ndarray:
+        bits = block.view(np.uint64)
+        return np.append((bits ^ bits >> 31).sum(axis=1), np.uint64(block.shape[1]))
+
+    return points.summarise(checksums).tolist()
+
+
+def _saved_steps(saved: DocumentLog, start: dict | list, fingerprint: list | None = None) -> list:
     """The start of a refresh and the steps saved since."""
-    steps = saved.read_all()
-    if not steps:
-        saved.append(start)
-    elif steps[0] != start:
+    if not saved.newest_version():
+        saved.append({"start": start, "input": fingerprint})
+    opening, *steps = saved.read_all()
+    if opening.get("start") != start:
         raise ModelMismatchError(f"{saved.folder} holds a refresh of another model")
-    return steps or [start]
+    if opening["input"] != fingerprint:
+        raise InputError(f"{saved.folder} holds a refresh on other rows; use a new workspace")
+    return [start, *steps]

@@ -1,7 +1,7 @@
 """Merging deliveries of the monthly feed into stored tables.
 
 Deliveries may be late, out of order or repeated. A merge that is stopped leaves the earlier table
-in place and can simply be run again.
+in place and can simply be run again. A merge writes only the delivered holders' rows.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from spendscape.models import Segmenter
 from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.timeline import PERIOD_KEY, segment_runs
 from spendscape.schema import FEATURES, HOLDER_COLUMNS, KEY, RECENCY_ORDER, VERSION_ORDER
+from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
 
 CURRENT_HOLDERS = "current_holders"
@@ -45,23 +46,18 @@ def merge_feed(snapshots: DataFrame, workspace: Workspace) -> DataFrame:
     ``outcome`` compares a row with the table's first state: ``kept``, ``updated`` or ``inserted``.
     """
     table = workspace.table(CURRENT_HOLDERS)
-    stored = table.read()
     delivered = snapshots.where(F.col(KEY).isNotNull()).select(*RECENCY_ORDER, *HOLDER_COLUMNS)
+    delivered = delivered.withColumn("issued_at", F.col("issued_at").cast("timestamp_ltz"))
     # Structs compare field by field with null lowest, so the more recent summary is the greater.
-    summary = F.struct(*RECENCY_ORDER, *FEATURES)
-    paired = stored.select(KEY, "outcome", summary.alias("stored")).join(
-        latest_rows(delivered, [KEY], RECENCY_ORDER).select(KEY, summary.alias("delivered")),
-        KEY,
-        "full",
-    )
-    merged = paired.selectExpr(
-        KEY,
-        """CASE WHEN outcome IS NULL THEN 'inserted'
-                WHEN outcome = 'kept' AND delivered IS NOT NULL THEN 'updated'
-                ELSE outcome END AS outcome""",
-        "inline(array(greatest(stored, delivered)))",
-    )
-    table.replace(merged.select(stored.columns))
+    recency = F.struct(*RECENCY_ORDER)
+    with discarding_intermediates():
+        newest = materialize(latest_rows(delivered, [KEY], RECENCY_ORDER))
+        stored = table.read(newest.select(KEY))
+        paired = newest.join(stored.select(KEY, "outcome", recency.alias("stored")), KEY, "left")
+        changed = paired.where(F.col("stored").isNull() | (recency > F.col("stored")))
+        outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+        rows = changed.withColumn("outcome", outcome).select(stored.columns)
+        table.upsert(rows, [KEY], RECENCY_ORDER)
     return table.read()
 
 
@@ -75,10 +71,6 @@ def merge_history(snapshots: DataFrame, model: Segmenter, workspace: Workspace)
     periods, history = workspace.table("segment_periods"), workspace.table("segment_history")
     scored = model.score(usable_rows(snapshots)).select(*PERIOD_KEY, *VERSION_ORDER, "segment")
     periods.upsert(scored, PERIOD_KEY, VERSION_ORDER)
-    if history.exists():
-        delivered = snapshots.select(KEY).distinct()
-        rebuilt = segment_runs(periods.read().join(delivered, KEY, "left_semi"))
-        history.replace(history.read().join(delivered, KEY, "left_anti").unionByName(rebuilt))
-    else:
-        history.replace(segment_runs(periods.read()))
+    delivered = snapshots.select(KEY).distinct() if history.exists() else None
+    history.replace_keys(segment_runs(periods.read(delivered)), [KEY])
     return history.read()

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendscape.functions.frames import latest_rows, local_table
 from spendscape.functions.sql import quote
 from spendscape.session import WIDE_ROW_OPTIONS, default_options
-from spendscape.sources.documents import DocumentLog
+from spendscape.sources.documents import DocumentLog, hadoop_path
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -28,14 +29,14 @@ class Table:
     """A folder of Parquet data and a log that says which of its subfolders are current.
 
     Every write goes to a new subfolder and counts only once the log names it. Earlier data stays
-    in place for readers that are still at work; whatever ``data_folders`` does not list can be
-    removed by the owner's retention policy.
+    in place for readers that are still at work; see ``superseded_folders``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
         self._log = DocumentLog(spark, f"{folder}/_versions")
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -45,16 +46,42 @@ class Table:
         """The Parquet folders of the current version. ``replace`` leaves exactly one."""
         return [f"{self.folder}/{layer['name']}" for layer in self._current()["layers"]]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for the owner's retention policy."""
+        versions = self._log.read_all()
+        named = {f"{self.folder}/{layer['name']}" for v in versions for layer in v["layers"]}
+        old = sorted(named.difference(self.data_folders())) if versions else []
+        files, _ = hadoop_path(self.spark, self.folder)
+        return [folder for folder in old if files.exists(hadoop_path(self.spark, folder)[1])]
+
+    def discard_superseded(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this object wrote and the newest versions no longer use.
+
+        A DataFrame that was read from an older version fails afterwards. Folders of earlier runs
+        are never removed.
+        """
+        newest = self._log.newest_version()
+        kept = map(self._log.read, range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1))
+        unused = self._written - {layer["name"] for version in kept for layer in version["layers"]}
+        for name in unused:
+            files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+            files.delete(path, True)
+        self._written -= unused
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned DataFrame.
+
+        ``keys`` has some or all of the key columns, and narrows each layer before they are merged.
+        """
         version = self._current()
         schema = StructType.fromJson(version["schema"])
         layers = [self._read_layer(layer, schema) for layer in version["layers"]]
+        if keys is not None:
+            matches = (layer.join(keys, keys.columns, "left_semi") for layer in layers)
+            layers = [rows.selectExpr(*map(quote, schema.names)) for rows in matches]
         if not layers:
             return local_table(self.spark, [], schema.toDDL())
-        if len(layers) == 1:
-            return layers[0]
-        return latest_rows(reduce(DataFrame.unionByName, layers), version["key"], version["order"])
+        return layers[0] if len(layers) == 1 else _merged(layers, version["key"], version["order"])
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
@@ -63,29 +90,37 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        layer = {"name": self._write(rows, partition_by), "writes": 1}
+        layer = self._write(rows, partition_by)
         self._log.append({"schema": rows.schema.jsonValue(), "layers": [layer]})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Merge ``rows`` so that each key keeps its row that is greatest in ``order``.
 
-        Repeating an upsert, or swapping two, changes nothing. The rows become a layer over the
-        stored ones, and layers that hold equally many writes are merged. After n upserts there
-        are about log2(n) layers, and no row has been rewritten more often than that.
+        Repeating an upsert, or swapping two, changes nothing.
+        """
+        self._add_layer(rows, key, order)
+
+    def replace_keys(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put ``rows`` in place of all stored rows that have one of their keys."""
+        self._add_layer(rows, key, [])
+
+    def _add_layer(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Write ``rows`` as a layer over the stored ones.
+
+        A layer is rewritten only once those above it are as large together. So small deliveries
+        leave the bulk of a table alone, and the number of layers stays logarithmic.
         """
         layers = self._current()["layers"] if self.exists() else []
-        writes = 1
-        while layers and layers[-1]["writes"] <= writes:
-            absorbed = layers.pop()
-            writes += absorbed["writes"]
-            rows = rows.unionByName(self._read_layer(absorbed, rows.schema))
-        name = self._write(latest_rows(rows, key, order))
+        sizes = [layer.get("bytes", 0) for layer in layers]
+        outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        kept = next(outgrown, len(layers))
+        absorbed = [self._read_layer(layer, rows.schema) for layer in layers[kept:]]
         self._log.append(
             {
                 "schema": rows.schema.jsonValue(),
                 "key": list(key),
                 "order": list(order),
-                "layers": [*layers, {"name": name, "writes": writes}],
+                "layers": [*layers[:kept], self._write(_merged([*absorbed, rows], key, order))],
             }
         )
 
@@ -95,10 +130,24 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return version
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         name = f"data-{uuid.uuid4().hex}"
+        self._written.add(name)
         write_parquet(rows, f"{self.folder}/{name}", partition_by)
-        return name
+        files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+        return {"name": name, "bytes": files.getContentSummary(path).getLength()}
 
     def _read_layer(self, layer: dict, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/{layer['name']}", schema)
+
+
+def _merged(layers: Sequence[DataFrame], key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, its greatest row in ``order``, or without one all its rows in the newest layer."""
+    if order:
+        return latest_rows(reduce(DataFrame.unionByName, layers), key, order)
+    if len(layers) == 1:
+        return layers[0]
+    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(layers)))
+    place = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
+    placed = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
+    return placed.where("_place = 1").drop("_age", "_place")

@@ -1,7 +1,7 @@
 """Streams that keep a keyed table current.
 
-After a stop, Spark repeats the batch that was under way. Every merge here is idempotent, so the
-repeat changes nothing.
+After a stop, Spark repeats the batch that was under way. Every merge here is idempotent or
+guarded by the batch's number, so the repeat changes nothing.
 """
 
 from collections.abc import Sequence
@@ -9,15 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscape.functions.frames import latest_rows, local_table, long_form
 from spendscape.models import Segmenter
 from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.ledger import countable_entries, monthly_activity
 from spendscape.operators.timeline import PERIOD_KEY
 from spendscape.schema import KEY, RECENCY_ORDER, VERSION_ORDER
-from spendscape.session import cached
+from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
 from spendscape.streaming.runtime import StreamJob, first_arrivals, start
 
+# A running stream removes what it wrote once this many newer versions of a table exist.
+KEPT_VERSIONS = 100
+
+_MEASURES = ("purchases", "balance", "credit_limit")
+_SUM_KEY = ("period_end", "segment", "slot", "exponent")
+_SUMS_SCHEMA = (
+    "period_end date, segment int, slot int, exponent bigint, "
+    "holders bigint, units decimal(38), batch bigint"
+)
+
 
 def track_current_segments(
     snapshots: DataFrame, model: Segmenter, workspace: Workspace, every: str | None = None
@@ -43,33 +54,64 @@ def track_segment_totals(
     """Keep ``segment_totals``: size, purchases and means per period and segment.
 
     A correction must take back what the summary it replaces has added, possibly to another
-    segment. So the valid summaries are kept too, and the periods that a batch touches are summed
-    again from them; unlike subtracting, this lets no floating-point error build up.
+    segment. So the valid summaries are kept too, and a batch adds the difference that it makes to
+    those of its own keys. The running sums are exact, so no rounding error builds up.
     """
-    summaries, totals = workspace.table("valid_summaries"), workspace.table("segment_totals")
-    rows = model.score(usable_rows(snapshots)).select(
-        *PERIOD_KEY, *VERSION_ORDER, "segment", "purchases", "balance", "credit_limit"
+    summaries, sums, totals = map(
+        workspace.table, ("valid_summaries", "segment_sums", "segment_totals")
     )
-    totals.create(_segment_totals(rows).schema)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            summaries.upsert(batch, PERIOD_KEY, VERSION_ORDER)
-            periods = batch.agg(F.collect_set("period_end")).first()[0]
-        touched = F.col("period_end").isin(periods)
-        fresh = _segment_totals(summaries.read().where(touched))
-        totals.replace(fresh.unionByName(totals.read().where(~touched)).repartition(1))
+    rows = model.score(usable_rows(snapshots))
+    rows = rows.select(*PERIOD_KEY, *VERSION_ORDER, "segment", *_MEASURES)
+    no_sums = local_table(workspace.spark, [], _SUMS_SCHEMA)
+    for table, content in ((summaries, rows), (sums, no_sums), (totals, _totals(no_sums))):
+        table.create(content.schema)
+
+    @discarding_intermediates()
+    def merge(batch: DataFrame, number: int) -> None:
+        newest = materialize(latest_rows(batch, PERIOD_KEY, VERSION_ORDER))
+        # The sums go first, as they need the summaries as they were before this batch.
+        if sums.read().where(F.col("batch") >= number).isEmpty():
+            before = materialize(summaries.read(newest.select(*PERIOD_KEY)))
+            after = latest_rows(newest.unionByName(before), PERIOD_KEY, VERSION_ORDER)
+            terms = _terms(after, 1).union(_terms(before, -1)).union(sums.read().drop("batch"))
+            sums.replace(_added_up(terms).withColumn("batch", F.lit(number).cast("bigint")))
+        summaries.upsert(newest, PERIOD_KEY, VERSION_ORDER)
+        totals.replace(_totals(sums.read().coalesce(1)))
+        for table in (summaries, sums, totals):
+            table.discard_superseded(KEPT_VERSIONS)
 
     query = start(rows.writeStream.foreachBatch(merge), workspace, "segment_totals", every)
     return StreamJob(query, totals.read)
 
 
-def _segment_totals(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("period_end", "segment").agg(
-        F.count("*").alias("holders"),
-        F.sum("purchases").alias("total_purchases"),
-        F.avg("balance").alias("avg_balance"),
-        F.avg("credit_limit").alias("avg_credit_limit"),
+def _terms(summaries: DataFrame, sign: int) -> DataFrame:
+    """Each measure as a whole number of ``units`` of 2 ** ``exponent``, which loses no bit.
+
+    A double has 53 binary digits. With exponents in steps of eight, its units fit a bigint.
+    """
+    exponent = "greatest(floor(log2(abs(value)) / 8) * 8 - 54, -1074)"
+    units = f"{sign} * bigint(value / pow(2, exponent))"
+    values = long_form(summaries, _MEASURES, ["period_end", "segment"])
+    return values.withColumn("exponent", F.expr(exponent)).selectExpr(
+        *_SUM_KEY, f"{sign}L AS holders", f"CAST({units} AS decimal(38)) AS units"
+    )
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    sums = terms.groupBy(*_SUM_KEY).agg(*(F.sum(c).alias(c) for c in ("holders", "units")))
+    return sums.where("holders > 0").coalesce(1)
+
+
+def _totals(sums: DataFrame) -> DataFrame:
+    purchases, balance, credit_limit = (
+        F.expr(f"sum(if(slot = {slot}, double(units) * pow(2, exponent), 0))") for slot in range(3)
+    )
+    holders = F.expr("sum(if(slot = 0, holders, 0))")
+    return sums.groupBy("period_end", "segment").agg(
+        holders.alias("holders"),
+        purchases.alias("total_purchases"),
+        (balance / holders).alias("avg_balance"),
+        (credit_limit / holders).alias("avg_credit_limit"),
     )
 
 
@@ -83,7 +125,10 @@ def _upsert_batches(
 ) -> StreamJob:
     table = workspace.table(name)
     table.create(rows.schema)
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.upsert(batch, key, order)
-    )
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.upsert(batch, key, order)
+        table.discard_superseded(KEPT_VERSIONS)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(start(writer, workspace, name, every), table.read)

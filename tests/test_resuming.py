@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendscape.plans import refresh, upkeep
 from spendscape.queries.definitions import definition
+from spendscape.sources.catalog import Catalog
 from tests.support import Stopped, assert_same_rows, run_sql, stopping_before_save
 
 
@@ -56,6 +57,26 @@ def test_a_refresh_does_not_continue_that_of_another_model(awkward, workspace):
         refresh.refresh_stored_centers(holders, projection, [centers[3]], workspace)
 
 
+def test_a_refresh_does_not_continue_that_of_other_rows(awkward, workspace):
+    holders, model = awkward.table("card_holders"), awkward.gmm_model()
+    refresh.refresh_stored_mixture(holders, model, workspace, iterations=1)
+    refresh.refresh_stored_mixture(holders.repartition(2), model, workspace, iterations=1)
+    changed = holders.withColumn("purchases", F.col("purchases") * 50)
+    with pytest.raises(ValueError, match="other rows"):
+        refresh.refresh_stored_mixture(changed, model, workspace, iterations=1)
+
+
+def test_late_rows_refit_their_month_and_the_later_ones(awkward, workspace):
+    feed, saved = awkward.table("card_snapshots"), workspace.models("monthly_centers")
+    expected = run_sql(awkward.folder, definition("kmeans_monthly_refit"))
+    periods = sorted({str(period) for period in expected["period_end"]})
+    is_late = (F.col("period_end") == periods[-2]) & (F.col("snapshot_id") % 2 == 0)
+    refresh.refit_month_by_month(feed.where(~is_late), awkward.kmeans_model(), workspace)
+    known = saved.newest_version()
+    assert_same_rows(refit_months(awkward, workspace), expected)
+    assert [version["period_end"] for version in saved.read_all()[known:]] == periods[-2:]
+
+
 def deliveries(feed):
     """The feed in three parts that mix periods and corrections, the first of them sent twice."""
     return [feed.where(F.pmod("snapshot_id", 3) == part) for part in (2, 0, 1, 2)]
@@ -82,3 +103,18 @@ def test_history_can_be_merged_in_any_deliveries_and_after_a_stop(awkward, works
     for part in parts[1:]:
         history = upkeep.merge_history(part, model, workspace)
     assert_same_rows(history, run_sql(awkward.folder, definition("segment_history")))
+
+
+def test_a_small_delivery_writes_only_the_rows_of_its_holders(spark, sample_root, workspace):
+    catalog = Catalog(spark, str(sample_root / "sf0.01"))
+    feed, is_late = catalog.table("card_snapshots"), F.xxhash64("cust_id") % 100 == 0
+    names = upkeep.CURRENT_HOLDERS, "segment_periods", "segment_history"
+    upkeep.store_holders(catalog.table("card_holders"), workspace)
+    folders = []
+    for delivery in (feed.where(~is_late), feed.where(is_late)):
+        upkeep.merge_feed(delivery, workspace)
+        upkeep.merge_history(delivery, catalog.kmeans_model(), workspace)
+        folders.append([workspace.table(name).data_folders() for name in names])
+    for before, (*untouched, added) in zip(*folders):
+        assert untouched == before
+        assert 0 < spark.read.parquet(added).count() < 0.03 * spark.read.parquet(*before).count()

@@ -1,5 +1,6 @@
 """Stored tables, documents and the shared folder."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,7 +64,28 @@ def test_upserts_keep_the_newest_row_in_few_layers(spark, workspace):
         for key, value in rows:
             newest[key] = max(value, newest.get(key, 0))
         assert dict(rows_of(table.read())) == newest and table.read().count() == len(newest)
-        assert len(table.data_folders()) == writes.bit_count()
+        assert len(table.data_folders()) <= writes.bit_length()
+
+
+def test_a_key_can_be_given_other_rows(spark, workspace):
+    table = workspace.table("groups")
+    for rows in ([("a", 1), ("a", 2), ("b", 1)], [("b", 3), ("b", 3)], [("a", 0)], [("c", 5)]):
+        table.replace_keys(local_table(spark, rows, "key string, value int"), ["key"])
+    assert rows_of(table.read()) == [("a", 0), ("b", 3), ("b", 3), ("c", 5)]
+    assert rows_of(table.read(local_table(spark, [("a",)], "key string"))) == [("a", 0)]
+
+
+def test_only_superseded_folders_of_the_same_run_are_discarded(spark, workspace):
+    workspace.table("numbers").replace(spark.range(1))
+    table = workspace.table("numbers")
+    from_earlier_run = table.data_folders()
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert len(table.superseded_folders()) == 3
+    table.discard_superseded(keep_versions=2)
+    assert len(table.superseded_folders()) == 2
+    table.discard_superseded()
+    assert table.superseded_folders() == from_earlier_run and table.read().count() == 4
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -114,3 +136,13 @@ def test_default_options_neither_override_nor_outlast(spark):
     with default_options(spark, {chosen: "3", open_choice: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "0")
+
+
+def test_a_default_option_stays_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(default_options(spark, {name: "5"}))
+        with default_options(spark, {name: "5"}):
+            first.close()
+            assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == "0"

@@ -1,6 +1,9 @@
 """Streams give the batch result whatever the batches, and across stops and repeated batches."""
 
+import os
 import shutil
+import time
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from spendscape.models import Projection, Segmenter
+from spendscape.functions.frames import local_table
+from spendscape.models import Centers, Projection, Segmenter
 from spendscape.queries.definitions import definition, with_shared_steps
-from spendscape.schema import LEDGER_SCHEMA, SNAPSHOT_SCHEMA
+from spendscape.schema import FEATURES, LEDGER_SCHEMA, SNAPSHOT_SCHEMA
+from spendscape.session import run_concurrently
 from spendscape.sources.exports import read_export
 from spendscape.streaming import learning, live_tables, scoring
 from spendscape.streaming.runtime import watch_exports, watch_parquet
@@ -34,7 +39,7 @@ def deliver(landing, workspace):
     """Run a job over a folder's files, one per batch, with a stop after the first two.
 
     The stop falls after the job has stored the second batch's output but before Spark has
-    recorded that, so the batch is run again.
+    recorded that, so the batch is run again. The files that arrive afterwards are 60 days old.
     """
 
     def run(source, start_job):
@@ -44,8 +49,9 @@ def deliver(landing, workspace):
         start_job().result()
         for commit in Path(workspace.path("checkpoints")).glob("*/commits/*1*"):
             commit.unlink()
+        assert files[2:]
         for file in files[2:]:
-            shutil.copy(file, landing)
+            os.utime(shutil.copy(file, landing), (time.time() - 60 * 86_400,) * 2)
         return start_job().result()
 
     return run
@@ -98,15 +104,43 @@ def test_totals_take_back_what_corrections_replace(awkward, workspace, feed, del
     assert_same_rows(rows, expected(awkward, "stream_segment_totals"))
 
 
-def test_totals_catch_up_after_a_stop_between_their_two_tables(awkward, workspace, landing, feed):
+@pytest.mark.parametrize("save", [8, 9], ids=["after the sums", "after the summaries"])
+def test_totals_catch_up_after_a_stop_between_their_tables(awkward, workspace, landing, feed, save):
     shutil.copytree(awkward.path("card_snapshots"), landing, dirs_exist_ok=True)
     model = awkward.kmeans_model()
-    with stopping_before_save(7), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopping_before_save(save), pytest.raises(StreamingQueryException, match="Stopped"):
         live_tables.track_segment_totals(feed, model, workspace).result()
     rows = live_tables.track_segment_totals(feed, model, workspace).result()
     assert_same_rows(rows, expected(awkward, "stream_segment_totals"))
 
 
+def test_a_huge_amount_is_taken_back_without_a_trace(spark, awkward, workspace, landing, feed):
+    def summary(number, holder, purchases):
+        features = [purchases if f == "purchases" else 1 for f in FEATURES]
+        return number, 1, date(2024, 1, 31), datetime(2024, 2, number), holder, *features
+
+    model = Segmenter(awkward.projection(), Centers(np.zeros((1, 2))))
+    for rows in ([summary(1, "A", 0.1), summary(2, "B", 1e300)], [summary(3, "B", 5e-324)]):
+        delivery = local_table(spark, rows, SNAPSHOT_SCHEMA.toDDL())
+        delivery.coalesce(1).write.mode("append").parquet(str(landing))
+        totals = live_tables.track_segment_totals(feed, model, workspace).result()
+    assert rows_of(totals) == [(date(2024, 1, 31), 0, 2, 0.1, 1, 1)]
+
+
+def test_streams_that_start_together_all_keep_their_state_on_disk(
+    spark, awkward, workspace, landing, feed
+):
+    shutil.copy(min(Path(awkward.path("card_snapshots")).iterdir()), landing)
+    model = awkward.kmeans_model()
+    starts = [
+        lambda: learning.refresh_projection(feed, workspace),
+        lambda: learning.update_centers(feed, model, workspace),
+    ]
+    for job in run_concurrently(spark, lambda start: start(), starts).values():
+        job.result()
+        assert "rocksdbPutCount" in job.query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_monthly_activity(spark, awkward, workspace, landing, deliver):
     entries = watch_parquet(spark, str(landing), LEDGER_SCHEMA, max_batch_bytes=1)
     rows = deliver(
