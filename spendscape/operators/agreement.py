@@ -6,8 +6,7 @@ labelling puts in segment ``i`` and the second in segment ``j``.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
-from math import comb
+from math import comb, inf
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +37,34 @@ def best_matching(overlaps: np.ndarray) -> tuple[int, ...]:
     """For each segment of the second labelling, the segment of the first that it stands for.
 
     The matching is one-to-one and lets the most rows agree; of equally good ones it is the
-    lexicographically first. The search visits each subset of the segments once.
+    lexicographically first. Each second segment in turn joins the best matching so far along the
+    cheapest chain of displacements, as in the Hungarian method (Kuhn, 1955).
     """
     k = len(overlaps)
-
-    @cache
-    def complete(free: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
-        options = []
-        for choice in free:
-            agreeing, rest = complete(tuple(other for other in free if other != choice))
-            options.append((agreeing + overlaps[choice, k - len(free)], (choice, *rest)))
-        return max(options, key=lambda option: option[0], default=(0, ()))
-
-    return complete(tuple(range(k)))[1]
+    # Below the overlaps, a matching's costs spell it as a number in base k, which settles ties.
+    costs = [
+        [i * k ** (k - 1 - j) - int(overlaps[i, j]) * k**k for i in range(k)] for j in range(k)
+    ]
+    prices, holders = [0] * k, {}
+    for newcomer in range(k):
+        distances, came_from, reached = dict.fromkeys(range(k), inf), {}, {}
+        mover, place, base = newcomer, None, 0
+        while True:
+            for i in distances:
+                if (distance := base + costs[mover][i] + prices[i]) < distances[i]:
+                    distances[i], came_from[i] = distance, place
+            place = min(distances, key=distances.get)
+            reached[place] = distances.pop(place)
+            if place not in holders:
+                break
+            mover = holders[place]
+            base = reached[place] - costs[mover][place] - prices[place]
+        for i, distance in reached.items():
+            prices[i] += reached[place] - distance
+        while place is not None:
+            holders[place] = holders.get(came_from[place], newcomer)
+            place = came_from[place]
+    return tuple(sorted(holders, key=holders.get))
 
 
 def renumber_second(overlaps: np.ndarray, matching: Sequence[int]) -> np.ndarray:

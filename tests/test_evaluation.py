@@ -1,5 +1,6 @@
 """Silhouettes, the choice of k, and agreement between labellings."""
 
+import time
 from itertools import combinations, permutations
 
 import numpy as np
@@ -82,6 +83,16 @@ def test_matching_is_the_first_of_the_best_permutations(overlaps):
     assert agreement.renumber_second(overlaps, best).trace() == overlaps[best, segments].sum()
 
 
+def test_thirty_segments_are_matched_at_once():
+    random = np.random.default_rng(1)
+    planted, overlaps = random.permutation(30), random.integers(0, 10**9, (30, 30))
+    overlaps[planted, range(30)] += 10**9
+    started = time.process_time()
+    assert agreement.best_matching(overlaps) == tuple(planted)
+    assert agreement.best_matching(np.ones((30, 30), int)) == tuple(range(30))
+    assert time.process_time() - started < 1
+
+
 @given(overlap_matrices)
 def test_rand_index_equals_a_count_over_all_pairs(overlaps):
     rows = [cell for cell, count in np.ndenumerate(overlaps) for _ in range(count)]
