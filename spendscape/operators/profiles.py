@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 from spendscape.functions import sql
 from spendscape.functions.frames import input_slice, long_form, slot_name
 from spendscape.functions.scores import zero_below
-from spendscape.operators.quantiles import exact_quantiles
+from spendscape.models import ModelPair
+from spendscape.operators.quantiles import Overlay, describe_columns, exact_quantiles
 from spendscape.schema import NO_SEGMENT
 from spendscape.session import cached
 
 _SEGMENT = ("model", "segment")
 
 
-def profile_segments(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per segment and feature: mean, range, exact median and ``lift`` over the overall mean."""
-    medians = exact_quantiles(labelled, features, {"median": 0.5}, _SEGMENT)
-    return (
-        _segment_statistics(labelled, features)
-        .join(medians.withColumnRenamed("measure", "feature"), [*_SEGMENT, "feature"])
-        .select(
-            *_SEGMENT,
-            "feature",
-            "holders",
-            "mean",
-            "min_value",
-            "max_value",
-            "median",
-            F.try_divide("mean", "overall_mean").alias("lift"),
-        )
+def profile_segments(scored: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per model, segment and feature: mean, range, exact median and ``lift`` over the overall mean.
+
+    ``scored`` has each row once, as ``ModelPair.score`` gives it.
+    """
+    both_models = Overlay(["kmeans_segment", "gmm_segment"], ModelPair.by_model)
+    described = describe_columns(scored, features, {"median": 0.5}, _SEGMENT, both_models)
+    whole, mean = Window.partitionBy("model", "measure"), F.col("total") / F.col("n")
+    return described.select(
+        *_SEGMENT,
+        F.col("measure").alias("feature"),
+        F.col("n").alias("holders"),
+        mean.alias("mean"),
+        "min_value",
+        "max_value",
+        "median",
+        F.try_divide(mean, F.sum("total").over(whole) / F.sum("n").over(whole)).alias("lift"),
     )
 
 

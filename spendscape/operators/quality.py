@@ -10,6 +10,7 @@ from spendscape.functions import sql
 from spendscape.functions.frames import long_form, slot_name
 from spendscape.functions.validity import is_finite, is_infinite, is_missing, is_nan
 from spendscape.operators.cleaning import is_complete
+from spendscape.sources.scratch import broadcast_if_small, pin
 
 _NULL, _NAN, _INFINITE = range(3)
 
@@ -83,27 +84,27 @@ def repeated_keys(table: DataFrame, key: str, features: Sequence[str]) -> DataFr
     """The keys that occur more than once when padding and ASCII case are ignored.
 
     Per ``id_key``: ``row_count``, the number of different ``spellings`` and feature ``versions``,
-    and ``complete_rows``. Distinct values are counted by grouping twice, which spreads a frequent
-    key over many tasks.
+    and ``complete_rows``. Only the keys' hashes are counted over the whole table; features are
+    shuffled just for those that repeat. Copies are merged first, which spreads a frequent key
+    over many tasks.
     """
     id_key = F.translate(F.trim(key), ascii_lowercase, ascii_uppercase).alias("id_key")
     keyed = table.where(F.col(key).isNotNull()).select(id_key, key, *features)
-    spellings = keyed.groupBy("id_key").agg(F.count_distinct(key).alias("spellings"))
+    keyed = keyed.withColumn("_hash", F.xxhash64("id_key"))
+    repeated = pin(keyed.groupBy("_hash").count().where("count > 1").select("_hash"))
     complete_copies = F.when(is_complete(table, features), F.col("copies")).otherwise(0)
-    versions = (
-        keyed.groupBy("id_key", *features)
+    return (
+        keyed.join(broadcast_if_small(repeated), "_hash", "left_semi")
+        .groupBy("id_key", key, *features)
         .agg(F.count("*").alias("copies"))
         .groupBy("id_key")
         .agg(
             F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
+            F.count_distinct(key).alias("spellings"),
+            F.count_distinct(F.struct(*features)).alias("versions"),
             F.sum(complete_copies).alias("complete_rows"),
         )
-    )
-    return (
-        versions.where("row_count > 1")
-        .join(spellings, "id_key")
-        .select("id_key", "row_count", "spellings", "versions", "complete_rows")
+        .where("row_count > 1")
     )
 
 

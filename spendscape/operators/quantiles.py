@@ -7,8 +7,9 @@ bucket counts are shuffled, so heavy ties and huge groups cost nothing extra. Am
 usually take two passes, and no column of doubles takes more than five.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ from spendscape.sources.scratch import broadcast_if_small, pin
 _FIRST_BUCKET = "if(value = 0, 0, floor(signum(value) * (ln(abs(value)) + 746) * 64))"
 _LATER_BUCKET = "floor((value - low) / (high - low) * 65536)"
 
+# What the first pass's buckets tell about their whole group.
+_TOTALS = {"n": "sum(rows)", "total": "sum(sum)", "min_value": "min(low)", "max_value": "max(high)"}
+
+
+class Overlay(NamedTuple):
+    """Several groupings of the same rows.
+
+    Attributes:
+        labels: The columns that hold a row's group under each grouping.
+        stack: Turns a table with ``labels`` into one row per grouping, with the grouping columns
+            and the given others.
+    """
+
+    labels: Sequence[str]
+    stack: Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def order_statistics(
     table: DataFrame, columns: Sequence[str], positions: Sequence[str], by: Sequence[str] = ()
@@ -37,7 +54,7 @@ def order_statistics(
         ``by``, the column's name as ``measure``, ``n`` and ``values``, an array that follows
         ``positions``. The result is already computed.
     """
-    return pin(_find_positions(table, columns, positions, by))
+    return pin(_find_positions(table, columns, positions, by).select(*by, "measure", "n", "values"))
 
 
 def exact_quantiles(
@@ -50,6 +67,20 @@ def exact_quantiles(
 
     Returns ``by``, the column's name as ``measure`` and one column per named probability.
     """
+    return describe_columns(table, columns, probabilities, by).drop(*_TOTALS)
+
+
+def describe_columns(
+    table: DataFrame,
+    columns: Sequence[str],
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    overlay: Overlay | None = None,
+) -> DataFrame:
+    """``exact_quantiles`` with ``n``, ``total``, ``min_value`` and ``max_value``, at no extra pass.
+
+    With an ``overlay``, the first pass counts each value once for all of its groups.
+    """
     positions, quantiles = [], []
     for i, (name, probability) in enumerate(probabilities.items()):
         if not 0 <= probability <= 1:
@@ -61,8 +92,8 @@ def exact_quantiles(
         below, above = f"values[{2 * i}]", f"values[{2 * i + 1}]"
         share = f"({steps} % {bottom} / {bottom})"
         quantiles.append(f"{below} + {share} * ({above} - {below}) AS {sql.quote(name)}")
-    found = _find_positions(table, columns, positions, by)
-    return pin(found.selectExpr(*map(sql.quote, by), "measure", *quantiles))
+    found = _find_positions(table, columns, positions, by, overlay)
+    return pin(found.selectExpr(*map(sql.quote, by), "measure", *quantiles, *_TOTALS))
 
 
 def column_quantiles(table: DataFrame, probabilities: Mapping[str, float]) -> dict:
@@ -77,16 +108,24 @@ def column_quantiles(table: DataFrame, probabilities: Mapping[str, float]) -> di
 
 
 def _find_positions(
-    table: DataFrame, columns: Sequence[str], positions: Sequence[str], by: Sequence[str]
+    table: DataFrame,
+    columns: Sequence[str],
+    positions: Sequence[str],
+    by: Sequence[str],
+    overlay: Overlay | None = None,
 ) -> DataFrame:
-    keys = [*by, "slot"]
-    values = long_form(table, columns, by).where("abs(value) < double('inf')")
+    keys, labels = [*by, "slot"], overlay.labels if overlay else by
+    values = long_form(table, columns, labels).where("abs(value) < double('inf')")
+    buckets = _count_buckets(values, [*labels, "slot"], _FIRST_BUCKET)
+    if overlay:
+        values = overlay.stack(values, ["slot", "value"])
+        merges = {"rows": F.sum, "sum": F.sum, "low": F.min, "high": F.max}
+        stacked = overlay.stack(buckets, ["slot", "bucket", *merges]).groupBy(*keys, "bucket")
+        buckets = stacked.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    group = Window.partitionBy(*keys)
     targets = sql.array(f"bigint({position})" for position in positions)
-    buckets = (
-        _count_buckets(values, keys, _FIRST_BUCKET)
-        .withColumn("n", F.sum("rows").over(Window.partitionBy(*keys)))
-        .selectExpr("*", f"posexplode({targets}) AS (target, position)")
-    )
+    buckets = buckets.withColumns({name: F.expr(e).over(group) for name, e in _TOTALS.items()})
+    buckets = buckets.selectExpr("*", f"posexplode({targets}) AS (target, position)")
     brackets = pin(_holding_position(buckets, keys))
     few_targets, settled = brackets.isLocal(), brackets.where("low = high")
     while not brackets.where("low < high").isEmpty():
@@ -95,26 +134,24 @@ def _find_positions(
     found = sql.array(f"max(if(target = {i}, low, NULL))" for i in range(len(positions)))
     return (
         (settled.coalesce(1) if few_targets else settled)
-        .groupBy(*keys, "n")
+        .groupBy(*keys, *_TOTALS)
         .agg(F.expr(found).alias("values"))
-        .select(*by, slot_name(columns).alias("measure"), "n", "values")
+        .select(*by, slot_name(columns).alias("measure"), *_TOTALS, "values")
     )
 
 
 def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    """Per bucket: its ``rows``, their range and the number of rows ``before`` it."""
-    rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("bucket"))
-    return (
-        values.groupBy(*keys, F.expr(bucket).alias("bucket"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("before", rows_so_far - F.col("rows"))
-    )
+    """Per bucket: its ``rows``, their ``sum`` and their range."""
+    measures = "count(*) AS rows", "sum(value) AS sum", "min(value) AS low", "max(value) AS high"
+    return values.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(*map(F.expr, measures))
 
 
 def _holding_position(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each target, the one bucket that holds it and its position within that bucket."""
-    return buckets.where("position > before AND position <= before + rows").select(
-        *keys, "n", "target", F.expr("position - before AS position"), "low", "high"
+    so_far = F.sum("rows").over(Window.partitionBy(*keys, "target").orderBy("bucket"))
+    placed = buckets.withColumn("position", F.col("position") - so_far + F.col("rows"))
+    return placed.where("position BETWEEN 1 AND rows").select(
+        *keys, *_TOTALS, "target", "position", "low", "high"
     )
 
 
@@ -124,5 +161,5 @@ def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> Data
     inside: list[Column] = [values[key].eqNullSafe(wide[key]) for key in keys]
     members = values.join(wide, [*inside, F.expr("value >= low AND value <= high")])
     members = members.select(wide["*"], "value")
-    buckets = _count_buckets(members, [*keys, "n", "target", "position"], _LATER_BUCKET)
+    buckets = _count_buckets(members, [*keys, *_TOTALS, "target", "position"], _LATER_BUCKET)
     return _holding_position(buckets, keys)

@@ -1,59 +1,69 @@
-"""Exact ranks within whole columns, without a window over the whole table."""
+"""Exact ranks within whole columns, without a window over the whole table.
 
-from collections.abc import Sequence
+The values of a bounded sample are *landmarks* that cut each column into ranges: one for every
+landmark and one for every gap between two. Counting the ranges ranks all cells that sit on a
+landmark, as every frequent value does. Only the cells in the gaps are shuffled and sorted.
+"""
 
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscape.functions import sql
-from spendscape.functions.frames import long_form
-from spendscape.sources.scratch import broadcast_if_small, materialize, pin
+from spendscape.operators.passes import scanned_points
+from spendscape.sources.scratch import materialize
 
-# A value is frequent if it fills more than one in this many rows, so a column has fewer such.
-FREQUENT_ONE_IN = 5_000
+LANDMARK_ROWS = 8_192
 
 
 def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns``, which must be finite, as their values' ranks from 1; ties share their mean.
+    """``columns``, which must be finite, as their values' ranks from 1; ties share their mean."""
+    placed = materialize(_place(table, columns).withColumn("row", F.monotonically_increasing_id()))
+    in_gaps = placed.selectExpr("row", "known", "posexplode(unranked) AS (slot, value)")
+    in_gaps = in_gaps.where("value IS NOT NULL").withColumn("known", F.expr("known[slot]"))
+    gap = Window.partitionBy("slot", "known").orderBy("value")
+    within_gap = (F.rank().over(gap) + F.count("*").over(gap)) / 2
+    slots = list(enumerate(map(sql.quote, columns)))
+    parts = placed.selectExpr("row", *(f"known[{i}] AS r{i}" for i, _ in slots)).union(
+        in_gaps.withColumn("rank", within_gap).selectExpr(
+            "row", *(f"if(slot = {i}, rank, 0)" for i, _ in slots)
+        )
+    )
+    totals = [F.expr(f"sum(r{i}) AS {name}") for i, name in slots]
+    return parts.groupBy(F.col("row").alias("_row")).agg(*totals).drop("_row")
 
-    The distinct values are ranked and joined back. Values that fill much of a column, such as
-    zero, are looked up in a small broadcast table and so never crowd one task of the join.
-    """
-    numbered = materialize(table.select(*columns, F.monotonically_increasing_id().alias("_row")))
-    cells = long_form(numbered, columns, ["_row"])
-    ranks = _rank_distinct_values(cells)
-    is_frequent = F.col("rows") * FREQUENT_ONE_IN > numbered.count()
-    frequent = broadcast_if_small(pin(ranks.where(is_frequent).drop("rows")))
-    rare = ranks.where(~is_frequent).drop("rows")
-    on = ["slot", "value"]
-    ranked = cells.join(frequent, on).unionByName(cells.join(frequent, on, "anti").join(rare, on))
-    wide = [
-        F.expr(f"sum(if(slot = {slot}, rank, 0D)) AS {sql.quote(name)}")
-        for slot, name in enumerate(columns)
-    ]
-    return ranked.groupBy("_row").agg(*wide).drop("_row")
-
-
-def _rank_distinct_values(cells: DataFrame) -> DataFrame:
-    """Per ``slot`` and ``value``: its number of ``rows`` and their mean ``rank``.
-
-    The values are cut into ordered ranges. Running totals are taken within each range and then
-    raised by the size of all earlier ranges.
+
+def _place(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per row, arrays of the ``known`` part of each rank and of the values still ``unranked``.
+
+    On a landmark the whole rank is known. In a gap, it is the number of values below the gap.
     """
-    counts = materialize(
-        cells.groupBy("slot", "value")
-        .agg(F.count("*").alias("rows"))
-        .repartitionByRange("slot", "value")
-        .withColumn("range", F.spark_partition_id())
-    )
-    earlier = F.sum("rows").over(Window.partitionBy("slot").orderBy("range")) - F.col("rows")
-    offsets = pin(
-        counts.groupBy("slot", "range")
-        .agg(F.sum("rows").alias("rows"))
-        .select("slot", "range", earlier.alias("earlier"))
-    )
-    through = F.sum("rows").over(Window.partitionBy("slot", "range").orderBy("value"))
-    rank = F.col("earlier") + through - (F.col("rows") - 1) / 2
-    return counts.join(broadcast_if_small(offsets), ["slot", "range"]).select(
-        "slot", "value", "rows", rank.alias("rank")
+    points = scanned_points(table, columns)
+    sample = points.rows.orderBy(F.rand(0)).limit(LANDMARK_ROWS).toArrow()
+    shared = table.sparkSession.sparkContext.broadcast([np.unique(c) for c in sample.columns])
+    n_ranges = 2 * sample.num_rows + 1
+
+    def ranges_of(block: np.ndarray) -> np.ndarray:
+        pairs = zip(shared.value, block)
+        return np.stack([m.searchsorted(x, "left") + m.searchsorted(x, "right") for m, x in pairs])
+
+    sizes = points.summarise(
+        lambda block: np.stack([np.bincount(r, minlength=n_ranges) for r in ranges_of(block)])
     )
+    known = sizes.cumsum(axis=1) - sizes + np.arange(n_ranges) % 2 * (sizes + 1) / 2
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.stack(batch.columns)
+            ranges = ranges_of(block)
+            cells = {
+                "known": np.take_along_axis(known, ranges, axis=1).ravel("F"),
+                "unranked": pa.array(block.ravel("F"), mask=ranges.ravel("F") % 2 == 1),
+            }
+            rows = np.arange(0, block.size + 1, len(block), dtype=np.int32)
+            yield pa.record_batch({n: pa.ListArray.from_arrays(rows, v) for n, v in cells.items()})
+
+    return points.rows.mapInArrow(place, "known array<double>, unranked array<double>")

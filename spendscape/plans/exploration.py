@@ -14,6 +14,7 @@ from spendscape.operators.model_tables import centers_table, components_table
 from spendscape.operators.passes import cached_points, scanned_points
 from spendscape.operators.solvers import fit_clustering
 from spendscape.plans.segmentation import projected_points, training_rows
+from spendscape.session import cached
 from spendscape.settings import DEFAULTS, Settings
 
 
@@ -82,18 +83,19 @@ def fit_on_sample(
 ) -> DataFrame:
     """Fit k-means to a random ``share`` of the rows, then measure the centres on all of them.
 
-    Only the sample is cached. A small table is sampled more densely, to about ``min_rows``.
-    Segments are numbered by their centre's ascending first coordinate.
+    The rows are projected once, and only the sample is iterated over. A small table is sampled
+    more densely, to about ``min_rows``. Segments are numbered by their centre's ascending first
+    coordinate.
     """
     usable = usable_rows(table, settings.key, settings.features)
     moments = feature_moments(usable, settings.features)
     projection = Projection.from_moments(moments, settings.axes)
-    projected = projection.project(usable)
-    fraction = min(1.0, max(share, min_rows / max(moments.count, 1)))
-    with cached_points(projected.sample(fraction, settings.seed), projection.columns) as sample:
-        fit = fit_clustering(sample, "kmeans", settings)
-    model = fit.model.renumbered(fit.model.coordinates[:, 0].argsort())
-    measured = measure_centers(scanned_points(projected, projection.columns), [model])
+    columns, fraction = projection.columns, min(1.0, max(share, min_rows / max(moments.count, 1)))
+    with cached(projection.project(usable).select(*columns)) as projected:
+        with cached_points(projected.sample(fraction, settings.seed), columns) as sample:
+            fit = fit_clustering(sample, "kmeans", settings)
+        model = fit.model.renumbered(fit.model.coordinates[:, 0].argsort())
+        measured = measure_centers(scanned_points(projected, columns), [model])
     return (
         centers_table(table.sparkSession, measured)
         .drop("k")

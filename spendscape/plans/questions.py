@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscape.functions.frames import local_table
-from spendscape.models import ModelPair
+from spendscape.functions.frames import double_fields, local_table
+from spendscape.models import ModelPair, Segmenter
 from spendscape.operators import profiles
 from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.passes import cached_points
 from spendscape.operators.solvers import fit_clustering
 from spendscape.operators.spending import ROOM_TO_SPEND, rank_segments, underspending
-from spendscape.plans.segmentation import training_rows
+from spendscape.plans.segmentation import fit_model_pair, training_rows
 from spendscape.schema import KEY
+from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
@@ -46,6 +47,40 @@ def answer_spending_questions(holders: DataFrame, settings: Settings = DEFAULTS)
     return local_table(holders.sparkSession, numbered, f"segment int, {answers.schema.toDDL()}")
 
 
+def answer_from_fresh_fits(
+    holders: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit and save both models, store ``describe_segments`` of them, and sum that up.
+
+    The summary has a row per model, segment and measure: the segment's fitted parameters, its
+    size, mean and spending rank, the bands it spans, and its holders who purchase little although
+    this measure is high.
+    """
+    models = fit_model_pair(holders, settings)
+    for method, clustering in (("kmeans", models.centers), ("gmm", models.mixture)):
+        workspace.models(method).append(Segmenter(models.projection, clustering).to_dict())
+    tables = describe_segments(holders, models, workspace, settings.key)
+
+    counts = {room: F.count_if(kind) for kind, room in ROOM_TO_SPEND.items()}
+    counts = {"purchases": F.lit(None).cast("bigint"), **counts}
+    measures = [
+        F.struct(F.lit(name).alias("measure"), F.avg(name).alias("mean"), n.alias("underspenders"))
+        for name, n in counts.items()
+    ]
+    labelled = ModelPair.by_model(tables["holder_segments"], [*counts, *ROOM_TO_SPEND])
+    segment, parameters = ["model", "segment"], _parameters(workspace, models)
+    summary = (
+        labelled.groupBy(segment)
+        .agg(F.array(measures).alias("measures"))
+        .select(*segment, F.inline("measures"))
+        .join(tables["segment_spend"], segment)
+        .join(tables["segment_bands"], [*segment, "measure"])
+        .join(parameters, segment)
+    )
+    facts = "holders", "mean", "spend_rank", "band_from", "band_to", "underspenders"
+    return summary.select(*segment, "measure", *parameters.columns[2:], *facts)
+
+
 @discarding_intermediates()
 def describe_segments(
     holders: DataFrame, models: ModelPair, workspace: Workspace, key: str = KEY
@@ -54,6 +89,7 @@ def describe_segments(
 
     Returns the stored tables by name:
 
+    - ``holder_segments``: every usable row with both segments, and whether it underspends.
     - ``segment_spend``: the segments ranked by purchases.
     - ``scatter_grid``: limit and balance against purchases, binned for plotting.
     - ``segment_bands``: each segment's span on these measures, from low to high.
@@ -61,16 +97,29 @@ def describe_segments(
     """
     capacities = list(ROOM_TO_SPEND.values())
     measures = ["purchases", *capacities]
-    scored = models.score(usable_rows(holders, key, models.projection.features))
-    rows = materialize(scored.select(key, *measures, "kmeans_segment", "gmm_segment"))
+    usable = usable_rows(holders, key, models.projection.features)
+    conditions = underspending(usable, capacities)
+    kinds = [conditions[room].alias(kind) for kind, room in ROOM_TO_SPEND.items()]
+    scored = models.score(usable).select(key, *measures, "kmeans_segment", "gmm_segment", *kinds)
+    rows = workspace.publish("holder_segments", scored)
     labelled = ModelPair.by_model(rows, measures)
     ranges = profiles.column_ranges(rows, measures)
-    conditions = underspending(rows, capacities)
-    flagged = rows.withColumns({kind: conditions[room] for kind, room in ROOM_TO_SPEND.items()})
     tables = {
         "segment_spend": rank_segments(labelled),
         "scatter_grid": profiles.bin_scatter(labelled, ranges, "purchases"),
         "segment_bands": profiles.band_segments(labelled, measures),
-        "underspenders": flagged.where(" OR ".join(ROOM_TO_SPEND)),
+        "underspenders": rows.where(" OR ".join(ROOM_TO_SPEND)),
     }
-    return {name: workspace.publish(name, table) for name, table in tables.items()}
+    stored = run_concurrently(workspace.spark, lambda n: workspace.publish(n, tables[n]), tables)
+    return {"holder_segments": rows, **stored}
+
+
+def _parameters(workspace: Workspace, models: ModelPair) -> DataFrame:
+    """Per model and segment: the centre, and for the mixture its weight and covariance."""
+    axes = len(models.centers.columns)
+    shape = ["weight", *models.mixture.columns[1 + axes :]]
+    centers, components = enumerate(models.centers.coordinates), models.mixture.components
+    rows = [("kmeans", j, *center, *[None] * len(shape)) for j, center in centers]
+    rows += [("gmm", j, *c[1 : 1 + axes], c[0], *c[1 + axes :]) for j, c in enumerate(components)]
+    schema = f"model string, segment int, {double_fields([*models.centers.columns, *shape])}"
+    return local_table(workspace.spark, rows, schema)

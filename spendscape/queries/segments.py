@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spendscape.models import ModelPair
 from spendscape.operators import profiles, spending
 from spendscape.operators.sampling import equal_sample
-from spendscape.plans.questions import answer_spending_questions
+from spendscape.plans.questions import answer_from_fresh_fits, answer_spending_questions
+from spendscape.plans.rules import explain_segments
 from spendscape.plans.segmentation import fit_model_pair
 from spendscape.queries.inputs import holders_by_model, kmeans_holders, usable_holders
 from spendscape.schema import FEATURES, KEY
 from spendscape.sources.catalog import Catalog
+from spendscape.sources.workspace import Workspace
 
 PLOTTED_ROWS_PER_SEGMENT = 1_000
 
@@ -19,6 +21,18 @@ def spending_questions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_spending_questions(Catalog(spark, data_dir).table("card_holders"))
 
 
+def fitted_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models fitted afresh, with each segment's spending rank, bands and underspenders."""
+    holders = Catalog(spark, data_dir).table("card_holders")
+    return answer_from_fresh_fits(holders, Workspace.fresh(spark, "fitted-answers"))
+
+
+def segment_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means segments as a few threshold rules, and how many holders each rule gets right."""
+    labelled = kmeans_holders(Catalog(spark, data_dir))
+    return explain_segments(labelled, Workspace.fresh(spark, "segment-rules")).drop("rule")
+
+
 def top_spending_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's segments, ranked by how much their holders purchase."""
     return spending.rank_segments(holders_by_model(Catalog(spark, data_dir)))
@@ -48,7 +62,8 @@ def fitted_segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's centre and range on every feature, in the original units."""
-    return profiles.profile_segments(holders_by_model(Catalog(spark, data_dir)), FEATURES)
+    catalog = Catalog(spark, data_dir)
+    return profiles.profile_segments(catalog.both_models().score(usable_holders(catalog)), FEATURES)
 
 
 def segment_bands(spark: SparkSession, data_dir: str) -> DataFrame:
