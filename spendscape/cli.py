@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from spendscape.errors import InputError
 from spendscape.models import ModelPair
+from spendscape.operators.cleaning import usable_rows
 from spendscape.operators.solvers import METHODS
 from spendscape.plans import (
     from_ledger,
     full_run,
     ingest,
     questions,
+    rules,
     scoring,
     segmentation,
     upkeep,
@@ -60,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: Namespace, workspace: Workspace) -> DataFrame:
     """Clean, project, sweep k, segment by both methods and score them on held-out rows."""
     settings = _settings(options)
-    scores = full_run.run_segmentation(options.csv, workspace, settings, options.infer_schema)
+    scores = full_run.run_segmentation(options.csv, workspace, settings, *_layout(options))
     return workspace.publish("holdout_scores", scores)
 
 
@@ -75,12 +77,12 @@ def _describe(options: Namespace, workspace: Workspace) -> DataFrame:
 def _validate(options: Namespace, workspace: Workspace) -> DataFrame:
     """Check an export line by line and quarantine the bad lines."""
     lines = read_numbered_lines(workspace.spark, options.csv)
-    return ingest.quarantine_export(lines, workspace).rejected
+    return ingest.quarantine_export(lines, workspace, options.by_name).rejected
 
 
 def _load(options: Namespace, workspace: Workspace) -> DataFrame:
     """Store every data line of an export as a typed row, damaged or not."""
-    return ingest.load_export(options.csv, workspace)
+    return ingest.load_export(options.csv, workspace, options.by_name)
 
 
 def _prepare(options: Namespace, workspace: Workspace) -> DataFrame:
@@ -123,6 +125,14 @@ def _score(options: Namespace, workspace: Workspace) -> DataFrame:
     )
 
 
+def _rules(options: Namespace, workspace: Workspace) -> DataFrame:
+    """Explain a saved model's segments by threshold rules on the raw features."""
+    model = scoring.load_model(workspace.spark, options.model)
+    features = model.projection.features
+    usable = usable_rows(_customers_to_fit(options, workspace), options.key, features)
+    return rules.explain_segments(model.score(usable), workspace, features)
+
+
 def _watch(options: Namespace, workspace: Workspace) -> DataFrame:
     """Score each new CSV export in a folder exactly once, by a saved model."""
     model = scoring.load_model(workspace.spark, options.model)
@@ -154,17 +164,21 @@ def _query(options: Namespace, workspace: Workspace) -> DataFrame:
 
 def _customers(options: Namespace, workspace: Workspace) -> DataFrame:
     if options.format == "csv":
-        return ingest.read_holders(options.customers, workspace, options.infer_schema)
+        return ingest.read_holders(options.customers, workspace, *_layout(options))
     return workspace.spark.read.format(options.format).load(options.customers)
 
 
 def _customers_to_fit(options: Namespace, workspace: Workspace) -> DataFrame:
     """Fitting reads its input several times, so CSV is first cleaned and stored as Parquet."""
     if options.format == "csv":
-        return ingest.load_complete_rows(options.customers, workspace, options.infer_schema)
+        return ingest.load_complete_rows(options.customers, workspace, *_layout(options))
     return _customers(options, workspace)
 
 
+def _layout(options: Namespace) -> tuple[bool, bool]:
+    return options.infer_schema, options.by_name
+
+
 def _settings(options: Namespace) -> Settings:
     values = {field.name: getattr(options, field.name) for field in fields(Settings)}
     return Settings(**{n: tuple(v) if isinstance(v, list) else v for n, v in values.items()})
@@ -190,10 +204,12 @@ def _fitting_options() -> ArgumentParser:
 
 def _parser() -> ArgumentParser:
     fit = _fitting_options()
-    key, method, schema, table = (ArgumentParser(add_help=False) for _ in range(4))
+    key, method, names, table = (ArgumentParser(add_help=False) for _ in range(4))
+    names.add_argument("--by-name", action="store_true", help="find CSV columns by their header")
+    schema = ArgumentParser(add_help=False, parents=[names])
     key.add_argument("--key", default=DEFAULTS.key, help="the column that identifies a customer")
     method.add_argument("--method", choices=METHODS, default="kmeans", help="the kind of model")
-    schema.add_argument("--infer-schema", action="store_true", help="take CSV columns by name")
+    schema.add_argument("--infer-schema", action="store_true", help="read CSV of any columns")
     table.add_argument("--format", default="csv", help="the customer table's Spark data source")
 
     parser = ArgumentParser("spendscape", description="Customer segmentation on Spark.")
@@ -216,14 +232,15 @@ def _parser() -> ArgumentParser:
 
     add("run", _run, ["csv"], schema, key, fit)
     add("describe", _describe, [], key)
-    add("validate", _validate, ["csv"])
-    add("load", _load, ["csv"])
+    add("validate", _validate, ["csv"], names)
+    add("load", _load, ["csv"], names)
     add("prepare", _prepare, ["customers"], table, schema, key, fit)
     add("choose-k", _choose_k, ["customers"], table, schema, method, key, fit)
     add("segment", _segment, ["customers"], table, schema, method, key, fit)
     add("compare", _compare, ["customers"], table, schema, key, fit)
     add("questions", _questions, ["customers"], table, schema, key, fit)
     add("score", _score, ["customers", "model"], table, schema, key)
+    add("rules", _rules, ["customers", "model"], table, schema, key)
     add("merge", _merge, ["customers", "feed", "model"], table, schema)
     add("segment-ledger", _segment_ledger, ["ledger", "accounts"], method, key, fit)
     add("watch", _watch, ["csv", "model"]).add_argument(

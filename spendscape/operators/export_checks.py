@@ -16,8 +16,8 @@ from spendscape.functions.csv_fields import (
 )
 from spendscape.functions.frames import slot_name, with_sql
 from spendscape.functions.validity import is_missing
-from spendscape.schema import FEATURES, HOLDER_COLUMNS, HOLDER_SCHEMA, KEY
-from spendscape.sources.exports import with_features
+from spendscape.schema import FEATURES, HOLDER_COLUMNS, HOLDER_SCHEMA
+from spendscape.sources.exports import FIELD_OF, arrange_by_header, with_holder_columns
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 # Each type can hold all values of those before it.
@@ -57,22 +57,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, by_name: bool = False) -> DataFrame:
     """The data lines with their typed holder columns, ``reason`` and ``column_name``.
 
     ``reason`` is null for a sound line, else the first of ``field_count``, ``bad_number`` and
     ``missing_value`` that applies. ``column_name`` is the leftmost column with that fault.
+    With ``by_name``, each file's header says where its columns are and how many.
     """
-    field = {name: f"get(fields, {i})" for i, name in enumerate(HOLDER_COLUMNS)}
-    split = with_sql(lines.where(_IS_DATA_LINE), {"fields": split_fields("line_text")})
-    keyed = with_sql(split, {KEY: f"nullif({field[KEY]}, '')"})
-    typed = with_features(keyed, [field[name] for name in FEATURES])
+    data = lines.where(_IS_DATA_LINE)
+    if by_name:
+        split = arrange_by_header(data, lines.where("line_no = 1"), "file_name")
+    else:
+        split = with_sql(data, {"fields": split_fields("line_text")})
+        split = with_sql(split, {"misshapen": f"size(fields) != {len(HOLDER_COLUMNS)}"})
+    unreadable = {name: f"isnull({name}) AND {FIELD_OF[name]} != ''" for name in FEATURES}
     faults = {
-        "misshapen": f"size(fields) != {len(HOLDER_COLUMNS)}",
-        "unreadable": _first_named({f: f"isnull({f}) AND {field[f]} != ''" for f in FEATURES}),
+        "unreadable": _first_named(unreadable),
         "missing": _first_named({column.name: is_missing(column) for column in HOLDER_SCHEMA}),
     }
-    return with_sql(typed, faults).selectExpr(
+    return with_sql(with_holder_columns(split), faults).selectExpr(
         "file_name",
         "line_no",
         "line_text",

@@ -22,7 +22,11 @@ PREVIEW_ROWS = 3
 
 @discarding_intermediates()
 def run_segmentation(
-    csv_path: str, workspace: Workspace, settings: Settings = DEFAULTS, infer_schema: bool = False
+    csv_path: str,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+    infer_schema: bool = False,
+    by_name: bool = False,
 ) -> DataFrame:
     """Segment the customers in ``csv_path`` by k-means and by a Gaussian mixture.
 
@@ -36,7 +40,7 @@ def run_segmentation(
     Raises:
         NotEnoughDataError: Too few rows remain after cleaning.
     """
-    loaded = read_holders(csv_path, workspace, infer_schema)
+    loaded = read_holders(csv_path, workspace, infer_schema, by_name)
     _report_stage("loaded", loaded, workspace)
     complete = store_complete_rows(loaded, workspace)
     _report_stage("cleaned", complete, workspace)

@@ -21,16 +21,18 @@ class Quarantine:
     rejected: DataFrame
 
 
-def load_export(csv_path: str, workspace: Workspace) -> DataFrame:
+def load_export(csv_path: str, workspace: Workspace, by_name: bool = False) -> DataFrame:
     """Store every data line of the exports, damaged or not, as the typed table ``holders``."""
-    return workspace.publish("holders", read_export(workspace.spark, csv_path))
+    return workspace.publish("holders", read_export(workspace.spark, csv_path, by_name))
 
 
-def read_holders(csv_path: str, workspace: Workspace, infer_schema: bool = False) -> DataFrame:
-    """The rows of a CSV path: the declared holder columns, or whatever its header names."""
+def read_holders(
+    csv_path: str, workspace: Workspace, infer_schema: bool = False, by_name: bool = False
+) -> DataFrame:
+    """The rows of a CSV path: the holder columns, or with ``infer_schema`` whatever it has."""
     if infer_schema:
         return read_inferred(workspace.spark, csv_path)
-    return read_export(workspace.spark, csv_path).drop("file_name")
+    return read_export(workspace.spark, csv_path, by_name).select(*HOLDER_COLUMNS)
 
 
 def store_complete_rows(table: DataFrame, workspace: Workspace) -> DataFrame:
@@ -46,20 +48,21 @@ def store_complete_rows(table: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def load_complete_rows(
-    csv_path: str, workspace: Workspace, infer_schema: bool = False
+    csv_path: str, workspace: Workspace, infer_schema: bool = False, by_name: bool = False
 ) -> DataFrame:
     """The holders of a CSV path that have no gaps, stored for the jobs that follow."""
-    return store_complete_rows(read_holders(csv_path, workspace, infer_schema), workspace)
+    return store_complete_rows(read_holders(csv_path, workspace, infer_schema, by_name), workspace)
 
 
-def quarantine_export(lines: DataFrame, workspace: Workspace) -> Quarantine:
+def quarantine_export(lines: DataFrame, workspace: Workspace, by_name: bool = False) -> Quarantine:
     """Store sound lines as the typed table ``accepted`` and all others as ``quarantine``.
 
     A quarantined line keeps its place, its text and the reason, so that it can be mended at the
     source. The sizes of both tables are reported as ``line_counts``.
     """
     is_sound = F.col("reason").isNull()
-    checked = validate_lines(lines).withColumn("line_text", F.when(~is_sound, F.col("line_text")))
+    rejected_text = F.when(~is_sound, F.col("line_text"))
+    checked = validate_lines(lines, by_name).withColumn("line_text", rejected_text)
     counts = Observation()
     with cached(checked):
         counted = checked.observe(

@@ -4,55 +4,88 @@ An export is one file with a header line. A large one may instead be a folder na
 ``file_name=<export>``, as ``partitionBy`` writes it, whose parts each have the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spendscape.functions.csv_fields import in_range, only_digits, read_double, read_whole
+from spendscape.functions import sql
+from spendscape.functions.csv_fields import (
+    in_range,
+    only_digits,
+    read_double,
+    read_whole,
+    split_fields,
+)
 from spendscape.functions.frames import with_costly_sql, with_sql
-from spendscape.schema import COUNT_FEATURES, FEATURES, HOLDER_COLUMNS
+from spendscape.schema import COUNT_FEATURES, FEATURES, HOLDER_COLUMNS, KEY
 from spendscape.sources.scratch import broadcast_if_small, materialize, pin
 
-_TEXT_SCHEMA = ", ".join(f"{name.upper()} string" for name in HOLDER_COLUMNS)
-_CSV_OPTIONS = {
-    "header": "true",
-    # Compare each header with the schema, so that a file with other columns fails the job.
-    "enforceSchema": "false",
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "recursiveFileLookup": "true",
-}
-
-
-def with_features(table: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Append the features, each read from its SQL text in ``fields`` or null if unreadable."""
-    checked = with_sql(table, {"_plain": only_digits(f"concat_ws(',', {', '.join(fields)})")})
-    features = {
-        name: (read_whole if name in COUNT_FEATURES else read_double)(field, "_plain")
-        for name, field in zip(FEATURES, fields)
-    }
-    finite = {name: f"if({in_range(name)}, {name}, NULL)" for name in FEATURES}
-    return with_sql(with_costly_sql(checked, features), finite).drop("_plain")
+# SQL for each holder column's text in ``fields``, an array in the order of the holder table.
+FIELD_OF = {name: f"get(fields, {i})" for i, name in enumerate(HOLDER_COLUMNS)}
+
+_HOLDER_NAMES = sql.array(map(sql.text, HOLDER_COLUMNS))
+_HEADER_NAMES = f"transform({split_fields('line_text')}, name -> lower(trim(name)))"
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
     """The data lines of the exports under ``path`` as ``file_name`` and the holder columns.
 
-    No line but a blank one is lost. Extra fields are ignored, and a field that is empty, absent
-    or unreadable becomes null without affecting its neighbours.
+    Only lines that are empty or all spaces are skipped. Extra fields are ignored, and a field
+    that is empty, absent or unreadable becomes null without affecting its neighbours.
+
+    A file whose header is not that of the holder table fails the job. With ``by_name``, each
+    file's own header says where its columns are instead: case and unknown columns are ignored,
+    absent ones are null, and ``id_position`` gives the place of the id from 1.
     """
-    return load_typed(spark.read, path)
+    if not by_name:
+        return load_typed(spark.read, path)
+    lines = _filled_lines(spark.read, path)
+    arranged = arrange_by_header(lines.where("NOT is_header"), lines.where("is_header"), "file")
+    return with_holder_columns(arranged).select("file_name", "id_position", *HOLDER_COLUMNS)
 
 
 def load_typed(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``read_export`` through a batch or streaming reader that may carry further options."""
-    fields = reader.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path)
-    named = fields.selectExpr(
-        f"{_export_name()} AS file_name", *(f"{name.upper()} AS {name}" for name in HOLDER_COLUMNS)
-    )
-    return with_features(named, FEATURES)
+    refusal = "raise_error('the header does not conform to the holder table in ' || file_name)"
+    is_data = f"if(is_header, if({_HEADER_NAMES} = {_HOLDER_NAMES}, false, {refusal}), true)"
+    lines = _filled_lines(reader, path).where(is_data)
+    split = lines.selectExpr("file_name", f"{split_fields('line_text')} AS fields")
+    return with_holder_columns(split).select("file_name", *HOLDER_COLUMNS)
+
+
+def arrange_by_header(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
+    """Add ``fields``, those of ``line_text`` in holder order, by the header of the same ``file``.
+
+    Also adds the id's place ``id_position``, and ``misshapen`` if the line has not as many fields
+    as its header. Of two columns with one name, the first counts.
+    """
+    places = f"transform({_HOLDER_NAMES}, name -> int(nullif(array_position(names, name), 0)))"
+    named = with_sql(headers, {"names": _HEADER_NAMES})
+    layouts = pin(named.selectExpr(file, f"{places} AS places", "size(names) AS width"))
+    joined = lines.join(broadcast_if_small(layouts), file)
+    arranged = {
+        "fields": sql.array(f"get(given, places[{i}] - 1)" for i in range(len(HOLDER_COLUMNS))),
+        "id_position": "places[0]",
+        "misshapen": "size(given) != width",
+    }
+    split = with_sql(joined, {"given": split_fields("line_text")})
+    return with_sql(split, arranged).drop("given", "places", "width")
+
+
+def with_holder_columns(table: DataFrame) -> DataFrame:
+    """Append the holder columns, each read from its text in ``fields`` or null if unreadable."""
+    numbers = f"array_join(slice(fields, 2, {len(FEATURES)}), ',')"
+    checked = with_sql(table, {"_plain": only_digits(numbers)})
+    typed = {KEY: f"nullif({FIELD_OF[KEY]}, '')"} | {
+        name: (read_whole if name in COUNT_FEATURES else read_double)(FIELD_OF[name], "_plain")
+        for name in FEATURES
+    }
+    finite = {name: f"if({in_range(name)}, {name}, NULL)" for name in FEATURES}
+    return with_sql(with_costly_sql(checked, typed), finite).drop("_plain")
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -87,6 +120,31 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _filled_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines with more than spaces: ``file_name``, ``file``, ``line_text`` and ``is_header``.
+
+    ``file`` is a hash of the path. No Spark expression can tell a file's first line in a stream,
+    so tasks mark where the file changes within their rows.
+    """
+
+    def mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            openings = batch["file"].to_numpy() * (batch["split"].to_numpy() == 0)
+            is_header = (np.diff(openings, prepend=previous) != 0) & (openings != 0)
+            previous = openings[-1]
+            yield batch.drop_columns("split").append_column("is_header", pa.array(is_header))
+
+    lines = reader.text(path, recursiveFileLookup=True).selectExpr(
+        f"{_export_name()} AS file_name",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        "value AS line_text",
+    )
+    schema = "file_name string, file bigint, line_text string, is_header boolean"
+    return lines.where("trim(line_text) != ''").mapInArrow(mark_headers, schema)
+
+
 def _export_name() -> str:
     """SQL for the name of the export that a row was read from."""
     path = "_metadata.file_path"

@@ -7,10 +7,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from spendscape.plans import ingest
+from spendscape.session import default_options
 from spendscape.sources.exports import read_export, read_numbered_lines
 from tests import brute_force as brute
 from tests.awkward_tables import HEADER
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,50 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "reversed.csv").write_text(",".join(HEADER.split(",")[::-1]) + "\n1,2\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
         read_export(spark, str(tmp_path)).collect()
+
+
+def test_loading_and_validating_see_the_same_lines(spark, tmp_path, workspace):
+    # These lines are damaged on purpose.
+    sound = "A" + ",1" * 17
+    lines = [HEADER, "\t", "\f", "  ", "", sound + ",x" * 21_000, HEADER, sound]
+    (tmp_path / "odd.csv").write_text("\n".join(lines))
+    loaded = read_export(spark, str(tmp_path / "odd.csv")).collect()
+    expected = [("\t", None), ("\f", None), ("A", 1), ("CUST_ID", None), ("A", 1)]
+    assert [(row.cust_id, row.tenure) for row in loaded] == expected
+    ingest.quarantine_export(read_numbered_lines(spark, str(tmp_path / "odd.csv")), workspace)
+    assert workspace.reported("line_counts") == {"accepted": 1, "rejected": 4}
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_only_first_lines_are_headers_whatever_the_splits(spark, export_dir, by_name):
+    whole = read_export(spark, export_dir).toArrow()
+    small = {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with default_options(spark, small):
+        assert_same_rows(read_export(spark, export_dir, by_name).drop("id_position"), whole)
+
+
+def test_columns_can_be_found_by_the_header_of_each_file(spark, tmp_path, workspace):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    backwards = [HEADER.split(",")[::-1], [*map(str, range(17, 0, -1)), "R"]]
+    (folder / "a.csv").write_text("\n".join(",".join(line) for line in backwards))
+    (folder / "b.csv").write_text('branch,"Tenure",cust_id,TENURE\n7,6,"S, jr",9\n7,n/a\n')
+    (folder / "c.csv").write_text("balance\n2.5\n")
+    loaded = read_export(spark, str(folder), by_name=True)
+    assert rows_of(loaded.select("file_name", "id_position", "cust_id", "balance", "tenure")) == [
+        ("a.csv", 18, "R", 1.0, 17),
+        ("b.csv", 3, "S, jr", None, 6),
+        ("b.csv", 3, None, None, None),
+        ("c.csv", None, None, 2.5, None),
+    ]
+    checked = ingest.quarantine_export(read_numbered_lines(spark, str(folder)), workspace, True)
+    assert rows_of(checked.accepted) == [("a.csv", 2, "R", *range(1, 18))]
+    assert rows_of(checked.rejected.select("file_name", "line_no", "reason")) == [
+        ("b.csv", 2, "missing_value"),
+        ("b.csv", 3, "field_count"),
+        ("c.csv", 2, "missing_value"),
+    ]
