@@ -1,6 +1,11 @@
 """Customer segmentation on Spark: clean, scale, project, cluster, validate and report."""
 
-from spendscape.errors import InputError, MissingColumnsError, NotEnoughDataError
+from spendscape.errors import (
+    InputError,
+    MissingColumnsError,
+    NotConvergedError,
+    NotEnoughDataError,
+)
 from spendscape.models import Centers, Mixture, Projection, Segmenter
 from spendscape.plans.full_run import run_segmentation
 from spendscape.plans.segmentation import choose_k, fit_segmenter, label_rows, segment_table
@@ -12,6 +17,7 @@ __all__ = [
     "InputError",
     "MissingColumnsError",
     "Mixture",
+    "NotConvergedError",
     "NotEnoughDataError",
     "Projection",
     "Segmenter",
