@@ -41,6 +41,9 @@ _KNOWN_DIGEST = re.compile(
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _NAME_PART = re.compile(r"[0-9a-f]*|([A-Z]+|[A-Z]?[a-z]+([A-Z][a-z]{2,})*)\d*")
 
+# A long run is tokenized in slices, as the tokenizer's own stack overflows on a huge piece.
+_SLICE_CHARS = 1_000
+
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -123,14 +126,15 @@ class _Scanner:
     def redact_block(self, texts: pa.Array, placeholder: str) -> pa.Array:
         """The texts that change, and null for the others, which need not travel back."""
         rows = zip(texts, self.scan_block(texts).to_pylist())
-        changed = [splice(text.as_py(), spans, placeholder) if spans else None for text, spans in rows]
-        return pa.array(changed, texts.type)
+        masked = [splice(t.as_py(), spans, placeholder) if spans else None for t, spans in rows]
+        return pa.array(masked, texts.type)
 
     def _is_random(self, run: str) -> bool:
         parts = re.split(r"[/_+=-]", _UUID.sub("", run))
         if _KNOWN_DIGEST.fullmatch(run) or all(map(_NAME_PART.fullmatch, parts)):
             return False
-        return len(run) < self._limit * len(self._tokenizer.encode_ordinary(run))
+        slices = (run[at : at + _SLICE_CHARS] for at in range(0, len(run), _SLICE_CHARS))
+        return len(run) < self._limit * sum(map(len, map(self._tokenizer.encode_ordinary, slices)))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
