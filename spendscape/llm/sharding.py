@@ -55,7 +55,7 @@ def assign_shards(
     Namesakes of the new columns are replaced, others are kept, and an empty table stays empty.
     """
     identity = [column(name) for name in (key_col, *tie_cols)]
-    cell, before = unused_name(records, "cell"), unused_name(records, "before")
+    cell, offset = unused_name(records, "cell"), unused_name(records, "offset")
     placed = records.withColumns(
         {
             "shard": shard_of(column(key_col), weights),
@@ -64,12 +64,11 @@ def assign_shards(
     )
     counts = placed.groupBy("shard", cell).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(cell)) - F.col("count")
-    offsets = lookup_table(counts.select("shard", cell, earlier.alias(before)))
+    offsets = counts.select(F.struct("shard", cell, earlier.alias("earlier")).alias(offset))
     place = F.row_number().over(Window.partitionBy("shard", cell).orderBy(*identity))
-    numbered = placed.withColumn("slot", place)
-    joined = numbered.join(offsets, ["shard", cell], "left")
-    slotted = joined.withColumn("slot", F.col(before) + F.col("slot") - 1)
-    return slotted.select(*(column(name) for name in numbered.columns if name != cell))
+    same_cell = [F.col(name) == F.col(offset)[name] for name in ("shard", cell)]
+    joined = placed.withColumn("slot", place - 1).join(lookup_table(offsets), same_cell, "left")
+    return joined.withColumn("slot", F.col(offset)["earlier"] + F.col("slot")).drop(cell, offset)
 
 
 def write_shards(
