@@ -150,12 +150,13 @@ def counterfactuals(text: Column, identity_terms: Sequence[Sequence[str]]) -> Co
         return re.sub(r"\w+", lambda word: draw(stand_ins.get(word[0], [word[0]])), sentence)
 
     def pair_block(texts: pa.Array) -> pa.Array:
-        term = rf"\b({'|'.join(map(re.escape, stand_ins))})\b"
-        mentions = pc.match_substring_regex(texts, term.replace(r"\b", ""), ignore_case=True)
+        terms = "|".join(map(re.escape, stand_ins))
+        mentions = pc.match_substring_regex(texts, rf"(^|\PL)({terms})($|\PL)", ignore_case=True)
         rows = []
         for whole in pc.if_else(mentions, texts, "").fill_null("").to_pylist():
             sentences = dict.fromkeys(re.findall(r"\w[^.!?\n]*", whole.lower()))
-            rows.append([(found, swap(found)) for found in sentences if re.search(term, found)])
+            pairs = ((sentence, swap(sentence)) for sentence in sentences)
+            rows.append([pair for pair in pairs if pair[0] != pair[1]])
         return pa.array(rows, _PAIRS)
 
     return block_udf(pair_block, "array<struct<sentence: string, swapped: string>>")(text)
