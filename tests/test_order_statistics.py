@@ -63,9 +63,9 @@ def test_sketches_stay_close_once_they_have_to_forget_values(spark):
         assert row.estimate == approx(first + size * row.pct / 100, abs=0.001 * size)
 
 
-@pytest.mark.parametrize("one_in", [5_000, 20, 1], ids=["all frequent", "mixed", "all rare"])
-def test_tied_values_share_their_mean_rank(spark, monkeypatch, one_in):
-    monkeypatch.setattr(ranks, "FREQUENT_ONE_IN", one_in)
+@pytest.mark.parametrize("landmarks", [5_000, 20, 1], ids=["all frequent", "mixed", "all rare"])
+def test_tied_values_share_their_mean_rank(spark, monkeypatch, landmarks):
+    monkeypatch.setattr(ranks, "LANDMARK_ROWS", landmarks)
     values = pd.DataFrame({"a": RANDOM.normal(size=600).round(1).clip(0), "b": RANDOM.random(600)})
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
