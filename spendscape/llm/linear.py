@@ -1,5 +1,6 @@
 """Logistic regression on hashed features: tasks make sparse rows, and MLlib fits the weights."""
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from spendscape.session import cached
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 
-_ROWS_PER_TASK = 2_500
+_ROWS_PER_TASK = 4_000
 
 
 class SparseRows(NamedTuple):
@@ -67,7 +68,8 @@ def labelled_sample(
     """``text`` and ``label`` of at most ``max_rows`` labelled ids, drawn by a hash of the id.
 
     Only the labels 0 and 1 count. An id with several labels or texts takes the greatest of each.
-    The drawn ids are broadcast, so that only their texts are shuffled.
+    The drawn ids are broadcast, so that only their texts are shuffled, into no more tasks than
+    are worth starting for every step of a fit.
     """
     if not 0 < max_rows <= MAX_BROADCAST_ROWS:
         raise InputError(f"max_rows must be between 1 and {MAX_BROADCAST_ROWS}")
@@ -79,12 +81,8 @@ def labelled_sample(
     drawn = drawn.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     joined = texts.join(F.broadcast(drawn), "id")
-    return joined.groupBy("id", "label").agg(F.max("text").alias("text")).drop("id")
-
-
-def in_even_tasks(sample: DataFrame, n_rows: int) -> DataFrame:
-    """The sample in no more tasks than are worth starting for every step of a fit."""
-    return sample.repartition(n_rows // _ROWS_PER_TASK + 1)
+    sample = joined.groupBy("id", "label").agg(F.max("text").alias("text")).drop("id")
+    return sample.repartition(math.ceil(max_rows / _ROWS_PER_TASK))
 
 
 def fit_logistic(examples: DataFrame, **options: float | bool | str) -> tuple[np.ndarray, float]:

@@ -28,7 +28,6 @@ from spendscape.llm.linear import (
     count_hashes,
     feature_vectors,
     fit_logistic,
-    in_even_tasks,
     labelled_sample,
     sigmoid,
 )
@@ -124,7 +123,7 @@ def judge_quality(
 
 def _fit(sample: DataFrame, n_rows: int) -> QualityModel:
     vectors = feature_vectors(_features, N_FEATURES, "text")
-    examples = in_even_tasks(sample, n_rows).select(vectors.alias("features"), "label")
+    examples = sample.select(vectors.alias("features"), "label")
     options = {"regParam": 1 / n_rows, "standardization": False, "maxIter": 30, "tol": 1e-4}
     return QualityModel(*fit_logistic(examples, **options))
 

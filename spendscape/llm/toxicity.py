@@ -30,7 +30,6 @@ from spendscape.llm.linear import (
     count_hashes,
     feature_vectors,
     fit_logistic,
-    in_even_tasks,
     labelled_sample,
     sigmoid,
 )
@@ -102,7 +101,7 @@ def fit_toxicity_model(
         features, scales = _telling_features(sample)
         contrast = partial(_contrast, features, scales)
         vectors = feature_vectors(contrast, len(features) + 1, "text", "swapped", "label")
-        examples = in_even_tasks(texts, rows).select(vectors.alias("features"), "weight")
+        examples = texts.select(vectors.alias("features"), "weight")
         fitted, _ = fit_logistic(
             examples.withColumn("label", F.lit(1.0)),
             weightCol="weight",
