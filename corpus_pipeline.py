@@ -55,8 +55,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    return encode_texts(docs, read_ranks()).drop("text")
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
+
+    The ids are decoded and compared with the text before that is given up.
+    """
+    return encode_texts(docs, read_ranks(), verify=True).drop("text")
 
 
 STAGES = [

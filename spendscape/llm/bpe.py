@@ -30,16 +30,20 @@ _NO_MERGE, _END, _ABSORBED = 2**31 - 1, 2**31 - 2, -1
 _DECODE_FAN_IN = 32
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", verify: bool = False
+) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``, in place of any namesakes.
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own, without special tokens. A null or empty
     text has no tokens. Every row is encoded whole and by itself, whatever its length, repeats and
     other columns, and an empty table stays empty.
+
+    With ``verify``, tasks decode their ids again and fail unless that gives back the texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokens_by_id(ranks), merge_table(ranks)))
     encode = block_udf(
-        TreeEncoder.encode_block,
+        TreeEncoder.encode_verified if verify else TreeEncoder.encode_block,
         "array<int>",
         setup=lambda: TreeEncoder(*shared.value),
         block_size=4 << 20,
@@ -102,6 +106,13 @@ class TreeEncoder:
         ids, bounds = _flat(_once_each(self._encode_pieces, pieces))
         return lists(bounds[first_pieces], ids)
 
+    def encode_verified(self, texts: pa.Array) -> pa.ListArray:
+        """``encode_block``, once decoding has shown that nothing is lost."""
+        ids = self.encode_block(texts)
+        if not _decode_block(self._tokens, ids).equals(texts.cast(pa.binary())):
+            raise RuntimeError("the token ids do not decode to their text")
+        return ids
+
     def encode(self, strings: pa.Array) -> pa.ListArray:
         """The ids of each byte string: those of its halves, joined."""
         data, bounds = _bytes(strings)

@@ -77,6 +77,14 @@ def test_any_order_of_ranks_is_followed(tokens, texts):
     assert_like_tiktoken({token: rank for rank, token in enumerate(ordered)}, texts)
 
 
+def test_verifying_notices_ids_that_decode_to_another_text(ranks):
+    encoder = encoder_of(ranks)
+    ids = encoder.encode_verified(pa.array(["left", "", "right"]))
+    encoder.encode_block = lambda texts: ids
+    with pytest.raises(RuntimeError, match="do not decode"):
+        encoder.encode_verified(pa.array(["left", "", "wrong"]))
+
+
 def test_another_vocabulary():
     ranks = read_ranks(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     assert_like_tiktoken(ranks, [row[1] or "" for row in odd_rows()])
