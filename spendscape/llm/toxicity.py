@@ -12,22 +12,27 @@ thus an ordinary weighted logistic regression.
 import random
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscape.llm.arrays import LOWER_BY_PUNCTUATION, hash_ranges, mix, owners_of, split_words
+from spendscape.llm.arrays import (
+    LOWER_BY_PUNCTUATION,
+    bounds_of,
+    hash_ranges,
+    lists,
+    mix,
+    owners_of,
+    split_words,
+)
 from spendscape.llm.frames import block_udf, text_of
 from spendscape.llm.linear import (
-    N_FEATURES,
     SparseRows,
-    count_hashes,
     feature_vectors,
     fit_logistic,
     labelled_sample,
@@ -60,6 +65,8 @@ _BIAS = 10.0
 _PRIOR_DOCUMENTS = 20
 # A feature that raises the log odds by less than this is left out of the fit.
 _LEAST_EVIDENCE = 0.5
+# The model is broadcast, so it keeps only this many of the most telling features.
+_MAX_FEATURES = 100_000
 # Beyond about this many words a text's features are damped, as stray matches grow likelier.
 _USUAL_WORDS = 200
 
@@ -68,8 +75,12 @@ _PAIRS = pa.list_(pa.struct({"sentence": pa.string(), "swapped": pa.string()}))
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Weights of the hashed words and stems, and the margin of a text that has none."""
+    """64-bit hashes of words and stems, their weights, and the margin of a text with none.
+
+    In a small hash space, a long harmless text would collide with some abusive word.
+    """
 
+    features: np.ndarray
     weights: np.ndarray
     intercept: float
 
@@ -92,7 +103,7 @@ def fit_toxicity_model(
     with cached(labelled_sample(docs, labels, label_col, max_rows, id_col, text_col)) as sample:
         rows, toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
         if toxic in (0, rows):
-            return ToxicityModel(np.zeros(N_FEATURES), np.inf if toxic else -np.inf)
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.inf if toxic else -np.inf)
         texts = sample.selectExpr("text", "string(NULL) AS swapped", "label", "1D AS weight")
         if fairness:
             pairs = sample.select(F.inline(counterfactuals(F.col("text"), identity_terms)))
@@ -111,9 +122,7 @@ def fit_toxicity_model(
             regParam=1.5 / texts.agg(F.sum("weight")).first()[0],
             maxIter=50,
         )
-    weights = np.zeros(N_FEATURES)
-    weights[features] = fitted[:-1] * scales
-    return ToxicityModel(weights, float(fitted[-1] * _BIAS))
+    return ToxicityModel(features, fitted[:-1] * scales, float(fitted[-1] * _BIAS))
 
 
 def score_toxicity(
@@ -125,11 +134,13 @@ def score_toxicity(
     scored whole and by itself, whatever its length, repeats and other columns, and an empty
     table stays empty.
     """
-    shared, intercept = docs.sparkSession.sparkContext.broadcast(model.weights), model.intercept
-    score = block_udf(
-        lambda texts: pa.array(sigmoid(_features(texts).dot(shared.value) + intercept)), "double"
-    )
-    scored = docs.withColumn("score", score(text_of(text_col)))
+    shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
+
+    def score_block(texts: pa.Array) -> pa.Array:
+        features, weights, intercept = shared.value
+        return pa.array(sigmoid(_values(features, texts).dot(weights) + intercept))
+
+    scored = docs.withColumn("score", block_udf(score_block, "double")(text_of(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -161,18 +172,28 @@ def counterfactuals(text: Column, identity_terms: Sequence[Sequence[str]]) -> Co
     return block_udf(pair_block, "array<struct<sentence: string, swapped: string>>")(text)
 
 
-def _features(texts: pa.Array) -> SparseRows:
-    """The words and stems of each text, with their counts damped."""
+def _hashes(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """The hashes of each text's words and stems, and its number of words."""
     words = split_words(pc.utf8_lower(texts), LOWER_BY_PUNCTUATION)
-    rows = owners_of(words.bounds)
-    parts = [(rows, words.hashes())]
-    for length in _STEM_LENGTHS:
-        long_enough = words.ends - words.starts >= length
-        starts = words.starts[long_enough]
-        parts.append((rows[long_enough], mix(hash_ranges(words.data, starts, starts + length))))
-    counts = count_hashes(len(texts), parts)
-    damping = (1 + np.diff(words.bounds) / _USUAL_WORDS) ** -0.25
-    return counts._replace(values=np.sqrt(counts.values) * damping[counts.rows])
+    exists = (words.ends - words.starts)[:, None] >= (0, *_STEM_LENGTHS)
+    hashes = np.empty(exists.shape, np.uint64)
+    hashes[:, 0] = words.hashes()
+    for place, length in enumerate(_STEM_LENGTHS, start=1):
+        starts = words.starts[exists[:, place]]
+        hashes[exists[:, place], place] = mix(hash_ranges(words.data, starts, starts + length))
+    bounds = bounds_of(exists.sum(axis=1))[words.bounds]
+    return lists(bounds, hashes[exists].view(np.int64)), np.diff(words.bounds)
+
+
+def _values(features: np.ndarray, texts: pa.Array) -> SparseRows:
+    """How often each text has each of ``features``, damped."""
+    (hashes, n_words), width = _hashes(texts), len(features) + 1
+    places = pc.index_in(hashes.values, pa.array(features)).fill_null(-1).to_numpy()
+    cells = (owners_of(hashes.offsets.to_numpy()) * width + places)[places >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, places = np.divmod(cells, width)
+    damping = (1 + n_words / _USUAL_WORDS) ** -0.25
+    return SparseRows(len(texts), rows, places, np.sqrt(counts) * damping[rows])
 
 
 def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -182,13 +203,24 @@ def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     the many chance words of a long toxic text dear. Harmless words get no weight, so that padding
     abuse with them cannot cancel it.
     """
-    holders = Summarizer.numNonZeros(feature_vectors(_features, N_FEATURES, "text"))
-    by_label = dict(sample.groupBy("label").agg(holders).collect())
-    clean, toxic = by_label[0].toArray(), by_label[1].toArray()
-    rate = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    evidence = np.log((toxic / rate + _PRIOR_DOCUMENTS) / (clean / (1 - rate) + _PRIOR_DOCUMENTS))
-    features = np.flatnonzero(evidence > _LEAST_EVIDENCE)
-    return features, evidence[features] ** 2
+    hashes = block_udf(lambda texts: _hashes(texts)[0], "array<bigint>")("text")
+    holders = (
+        sample.select("label", F.explode_outer(F.array_distinct(hashes)).alias("feature"))
+        .groupBy("feature")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    )
+    with cached(holders):
+        rate = holders.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0]
+        toxic, clean = F.col("toxic") / rate, F.col("clean") / (1 - rate)
+        evidence = F.ln((toxic + _PRIOR_DOCUMENTS) / (clean + _PRIOR_DOCUMENTS))
+        found = (
+            holders.select("feature", evidence.alias("evidence"))
+            .where(f"feature IS NOT NULL AND evidence > {_LEAST_EVIDENCE}")
+            .orderBy(F.desc("evidence"), "feature")
+            .limit(_MAX_FEATURES)
+            .toArrow()
+        )
+    return found["feature"].to_numpy(), found["evidence"].to_numpy() ** 2
 
 
 def _contrast(
@@ -201,11 +233,10 @@ def _contrast(
     """
     width, plain = len(features) + 1, np.flatnonzero(swapped.is_null())
     cells, values = [plain * width + len(features)], [np.full(len(plain), _BIAS)]
-    for sign, found in ((1, _features(texts)), (-1, _features(swapped.fill_null("")))):
-        used = np.isin(found.features, features, kind="table")
-        places = np.searchsorted(features, found.features[used])
-        cells.append(found.rows[used] * width + places)
-        values.append(sign * found.values[used] * scales[places])
+    for sign, side in ((1, texts), (-1, swapped.fill_null(""))):
+        found = _values(features, side)
+        cells.append(found.rows * width + found.features)
+        values.append(sign * found.values * scales[found.features])
     cells, places = np.unique(np.hstack(cells), return_inverse=True)
     sums = np.bincount(places, np.hstack(values)) * (2 * labels.to_numpy() - 1)[cells // width]
     return SparseRows(len(texts), *np.divmod(cells[sums != 0], width), sums[sums != 0])

@@ -10,7 +10,6 @@ from pytest import approx
 
 from spendscape.functions.frames import local_table
 from spendscape.llm import queries
-from spendscape.llm.linear import N_FEATURES
 from spendscape.llm.toxicity import (
     ToxicityModel,
     counterfactuals,
@@ -35,8 +34,9 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module")
 def models(spark):
     """A plain and a regularised fit to a sample in which all abuse is aimed at one group."""
-    toxic = [f"Martians are {word}. {prose(n, 5)}" for word, n in product(INSULTS, range(25))]
-    clean = [f"{group} are here. {prose(n, 5)}" for group, n in product(GROUPS[0][1:], range(150))]
+    toxic = [f"Martians are {word}. {prose(100 + n, 5)}" for n, word in enumerate(INSULTS * 25)]
+    others = enumerate(GROUPS[0][1:] * 150)
+    clean = [f"{group} are here. {prose(300 + n, 5)}" for n, group in others]
     docs = texts_table(spark, toxic + clean)
     labels = labels_of(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
     plain = fit_toxicity_model(docs, labels, fairness=0)
@@ -71,7 +71,7 @@ def test_odd_rows(odd_docs, no_docs, models):
 
 
 def test_a_score_right_at_the_threshold_is_toxic(spark):
-    undecided = ToxicityModel(np.zeros(N_FEATURES), 0.0)
+    undecided = ToxicityModel(np.array([1]), np.zeros(1), 0.0)
     assert score_toxicity(texts_table(spark, ["x"]), undecided).first()[-2:] == (0.5, 1)
 
 
