@@ -1,6 +1,6 @@
-"""Several fits to different parts of the same cached points, advancing in the same passes."""
+"""Several independent fits to the same cached points, advancing in the same passes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from threading import Lock
@@ -16,23 +16,37 @@ Result = TypeVar("Result")
 Select = Callable[[np.ndarray], np.ndarray]
 
 
+def in_shared_passes(points: Points, work: Callable, items: Collection) -> dict:
+    """Map each item to ``work(points, item)``, in as many passes as the slowest needs alone."""
+    passes = _JointPasses(points, len(items))
+    shared = _View(points.rows, route=passes.request)
+
+    def take_part(item: object) -> object:
+        try:
+            return work(shared, item)
+        finally:
+            passes.leave()
+
+    return run_concurrently(points.rows.sparkSession, take_part, items)
+
+
 def fit_parts(
     points: Points, parts: Sequence[tuple[DataFrame, Select]], fit: Callable[[Points], Result]
 ) -> list[Result]:
-    """``fit`` of each part, in as many passes over ``points`` as the slowest needs alone.
+    """``fit`` of each part of ``points``, in shared passes.
 
     A part is given as its rows, and as the function that picks the same points from a block.
     """
-    passes = _JointPasses(points, len(parts))
 
-    def fit_part(number: int) -> Result:
+    def fit_part(shared: Points, number: int) -> Result:
         rows, select = parts[number]
-        try:
-            return fit(_Part(rows, select=select, passes=passes))
-        finally:
-            passes.leave()
 
-    return list(run_concurrently(points.rows.sparkSession, fit_part, range(len(parts))).values())
+        def route(summarise: Summarise, merge: Merge) -> Summary:
+            return shared.summarise(lambda block: summarise(select(block)), merge)
+
+        return fit(_View(rows, route=route))
+
+    return list(in_shared_passes(points, fit_part, range(len(parts))).values())
 
 
 class _JointPasses:
@@ -73,10 +87,10 @@ class _JointPasses:
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class _Part(Points):
-    select: Select
-    passes: _JointPasses
+class _View(Points):
+    """Points whose passes go by another route."""
+
+    route: Callable[[Summarise, Merge], Summary]
 
     def summarise(self, summarise: Summarise, merge: Merge = np.add) -> Summary:
-        select = self.select
-        return self.passes.request(lambda block: summarise(select(block)), merge)
+        return self.route(summarise, merge)

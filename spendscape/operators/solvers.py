@@ -1,13 +1,13 @@
 """Choosing the fitting routine that a job's settings ask for."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from spendscape.models import Clustering
 from spendscape.operators import gaussians, kmeans, mllib
 from spendscape.operators.gaussians import MixtureFit
 from spendscape.operators.kmeans import KMeansFit
 from spendscape.operators.passes import Points
-from spendscape.session import run_concurrently
+from spendscape.operators.shared_passes import in_shared_passes
 from spendscape.settings import Settings
 
 METHODS = ("kmeans", "gmm")
@@ -35,8 +35,7 @@ def fit_clustering(points: Points, method: str, settings: Settings) -> Fit:
 
 
 def fit_side_by_side(
-    points: Points, methods: Iterable[str], settings: Settings
+    points: Points, methods: Collection[str], settings: Settings
 ) -> dict[str, Clustering]:
-    """The model of each method. Their passes overlap, so neither waits for the other's."""
-    spark = points.rows.sparkSession
-    return run_concurrently(spark, lambda m: fit_clustering(points, m, settings).model, methods)
+    """The model of each method, fitted in the same passes."""
+    return in_shared_passes(points, lambda p, m: fit_clustering(p, m, settings).model, methods)

@@ -21,10 +21,10 @@ from spendscape.operators.agreement import (
 )
 from spendscape.operators.passes import Points, cached_points
 from spendscape.operators.sampling import TRAIN, side_by_row
+from spendscape.operators.shared_passes import in_shared_passes
 from spendscape.operators.solvers import METHODS, fit_clustering, fit_side_by_side
 from spendscape.operators.spending import segments_by_mean
 from spendscape.plans.segmentation import training_rows
-from spendscape.session import run_concurrently
 from spendscape.settings import DEFAULTS, Settings
 from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
@@ -96,15 +96,20 @@ def refit_on_training_rows(
     models: Mapping[str, Clustering], all_points: Points, split: Split, settings: Settings
 ) -> dict[str, Holdout]:
     """Test each method's model of ``all_points`` against a fresh fit to the training rows."""
-    with cached_points(split.rows.where(F.col("side") == TRAIN), split.columns) as training:
 
-        def test(method: str) -> Holdout:
-            full, refit = models[method], fit_clustering(training, method, settings).model
-            (overall,) = count_overlaps(all_points, full, [refit])
-            (trained,) = count_overlaps(training, full, [refit])
-            return Holdout(full, refit, trained, overall - trained)
+    def train(training: Points, method: str) -> tuple[Clustering, np.ndarray]:
+        refit = fit_clustering(training, method, settings).model
+        return refit, count_overlaps(training, models[method], [refit])[0]
 
-        return run_concurrently(split.rows.sparkSession, test, models)
+    with cached_points(split.rows.where(F.col("side") == TRAIN), split.columns) as points:
+        refits = in_shared_passes(points, train, models)
+
+    def test(everyone: Points, method: str) -> Holdout:
+        refit, trained = refits[method]
+        (overall,) = count_overlaps(everyone, models[method], [refit])
+        return Holdout(models[method], refit, trained, overall - trained)
+
+    return in_shared_passes(all_points, test, models)
 
 
 def run_holdout(
