@@ -36,7 +36,8 @@ class Table:
         self.spark = spark
         self.folder = folder
         self._log = DocumentLog(spark, f"{folder}/_versions")
-        self._written: set[str] = set()
+        # For each folder that this object wrote, the last version that names it.
+        self._last_named: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -60,13 +61,13 @@ class Table:
         A DataFrame that was read from an older version fails afterwards. Folders of earlier runs
         are never removed.
         """
-        newest = self._log.newest_version()
-        kept = map(self._log.read, range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1))
-        unused = self._written - {layer["name"] for version in kept for layer in version["layers"]}
-        for name in unused:
-            files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
-            files.delete(path, True)
-        self._written -= unused
+        oldest_kept = self._log.newest_version() - max(keep_versions, 1) + 1
+        in_use = self.data_folders() if self._last_named else []
+        for name, version in list(self._last_named.items()):
+            if version < oldest_kept and f"{self.folder}/{name}" not in in_use:
+                files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+                files.delete(path, True)
+                del self._last_named[name]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame.
@@ -90,8 +91,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
-        layer = self._write(rows, partition_by)
-        self._log.append({"schema": rows.schema.jsonValue(), "layers": [layer]})
+        self._commit(rows.schema, [self._write(rows, partition_by)])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Merge ``rows`` so that each key keeps its row that is greatest in ``order``.
@@ -115,14 +115,14 @@ class Table:
         outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         kept = next(outgrown, len(layers))
         absorbed = [self._read_layer(layer, rows.schema) for layer in layers[kept:]]
-        self._log.append(
-            {
-                "schema": rows.schema.jsonValue(),
-                "key": list(key),
-                "order": list(order),
-                "layers": [*layers[:kept], self._write(_merged([*absorbed, rows], key, order))],
-            }
-        )
+        merged = self._write(_merged([*absorbed, rows], key, order))
+        self._commit(rows.schema, [*layers[:kept], merged], key=list(key), order=list(order))
+
+    def _commit(self, schema: StructType, layers: list[dict], **merge_rule: list[str]) -> None:
+        """Make ``layers`` current; the last of them has just been written."""
+        self._log.append({"schema": schema.jsonValue(), "layers": layers, **merge_rule})
+        own = [layer["name"] for layer in layers if layer["name"] in self._last_named]
+        self._last_named |= dict.fromkeys([*own, layers[-1]["name"]], self._log.newest_version())
 
     def _current(self) -> dict:
         version = self._log.latest()
@@ -132,7 +132,6 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         name = f"data-{uuid.uuid4().hex}"
-        self._written.add(name)
         write_parquet(rows, f"{self.folder}/{name}", partition_by)
         files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
         return {"name": name, "bytes": files.getContentSummary(path).getLength()}
