@@ -12,6 +12,8 @@ _BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav "
     "ol p pre section summary table td th tr ul".split()
 )
+# Elements whose end tag may be left out before the next of their kind.
+_SIBLING_TAGS = frozenset("dd dt li td th tr".split())
 # Elements without content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never shown as text. That of the first group is not even markup.
@@ -49,7 +51,7 @@ class Context(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Text between block-level tags, the share of it inside links, and where it begins."""
+    """Text between block-level tags, the share of it inside links, and its main context."""
 
     text: str
     link_density: float
@@ -67,7 +69,7 @@ def text_blocks(page: str) -> list[Block]:
         if sized:
             linked = sum(size for size, context in sized if context.in_link)
             text = " ".join("".join(text for text, _ in pieces).split())
-            blocks.append(Block(text, linked / sum(size for size, _ in sized), sized[0][1]))
+            blocks.append(Block(text, linked / sum(size for size, _ in sized), max(sized)[1]))
         pieces = []
     return blocks
 
@@ -75,6 +77,13 @@ def text_blocks(page: str) -> list[Block]:
 def _pieces(page: str) -> Iterator[tuple[str, Context] | None]:
     """Visible text with its context, and ``None`` wherever a block ends."""
     stack, open_tags, position = [("", Context())], Counter(), 0
+
+    def close(wanted: str) -> None:
+        closed = None
+        while open_tags[wanted] and closed != wanted:
+            closed = stack.pop()[0]
+            open_tags[closed] -= 1
+
     while True:
         markup = _MARKUP.search(page, position)
         text, context = page[position : markup.start() if markup else None], stack[-1][1]
@@ -88,27 +97,21 @@ def _pieces(page: str) -> Iterator[tuple[str, Context] | None]:
         elif tag == "br":
             yield " ", context
 
-        if open_tags[tag] and (markup["closes"] or _ends_its_like(tag, stack[-1][0])):
-            closed = None
-            while closed != tag:
-                closed = stack.pop()[0]
-                open_tags[closed] -= 1
+        if tag in _BLOCK_TAGS:
+            close("p")
+        if markup["closes"] or tag == "a" or tag in _SIBLING_TAGS and tag == stack[-1][0]:
+            close(tag)
         if not tag or markup["closes"] or tag in _VOID_TAGS or _closes_itself(markup):
             continue
         if tag in _RAW_TAGS:
             end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, position)
             position = end.start() if end else len(page)
         else:
-            stack.append((tag, _inside(context, tag, markup["attributes"])))
+            stack.append((tag, _inside(stack[-1][1], tag, markup["attributes"])))
             open_tags[tag] += 1
     yield None
 
 
-def _ends_its_like(tag: str, innermost: str) -> bool:
-    """Whether opening ``tag`` closes the open element of that name."""
-    return tag in ("a", "p") or tag == innermost and tag in ("dd", "dt", "li", "td", "th", "tr")
-
-
 def _closes_itself(markup: re.Match) -> bool:
     return markup["attributes"][-2:] in ("/", " /", '"/', "'/")
 

@@ -45,6 +45,13 @@ def test_blocks(page, blocks):
     assert [block.text for block in text_blocks(page)] == blocks
 
 
+def test_elements_without_end_tags_pass_no_hints_on():
+    page = """<p class="notice">a<article><p>b<div class="ad"><p>c</div>
+        <ul><li class="share">d<li>e</ul><p><i class="social">f</i> and more</article>"""
+    hints = [(b.context.in_article, b.context.in_furniture) for b in text_blocks(page)]
+    assert hints == [(0, 1), (1, 0), (1, 1), (1, 1), (1, 0), (1, 0)]
+
+
 def test_link_density():
     blocks = text_blocks('<p><a href="/">abc</a> d<p><a name="anchor">e</a>')
     assert [block.link_density for block in blocks] == [0.75, 0]
