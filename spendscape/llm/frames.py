@@ -93,7 +93,11 @@ def lookup_table(table: DataFrame) -> DataFrame:
     A larger one is shuffled. As it is then read from files rather than from an aggregation,
     adaptive execution can split the partitions of the other side's hot keys.
     """
-    stored = materialize(table)
+    return broadcast_if_few(materialize(table))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width rows for broadcast, if a count shows it to be small."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

@@ -2,10 +2,11 @@
 
 1. One scan sketches every text. Documents with equal sets collapse into their smallest id.
 2. Sketches are cut into bands, and documents that agree on a band share a bucket.
-3. Every member of a bucket is verified against one pivot: n - 1 pairs for n members.
-4. A bucket whose members now lie in one component is settled. In the others, two members may be
-   linked although neither is linked with the pivot. Such links are found exactly, through the
-   members' rarest shingles (the prefix and position filters of Xiao et al., 2008).
+3. Each bucket's most central member is its pivot. A document is verified against the few pivots
+   with which it shares the most bands.
+4. A bucket whose members now lie in one component is settled. In the others, any two members may
+   still be linked. Such links are found exactly, through the members' rarest shingles (the prefix
+   and position filters of Xiao et al., 2008).
 
 No bucket is gathered, capped or paired out, so a passage or a family of copies may span a third
 of the corpus.
@@ -24,6 +25,7 @@ from spendscape.llm.arrays import lists, structs
 from spendscape.llm.components import connected_components
 from spendscape.llm.frames import (
     block_udf,
+    broadcast_if_few,
     column,
     lookup_table,
     stored_result,
@@ -34,6 +36,8 @@ from spendscape.llm.frames import (
 from spendscape.llm.sketches import band_keys, set_digests, shingle_sets, similarity_sketches
 from spendscape.sources.scratch import materialize
 
+# Pivots that a document is verified against before step 4 takes over.
+_PIVOTS_TRIED = 4
 # The holders of a shingle are tried as partners in waves, each this many times the one before.
 _WAVE_GROWTH = 64
 
@@ -119,13 +123,17 @@ def drop_near_duplicates(
 def _label(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(with_fields(texts, _sketch(similarity)).drop("text"))
     classed = _with_originals(sketches)
-    spokes = materialize(_pivot_pairs(classed.where("doc_id = original AND size > 0")))
-    paired = lookup_table(spokes.selectExpr("explode(array(doc_id, other)) AS doc_id").distinct())
+    crowded = materialize(_shared_buckets(classed.where("doc_id = original AND size > 0")))
+    spokes = materialize(_pivot_pairs(crowded))
+    paired = broadcast_if_few(crowded.select("doc_id"))
     candidates = texts.join(paired, "doc_id", "left_semi").distinct()
     sets = materialize(with_fields(candidates, _shingle_set(similarity)).drop("text"))
 
     same_id = classed.where("doc_id != original").select("doc_id", "original")
-    links = _verified(spokes, sets, similarity).union(same_id)
+    likeliest_first = Window.partitionBy("doc_id").orderBy(F.desc("bands"), "other")
+    ranked = spokes.withColumn("place", F.row_number().over(likeliest_first))
+    tried = ranked.where(F.col("place") <= _PIVOTS_TRIED)
+    links = _verified(tried, sets, similarity).union(same_id)
     roots = lookup_table(connected_components(links))
     unsettled = lookup_table(_unsettled_members(spokes, roots))
     roots = _link_the_rest(sets.join(unsettled, "doc_id", "left_semi"), roots, similarity)
@@ -167,14 +175,27 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     return joined.withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _pivot_pairs(originals: DataFrame) -> DataFrame:
-    """Each bucket's members with ``other``, its pivot. A hash picks another in each bucket."""
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """Per document, the ``buckets`` that it shares, if any, and their total size ``company``."""
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("other"), F.count("*").alias("n")
+    shared = lookup_table(members.groupBy("bucket").count().where("count > 1"))
+    return (
+        members.join(shared, "bucket")
+        .groupBy("doc_id")
+        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
-    pivots = lookup_table(buckets.where("n > 1").drop("n"))
-    return members.join(pivots, "bucket").where("doc_id != other").drop("bucket").distinct()
+
+
+def _pivot_pairs(crowded: DataFrame) -> DataFrame:
+    """Each document with the pivot ``other`` of its buckets, and in how many ``bands``.
+
+    The member with the most company is nearest to the text that a family was copied from.
+    """
+    members = crowded.select("doc_id", "company", F.explode("buckets").alias("bucket"))
+    central = F.max(F.struct("company", "doc_id"))["doc_id"]
+    pivots = lookup_table(members.groupBy("bucket").agg(central.alias("other")))
+    pairs = members.join(pivots, "bucket").where("doc_id != other")
+    return pairs.groupBy("doc_id", "other").agg(F.count("*").alias("bands"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
