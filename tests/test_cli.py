@@ -51,6 +51,10 @@ def test_the_segments_of_a_run_can_be_described(command, workspace, export_dir):
     rich = labelled[low & (labelled.balance >= labelled.balance.quantile(0.75))]
     assert sorted(listed.cust_id[listed.high_balance_low_spend]) == sorted(rich.cust_id) != []
 
+    assert command("rules", export_dir, workspace.models("gmm").folder, options="--by-name") == 0
+    rules = workspace.table("segment_rules").read().collect()
+    assert sum(rule.holders for rule in rules) == len(labelled)
+
     assert command("segment", export_dir, options="--axes 1") == 0
     assert command("describe") == 1
 
