@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscape.llm.arrays import binaries, bounds_of, expand_ranges, join_bytes, lists, row_sums
@@ -46,7 +46,6 @@ def encode_texts(
         TreeEncoder.encode_verified if verify else TreeEncoder.encode_block,
         "array<int>",
         setup=lambda: TreeEncoder(*shared.value),
-        block_size=4 << 20,
     )
     encoded = docs.withColumn("token_ids", encode(text_of(text_col)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -59,9 +58,14 @@ def decode_tokens(
 
     A null or empty list gives no bytes. A null or unknown id gives those of U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens_by_id(ranks))
-    decode = block_udf(_decode_block, "binary", lambda: shared.value, block_size=1 << 16)
-    return encoded.withColumn("decoded", decode(column(ids_col)))
+    decoded = decoded_bytes(encoded.sparkSession, ranks, column(ids_col))
+    return encoded.withColumn("decoded", decoded)
+
+
+def decoded_bytes(spark: SparkSession, ranks: dict[bytes, int], ids: Column) -> Column:
+    """``decode_tokens`` as a column. UDFs of one ``select`` share a single Python worker."""
+    shared = spark.sparkContext.broadcast(tokens_by_id(ranks))
+    return block_udf(_decode_block, "binary", lambda: shared.value, block_size=1 << 16)(ids)
 
 
 def packed_ids(ids: Column) -> Column:

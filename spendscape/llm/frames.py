@@ -71,6 +71,8 @@ def block_udf(
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in row_blocks(arguments[0], block_size, block_rows):
                 yield work(*(argument[rows] for argument in arguments))
+            # Workers are reused, and would otherwise keep the peak memory of every earlier stage.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, return_type)
 

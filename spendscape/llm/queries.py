@@ -8,7 +8,7 @@ as digests, so that two runs are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscape.llm.bpe import decode_tokens, encode_texts, packed_ids
+from spendscape.llm.bpe import decoded_bytes, encode_texts, packed_ids
 from spendscape.llm.chunk_dedup import remove_repeated_passages
 from spendscape.llm.decontamination import find_contamination
 from spendscape.llm.html_extraction import example_pages, extract_main_text, fit_block_tree
@@ -48,12 +48,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens and digests of their ids and decoded bytes."""
-    ranks = read_ranks()
-    return decode_tokens(encode_texts(_documents(spark, data_dir), ranks), ranks).select(
+    ranks, ids = read_ranks(), F.col("token_ids")
+    return encode_texts(_documents(spark, data_dir), ranks).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(spark, ranks, ids), 256).alias("decoded_sha256"),
     )
 
 
