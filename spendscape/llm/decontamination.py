@@ -49,7 +49,7 @@ class Search(NamedTuple):
     """
 
     window_words: int = 10
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 2 << 20
     benchmark_bytes: int = 16 << 20
 
 
