@@ -31,14 +31,20 @@ def read_whole(field: str, plain: str, data_type: str = "int") -> str:
 
     ``plain`` is a condition that may hold only where ``only_digits`` holds for the field.
     """
-    return f"try_cast(if({plain} OR {field} RLIKE {_WHOLE_NUMBER}, {field}, NULL) AS {data_type})"
+    return _cast_if_matching(field, plain, _WHOLE_NUMBER, data_type)
 
 
 def read_double(field: str, plain: str) -> str:
     """``NaN`` or a decimal number as a double; null for other text and infinite on overflow."""
-    return f"try_cast(if({plain} OR {field} RLIKE {_DECIMAL_OR_NAN}, {field}, NULL) AS double)"
+    return _cast_if_matching(field, plain, _DECIMAL_OR_NAN, "double")
 
 
 def in_range(value: str) -> str:
     """True for a result of ``read_whole`` or ``read_double`` that is a number or NaN."""
     return f"abs(double({value})) != double('inf')"
+
+
+def _cast_if_matching(field: str, plain: str, pattern: str, data_type: str) -> str:
+    """Empty fields are kept from the cast, where each would cost an exception."""
+    readable = f"{plain} AND {field} != '' OR {field} RLIKE {pattern}"
+    return f"try_cast(if({readable}, {field}, NULL) AS {data_type})"

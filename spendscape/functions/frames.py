@@ -42,10 +42,12 @@ def with_costly_sql(table: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """``with_sql`` for long expressions, which are then computed only once per row.
 
     Spark pushes a filter below a projection by pasting in each column's whole expression at
-    every mention. Columns that come out of a one-row generator are never pasted.
+    every mention. Columns that come out of a one-row generator are never pasted. They are computed
+    before it, since a generator's own expressions are interpreted once they outgrow one method.
     """
-    generator = f"inline(array(struct({', '.join(_aliased(expressions))})))"
-    return table.selectExpr(*_others(table, expressions), generator)
+    computed = with_sql(table, expressions)
+    generator = f"inline(array(struct({', '.join(map(sql.quote, expressions))})))"
+    return computed.selectExpr(*_others(computed, expressions), generator)
 
 
 def long_form(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

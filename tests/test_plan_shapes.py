@@ -5,6 +5,7 @@ import re
 import pytest
 
 from spendscape.queries.listing import all_queries
+from spendscape.sources.exports import read_export
 from tests.support import physical_plan
 
 
@@ -22,6 +23,12 @@ def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(plan_of, name):
     assert not re.search("Exchange|Python|Arrow", plan_of(name))
 
 
+def test_csv_fields_are_parsed_by_methods_small_enough_to_compile(spark, export_dir, capsys):
+    read_export(spark, export_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8_000
+
+
 def test_quantile_thresholds_reach_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of("high_limit_low_spend"))
     assert "LessThanOrEqual(purchases" in pushed and "GreaterThanOrEqual(credit_limit" in pushed
