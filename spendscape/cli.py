@@ -30,8 +30,8 @@ from spendscape.session import start_session
 from spendscape.settings import DEFAULTS, SOLVERS, Settings
 from spendscape.sources.exports import read_numbered_lines
 from spendscape.sources.workspace import Workspace
-from spendscape.streaming.runtime import watch_exports
-from spendscape.streaming.scoring import ingest_exports, totals_by_export
+from spendscape.streaming.runtime import watch_export_lines, watch_exports
+from spendscape.streaming.scoring import ingest_exports, ingest_exports_by_name, totals_by_export
 
 Command = Callable[[Namespace, Workspace], DataFrame]
 
@@ -136,8 +136,10 @@ def _rules(options: Namespace, workspace: Workspace) -> DataFrame:
 def _watch(options: Namespace, workspace: Workspace) -> DataFrame:
     """Score each new CSV export in a folder exactly once, by a saved model."""
     model = scoring.load_model(workspace.spark, options.model)
-    exports = watch_exports(workspace.spark, options.csv)
-    return totals_by_export(ingest_exports(exports, model, workspace, options.every).result())
+    watch = watch_export_lines if options.by_name else watch_exports
+    take_in = ingest_exports_by_name if options.by_name else ingest_exports
+    job = take_in(watch(workspace.spark, options.csv), model, workspace, options.every)
+    return totals_by_export(job.result())
 
 
 def _merge(options: Namespace, workspace: Workspace) -> DataFrame:
@@ -243,7 +245,7 @@ def _parser() -> ArgumentParser:
     add("rules", _rules, ["customers", "model"], table, schema, key)
     add("merge", _merge, ["customers", "feed", "model"], table, schema)
     add("segment-ledger", _segment_ledger, ["ledger", "accounts"], method, key, fit)
-    add("watch", _watch, ["csv", "model"]).add_argument(
+    add("watch", _watch, ["csv", "model"], names).add_argument(
         "--every", help="keep running and look again at this interval, such as '1 minute'"
     )
     add("query", _query, ["data_dir"]).add_argument(

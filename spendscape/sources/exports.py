@@ -41,9 +41,13 @@ def read_export(spark: SparkSession, path: str, by_name: bool = False) -> DataFr
     file's own header says where its columns are instead: case and unknown columns are ignored,
     absent ones are null, and ``id_position`` gives the place of the id from 1.
     """
-    if not by_name:
-        return load_typed(spark.read, path)
-    lines = _filled_lines(spark.read, path)
+    if by_name:
+        return typed_by_header(filled_lines(spark.read, path))
+    return load_typed(spark.read, path)
+
+
+def typed_by_header(lines: DataFrame) -> DataFrame:
+    """The rows of ``read_export`` by name, from the ``filled_lines`` of whole files."""
     arranged = arrange_by_header(lines.where("NOT is_header"), lines.where("is_header"), "file")
     return with_holder_columns(arranged).select("file_name", "id_position", *HOLDER_COLUMNS)
 
@@ -52,7 +56,7 @@ def load_typed(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """``read_export`` through a batch or streaming reader that may carry further options."""
     refusal = "raise_error('the header does not conform to the holder table in ' || file_name)"
     is_data = f"if(is_header, if({_HEADER_NAMES} = {_HOLDER_NAMES}, false, {refusal}), true)"
-    lines = _filled_lines(reader, path).where(is_data)
+    lines = filled_lines(reader, path).where(is_data)
     split = lines.selectExpr("file_name", f"{split_fields('line_text')} AS fields")
     return with_holder_columns(split).select("file_name", *HOLDER_COLUMNS)
 
@@ -120,7 +124,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _filled_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def filled_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines with more than spaces: ``file_name``, ``file``, ``line_text`` and ``is_header``.
 
     ``file`` is a hash of the path. No Spark expression can tell a file's first line in a stream,

@@ -104,7 +104,14 @@ class Table:
         """Put ``rows`` in place of all stored rows that have one of their keys."""
         self._add_layer(rows, key, [])
 
-    def _add_layer(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the ``rows`` of a numbered batch, unless that batch or a later one has been added."""
+        if not self.exists() or self._current().get("batch", -1) < batch:
+            self._add_layer(rows, [], [], batch=batch)
+
+    def _add_layer(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], **progress: int
+    ) -> None:
         """Write ``rows`` as a layer over the stored ones.
 
         A layer is rewritten only once those above it are as large together. So small deliveries
@@ -116,11 +123,12 @@ class Table:
         kept = next(outgrown, len(layers))
         absorbed = [self._read_layer(layer, rows.schema) for layer in layers[kept:]]
         merged = self._write(_merged([*absorbed, rows], key, order))
-        self._commit(rows.schema, [*layers[:kept], merged], key=list(key), order=list(order))
+        merge_rule = {"key": list(key), "order": list(order)}
+        self._commit(rows.schema, [*layers[:kept], merged], **merge_rule, **progress)
 
-    def _commit(self, schema: StructType, layers: list[dict], **merge_rule: list[str]) -> None:
+    def _commit(self, schema: StructType, layers: list[dict], **details: list[str] | int) -> None:
         """Make ``layers`` current; the last of them has just been written."""
-        self._log.append({"schema": schema.jsonValue(), "layers": layers, **merge_rule})
+        self._log.append({"schema": schema.jsonValue(), "layers": layers, **details})
         own = [layer["name"] for layer in layers if layer["name"] in self._last_named]
         self._last_named |= dict.fromkeys([*own, layers[-1]["name"]], self._log.newest_version())
 
@@ -141,11 +149,14 @@ class Table:
 
 
 def _merged(layers: Sequence[DataFrame], key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, its greatest row in ``order``, or without one all its rows in the newest layer."""
+    """Per key, its greatest row in ``order``, or without one all its rows in the newest layer.
+
+    Without a key, the rows of all layers count.
+    """
     if order:
         return latest_rows(reduce(DataFrame.unionByName, layers), key, order)
-    if len(layers) == 1:
-        return layers[0]
+    if len(layers) == 1 or not key:
+        return reduce(DataFrame.unionByName, layers)
     aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(layers)))
     place = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
     placed = reduce(DataFrame.unionByName, aged).withColumn("_place", place)

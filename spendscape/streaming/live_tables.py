@@ -17,10 +17,7 @@ from spendscape.operators.timeline import PERIOD_KEY
 from spendscape.schema import KEY, RECENCY_ORDER, VERSION_ORDER
 from spendscape.sources.scratch import discarding_intermediates, materialize
 from spendscape.sources.workspace import Workspace
-from spendscape.streaming.runtime import StreamJob, first_arrivals, start
-
-# A running stream removes what it wrote once this many newer versions of a table exist.
-KEPT_VERSIONS = 100
+from spendscape.streaming.runtime import KEPT_VERSIONS, StreamJob, first_arrivals, start
 
 _MEASURES = ("purchases", "balance", "credit_limit")
 _SUM_KEY = ("period_end", "segment", "slot", "exponent")

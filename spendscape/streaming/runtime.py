@@ -12,12 +12,15 @@ from pyspark.sql.types import StructType
 
 from spendscape.session import WIDE_ROW_OPTIONS, default_options
 from spendscape.sources.documents import hadoop_path
-from spendscape.sources.exports import load_typed
+from spendscape.sources.exports import filled_lines, load_typed
 from spendscape.sources.workspace import Workspace
 
 # A backlog is worked off in batches of this much input, each committed on its own.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# A running stream removes what it wrote once this many newer versions of a table exist.
+KEPT_VERSIONS = 100
+
 # By default Spark skips a file that is over a week older than the newest it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -62,6 +65,13 @@ def watch_exports(
     return load_typed(_reader(spark, max_batch_bytes), folder)
 
 
+def watch_export_lines(
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The unparsed lines of the CSV exports that are or arrive in ``folder``, headers marked."""
+    return filled_lines(_reader(spark, max_batch_bytes), folder)
+
+
 def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
     """Each ``row_id`` once, however late its copies come.
 

@@ -7,11 +7,14 @@ Parquet sink. One commit covers both, and the input is read once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscape.functions.frames import local_table
 from spendscape.models import ModelPair, Segmenter
 from spendscape.operators.cleaning import is_usable
 from spendscape.schema import FEATURES, KEY, NO_SEGMENT
+from spendscape.sources.exports import typed_by_header
+from spendscape.sources.scratch import discarding_intermediates
 from spendscape.sources.workspace import Workspace
-from spendscape.streaming.runtime import StreamJob, first_arrivals, start
+from spendscape.streaming.runtime import KEPT_VERSIONS, StreamJob, first_arrivals, start
 
 SCORED, SET_ASIDE = "scored", "set_aside"
 
@@ -20,11 +23,28 @@ def ingest_exports(
     exports: DataFrame, model: Segmenter, workspace: Workspace, every: str | None = None
 ) -> StreamJob:
     """Append each row of ``watch_exports`` with its ``segment``, or ``NO_SEGMENT`` if set aside."""
-    segment = F.when(F.col("status") == SCORED, F.col("segment")).otherwise(NO_SEGMENT)
-    rows = model.score(_with_status(exports)).select(
-        *exports.columns, segment.alias("segment"), "status"
-    )
-    return _append_by_status(rows, workspace, "ingested_holders", every)
+    return _append_by_status(_with_segment(exports, model), workspace, "ingested_holders", every)
+
+
+def ingest_exports_by_name(
+    lines: DataFrame, model: Segmenter, workspace: Workspace, every: str | None = None
+) -> StreamJob:
+    """``ingest_exports`` for ``watch_export_lines``, finding columns by each file's own header.
+
+    A batch holds whole files, so every split of a large one can be joined with its header there.
+    The rows go to the stored table ``ingested_by_name`` rather than to a Parquet sink.
+    """
+    table = workspace.table("ingested_by_name")
+    no_lines = local_table(workspace.spark, [], lines.schema.toDDL())
+    table.create(_with_segment(typed_by_header(no_lines), model).schema)
+
+    @discarding_intermediates()
+    def append(batch: DataFrame, number: int) -> None:
+        table.append(_with_segment(typed_by_header(batch), model), number)
+        table.discard_superseded(KEPT_VERSIONS)
+
+    query = start(lines.writeStream.foreachBatch(append), workspace, "ingested_by_name", every)
+    return StreamJob(query, table.read)
 
 
 def totals_by_export(ingested: DataFrame) -> DataFrame:
@@ -60,6 +80,12 @@ def _with_status(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", F.when(is_usable(rows), SCORED).otherwise(SET_ASIDE))
 
 
+def _with_segment(exports: DataFrame, model: Segmenter) -> DataFrame:
+    segment = F.when(F.col("status") == SCORED, F.col("segment")).otherwise(NO_SEGMENT)
+    scored = model.score(_with_status(exports))
+    return scored.select(*exports.columns, segment.alias("segment"), "status")
+
+
 def _append_by_status(
     rows: DataFrame, workspace: Workspace, name: str, every: str | None
 ) -> StreamJob:

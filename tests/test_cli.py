@@ -71,6 +71,9 @@ def test_a_saved_model_serves_the_other_commands(command, workspace, export_dir,
     ingested = workspace.spark.read.parquet(workspace.path("appended", "ingested_holders"))
     assert ingested.where("segment >= 0").count() == labelled.count()
 
+    assert command("watch", export_dir, model, options="--by-name") == 0
+    assert_same_rows(workspace.table("ingested_by_name").read().select(ingested.columns), ingested)
+
     assert command("merge", export_dir, awkward.path("card_snapshots"), model) == 0
     assert workspace.table("segment_history").exists()
     assert workspace.table("current_holders").exists()

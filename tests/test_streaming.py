@@ -14,11 +14,11 @@ from pytest import approx
 from spendscape.functions.frames import local_table
 from spendscape.models import Centers, Projection, Segmenter
 from spendscape.queries.definitions import definition, with_shared_steps
-from spendscape.schema import FEATURES, LEDGER_SCHEMA, SNAPSHOT_SCHEMA
-from spendscape.session import run_concurrently
+from spendscape.schema import FEATURES, HOLDER_COLUMNS, LEDGER_SCHEMA, SNAPSHOT_SCHEMA
+from spendscape.session import default_options, run_concurrently
 from spendscape.sources.exports import read_export
 from spendscape.streaming import learning, live_tables, scoring
-from spendscape.streaming.runtime import watch_exports, watch_parquet
+from spendscape.streaming.runtime import watch_export_lines, watch_exports, watch_parquet
 from tests import brute_force as brute
 from tests.support import assert_same_rows, rows_of, run_sql, stopping_before_save
 
@@ -85,6 +85,31 @@ def test_each_export_is_taken_once(spark, awkward, export_dir, workspace, landin
     assert {row.total_purchases for row in set_aside} == {None}
 
 
+def test_exports_of_any_layout_are_taken_once_by_name(
+    spark, awkward, tmp_path, workspace, landing, deliver
+):
+    (tmp_path / "exports").mkdir()
+    sent = []
+    for shift in range(4):
+        holders = [(f"H{shift}-{n}", *range(n, n + len(FEATURES))) for n in range(200)]
+        lines = [(*row[shift:], *row[:shift], "extra") for row in [HOLDER_COLUMNS, *holders]]
+        text = "\n".join(",".join(map(str, line)) for line in lines)
+        (tmp_path / "exports" / f"{shift}.csv").write_text(f"{text}\nn/a\n")
+        sent += [(f"{shift}.csv", *holder) for holder in holders]
+
+    def start_job():
+        lines = watch_export_lines(spark, str(landing), max_batch_bytes=1)
+        return scoring.ingest_exports_by_name(lines, awkward.kmeans_model(), workspace)
+
+    assert start_job().result().isEmpty()
+    # Each file is read in several splits, of which only the first has the header.
+    with default_options(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = deliver(tmp_path / "exports", start_job)
+    scored = rows.where("status = 'scored' AND segment >= 0")
+    assert sorted(rows_of(scored.select("file_name", *HOLDER_COLUMNS))) == sorted(sent)
+    assert rows.where("status = 'set_aside' AND segment = -1").count() == 4
+
+
 def test_current_segments(awkward, workspace, feed, deliver):
     model = awkward.kmeans_model()
     rows = deliver(
