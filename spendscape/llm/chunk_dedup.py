@@ -22,6 +22,7 @@ from spendscape.llm.arrays import (
     join_bytes,
     lists,
     mix,
+    owners_of,
     structs,
 )
 from spendscape.llm.frames import block_udf, column, stored_result, text_of, unused_name
@@ -93,12 +94,17 @@ def _version(text_col: str) -> Column:
 
 def _repeats(docs: DataFrame, chunking: Chunking, id_col: str, text_col: str) -> DataFrame:
     """The id, version and spans of each text that shares a passage."""
+    coded_chunks = block_udf(
+        lambda texts: _code_runs(_chunk_block(texts, chunking.reach), chunking.min_chars),
+        "array<struct<digest: bigint, start: int, end: int>>",
+        block_size=1 << 18,
+    )
     chunks = materialize(
         docs.where(column(id_col).isNotNull())
         .select(
             column(id_col).alias("id"),
             _version(text_col).alias("version"),
-            chunk_texts(text_col, chunking.reach).alias("chunks"),
+            coded_chunks(text_of(text_col)).alias("chunks"),
         )
         .select("id", "version", F.inline_outer("chunks"))
     ).where("digest IS NOT NULL")
@@ -157,6 +163,19 @@ def _chunk_block(texts: pa.Array, reach: int) -> pa.ListArray:
     return lists(np.searchsorted(rows, np.arange(len(offsets))), chunks)
 
 
+def _code_runs(chunks: pa.ListArray, min_chars: int) -> pa.ListArray:
+    """Each long run of equal chunks as one, with a digest that is the same at any length."""
+    digests, starts, ends = (field.to_numpy() for field in chunks.values.flatten())
+    bounds = np.flatnonzero(np.append((starts == 0) | (digests != np.roll(digests, 1)), True))
+    runs = owners_of(bounds)
+    run_starts, run_ends = starts[bounds[runs]], ends[bounds[runs + 1] - 1]
+    is_long = run_ends - run_starts >= min_chars
+    kept = np.flatnonzero(~is_long | (starts == run_starts))
+    digests, ends = np.where(is_long, ~digests, digests), np.where(is_long, run_ends, ends)
+    coded = structs(digest=digests[kept], start=starts[kept], end=ends[kept])
+    return lists(np.searchsorted(kept, chunks.offsets.to_numpy()), coded)
+
+
 def _cut_costs(data: np.ndarray) -> np.ndarray:
     """The cost of a cut after each byte: lowest between words, highest inside a character."""
     inside_word = (data[:-1] > SPACE).view(np.uint8)
@@ -165,10 +184,10 @@ def _cut_costs(data: np.ndarray) -> np.ndarray:
 
 
 def _local_minima(costs: np.ndarray, reach: int) -> np.ndarray:
-    """Which costs are below the ``reach`` before them and not above the ``reach`` after them."""
+    """Which costs have no lower one within ``reach``. Ties count, so repetitive text is cut too."""
     lowest, covered = np.pad(costs, reach, constant_values=np.iinfo(costs.dtype).max), 1
     while covered < reach:
         step = min(covered, reach - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    return (costs < lowest[: len(costs)]) & (costs <= lowest[reach + 1 :])
+    return (costs <= lowest[: len(costs)]) & (costs <= lowest[reach + 1 :])

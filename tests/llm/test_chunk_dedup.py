@@ -82,3 +82,13 @@ def test_query_catches_long_repeats_and_leaves_the_rest(spark, corpus_dir, corpu
     assert sharing(50) <= {i for i, row in result.items() if row["has_repeat"]} <= sharing(8)
     for doc_id, row in result.items():
         assert len(row["text"]) + row["removed_chars"] == len(corpus[doc_id]["text"])
+
+
+def test_a_run_of_one_word_or_line_is_found_at_another_length(spark):
+    units = ["Der ", "go on\n", "ab", "日本"]
+    firsts = [f"{prose(n, 20)} {unit * 98}{prose(10 + n, 20)}" for n, unit in enumerate(units)]
+    laters = [f"{prose(20 + n, 9)} {unit * 88}{prose(30 + n, 9)}" for n, unit in enumerate(units)]
+    rows = by_id(remove_repeated_passages(texts_table(spark, firsts + laters)))
+    for n, unit in enumerate(units):
+        assert rows[n]["shared_spans"] and rows[n]["text"] == firsts[n]
+        assert unit * 30 not in rows[len(units) + n]["text"]
