@@ -1,9 +1,14 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends wherever the hash is lower
-than at all positions nearby. Cuts thus depend only on the few bytes around them: a passage falls
-into the same chunks wherever it stands, and an insertion disturbs only its neighbours. Chunks are
-matched by digest with one aggregation, however many documents share them.
+A gear hash (Xia et al., 2014) rolls over each text, and a chunk ends wherever no position nearby
+has a lower hash. Cuts thus depend only on the few bytes around them: a passage falls into the same
+chunks wherever it stands, and an insertion disturbs only its neighbours.
+
+Chunks are only seeds. A shared passage is the union of its *windows*, the shortest pieces that are
+long enough to count. Each window picks a seed by its own bytes alone, and overlapping windows with
+one seed form a *stretch*. Seeds are matched by digest with one aggregation, however many documents
+share them. If all holders have the same stretch around a seed, they share it whole. Otherwise its
+windows are matched one by one, which finds the true ends of the match with every other holder.
 """
 
 from typing import NamedTuple
@@ -16,43 +21,52 @@ from pyspark.sql import functions as F
 from spendscape.errors import InputError
 from spendscape.llm.arrays import (
     SPACE,
-    characters_between,
+    expand_ranges,
     hash_ranges,
     is_continuation,
     join_bytes,
     lists,
     mix,
-    owners_of,
     structs,
 )
 from spendscape.llm.frames import block_udf, column, stored_result, text_of, unused_name
 from spendscape.llm.spans import replace_spans
+from spendscape.session import default_options
 from spendscape.sources.scratch import materialize
 
 # A 16-bit gear hash forgets a byte after 16 shifts.
 _WINDOW = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 
+_BLOCK_SIZE = 1 << 18
+_RANGES_PER_STEP = 1 << 12
+
+# Every step is stored, so its shuffle files are of no use once it has ended.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_Ranges = tuple[np.ndarray, np.ndarray]
+
 
 class Chunking(NamedTuple):
-    """How fine chunks are, and how long a repeat must be.
+    """How fine chunks are, and how long a repeat must be. Shorter ones are stock phrases.
 
     Attributes:
         reach: A cut has the lowest hash within this many bytes, so chunks average twice as many.
-        min_chars: The shortest run of shared chunks that counts. Shorter ones are stock phrases.
-            The default finds passages from about 30 words, and those of 50 all but surely.
+        min_chars: A passage of this many characters counts, however few its words.
+        min_words: A passage of this many words counts, however few its characters.
     """
 
     reach: int = 18
     min_chars: int = 120
+    min_words: int = 30
 
 
 def chunk_texts(text_col: str = "text", reach: int = Chunking().reach) -> Column:
     """An array of ``(digest, start, end)`` that tiles the text; positions are code points."""
     chunk = block_udf(
-        lambda texts: _chunk_block(texts, reach),
+        lambda texts: _chunk_block(_Block(texts, Chunking(reach))),
         "array<struct<digest: bigint, start: int, end: int>>",
-        block_size=1 << 18,
+        block_size=_BLOCK_SIZE,
     )
     return chunk(text_of(text_col))
 
@@ -64,8 +78,8 @@ def remove_repeated_passages(
 
     Two arrays of ``(start, end)`` are added, in code points of the original text and in place of
     any namesakes: ``shared_spans`` that another document also has, and ``removed_spans``, those
-    cut from this text. A passage's first and last few words usually lie in chunks that reach
-    beyond it, and stay.
+    cut from this text. A passage reaches from its first shared word to its last. Inside a word
+    longer than an average chunk, as in text without spaces, it may begin or end at any character.
 
     Repeats inside one document stay, and rows with the same id are one document. A null or empty
     text, or a row without an id, is unchanged and has no spans. Texts of any length are chunked
@@ -74,7 +88,13 @@ def remove_repeated_passages(
     if min(chunking) < 1:
         raise InputError(f"a value is out of range in {chunking}")
     key, version, spans = (unused_name(docs, stem) for stem in ("key", "version", "spans"))
-    repeats = stored_result(lambda: _repeats(docs, chunking, id_col, text_col))
+    texts = docs.where(column(id_col).isNotNull()).select(
+        column(id_col).alias("id"),
+        _version(text_col).alias("version"),
+        column(text_col).alias("text"),
+    )
+    with default_options(docs.sparkSession, _RELEASE_SHUFFLES):
+        repeats = stored_result(lambda: _repeats(texts, chunking))
     same_text = (column(id_col) == F.col(key)) & (_version(text_col) == F.col(version))
     joined = docs.join(repeats.toDF(key, version, spans), same_text, "left")
     marked = joined.withColumns(
@@ -92,46 +112,70 @@ def _version(text_col: str) -> Column:
     return F.hash(column(text_col))
 
 
-def _repeats(docs: DataFrame, chunking: Chunking, id_col: str, text_col: str) -> DataFrame:
+def _repeats(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The id, version and spans of each text that shares a passage."""
-    coded_chunks = block_udf(
-        lambda texts: _code_runs(_chunk_block(texts, chunking.reach), chunking.min_chars),
-        "array<struct<digest: bigint, start: int, end: int>>",
-        block_size=1 << 18,
+    stretches = stored_result(lambda: _match_seeds(texts, chunking))
+    windows = _match_windows(texts, stretches.where("NOT is_whole"), chunking)
+    matches = stretches.where("is_whole").drop("is_whole").unionByName(windows)
+    span, is_later = F.struct("start", "end"), F.col("id") != F.col("first")
+    found = matches.groupBy("id", "version").agg(
+        _union(F.collect_set(span)).alias("shared"),
+        _union(F.collect_set(F.when(is_later, span))).alias("removed"),
+    )
+    return found.select("id", "version", F.struct("shared", "removed"))
+
+
+def _match_seeds(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The stretches around shared seeds, the ``first`` holder, and whether all have it whole."""
+    find = block_udf(
+        lambda block: _stretch_block(_Block(block, chunking)),
+        "array<struct<seed: bigint, digest: bigint, start: int, end: int>>",
+        block_size=_BLOCK_SIZE,
+    )
+    stretches = _stored_ranges(texts, find(text_of("text")))
+    holders = stretches.groupBy("seed").agg(
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+        (F.min("digest") == F.max("digest")).alias("is_whole"),
     )
-    chunks = materialize(
-        docs.where(column(id_col).isNotNull())
-        .select(
-            column(id_col).alias("id"),
-            _version(text_col).alias("version"),
-            coded_chunks(text_of(text_col)).alias("chunks"),
-        )
-        .select("id", "version", F.inline_outer("chunks"))
-    ).where("digest IS NOT NULL")
-    holders = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = materialize(holders.where("first < last").drop("last"))
+    return stretches.join(shared, "seed").drop("seed", "digest")
 
-    span, is_later = F.struct("start", "end"), F.col("id") != F.col("first")
-    found = (
-        chunks.join(shared, "digest")
-        .groupBy("id", "version")
-        .agg(
-            _long_runs(F.collect_set(span), chunking.min_chars).alias("shared"),
-            _long_runs(F.collect_set(F.when(is_later, span)), chunking.min_chars).alias("removed"),
-        )
+
+def _match_windows(texts: DataFrame, stretches: DataFrame, chunking: Chunking) -> DataFrame:
+    """The windows of ``stretches`` that several documents have, and their ``first`` holder."""
+    find = block_udf(
+        lambda block, spans: _window_block(_Block(block, chunking), spans),
+        "array<struct<digest: bigint, start: int, end: int>>",
+        block_size=_BLOCK_SIZE,
     )
-    return found.where("size(shared) > 0").select("id", "version", F.struct("shared", "removed"))
+    spans = _union(F.collect_set(F.struct("start", "end"))).alias("spans")
+    marked = texts.join(stretches.groupBy("id", "version").agg(spans), ["id", "version"])
+    windows = _stored_ranges(marked, find(text_of("text"), F.col("spans")))
+    holders = windows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = materialize(holders.where("first < last").drop("last"))
+    return windows.join(shared, "digest").drop("digest")
+
+
+def _stored_ranges(texts: DataFrame, ranges: Column) -> DataFrame:
+    """A stored row for each of a text's ``ranges``."""
+    listed = texts.select("id", "version", ranges.alias("ranges"))
+    rows = materialize(listed.select("id", "version", F.inline_outer("ranges")))
+    return rows.where("digest IS NOT NULL")
 
 
-def _long_runs(chunks: Column, min_chars: int) -> Column:
-    """Adjoining chunks merged: a run starts where no chunk ends, and ends where none starts."""
-    starts, ends = chunks["start"], chunks["end"]
-    runs = F.zip_with(
-        F.sort_array(F.array_except(starts, ends)),
-        F.sort_array(F.array_except(ends, starts)),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+def _union(spans: Column) -> Column:
+    """Spans that touch or overlap merged: a gap lies where the n-th end precedes the next start."""
+    starts, ends = F.sort_array(spans["start"]), F.array_prepend(F.sort_array(spans["end"]), -1)
+
+    def paired(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    gaps = F.filter(
+        F.zip_with(ends, starts, paired),
+        lambda gap: gap["end"].isNull() | (gap["start"] < gap["end"]),
     )
-    return F.filter(runs, lambda run: run["end"] - run["start"] >= min_chars)
+    return F.zip_with(F.array_compact(gaps["end"]), F.array_remove(gaps["start"], -1), paired)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -143,37 +187,149 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _chunk_block(texts: pa.Array, reach: int) -> pa.ListArray:
-    # The padding keeps a text's cuts independent of its neighbours in the block.
-    padding = b"\x80" * (_WINDOW + reach)
-    joined, offsets = join_bytes(texts, padding)
-    data = np.frombuffer(padding + joined, np.uint8)
-    begins, stops = offsets[:-1] + len(padding), offsets[1:]
-
-    is_cut = np.zeros(len(data), bool)
-    is_cut[1:] = _local_minima(_cut_costs(data), reach)
-    is_cut &= ~is_continuation(data)
-    is_cut[begins[begins < stops]] = True
-    starts = np.flatnonzero(is_cut)
-    rows = np.searchsorted(begins, starts, "right") - 1
-    ends = np.minimum(np.append(starts, len(data))[1:], stops[rows])
-
-    first, end = characters_between(data, begins[rows], np.stack([starts, ends])).astype(np.int32)
-    chunks = structs(digest=hash_ranges(data, starts, ends).view(np.int64), start=first, end=end)
-    return lists(np.searchsorted(rows, np.arange(len(offsets))), chunks)
-
-
-def _code_runs(chunks: pa.ListArray, min_chars: int) -> pa.ListArray:
-    """Each long run of equal chunks as one, with a digest that is the same at any length."""
-    digests, starts, ends = (field.to_numpy() for field in chunks.values.flatten())
-    bounds = np.flatnonzero(np.append((starts == 0) | (digests != np.roll(digests, 1)), True))
-    runs = owners_of(bounds)
-    run_starts, run_ends = starts[bounds[runs]], ends[bounds[runs + 1] - 1]
-    is_long = run_ends - run_starts >= min_chars
-    kept = np.flatnonzero(~is_long | (starts == run_starts))
-    digests, ends = np.where(is_long, ~digests, digests), np.where(is_long, run_ends, ends)
-    coded = structs(digest=digests[kept], start=starts[kept], end=ends[kept])
-    return lists(np.searchsorted(kept, chunks.offsets.to_numpy()), coded)
+class _Block:
+    """Texts as one array of bytes. Its ranges are pairs of start and end arrays, in text order."""
+
+    def __init__(self, texts: pa.Array, chunking: Chunking) -> None:
+        # The padding keeps a text's cuts independent of its neighbours in the block.
+        padding = b"\x80" * (_WINDOW + chunking.reach)
+        joined, offsets = join_bytes(texts, padding)
+        self.chunking = chunking
+        self.data = np.frombuffer(padding + joined, np.uint8)
+        self._begins, self._stops = offsets[:-1] + len(padding), offsets[1:]
+        self._padding = offsets[:, None] + np.arange(len(padding))
+        self._begins_char = ~is_continuation(self.data)
+        self._chars_before = np.cumsum(self._begins_char, dtype=np.int32) - self._begins_char
+
+    def chunks(self, costs: np.ndarray) -> _Ranges:
+        """The ranges between cuts."""
+        is_cut = np.append(False, _local_minima(costs, self.chunking.reach))
+        is_cut[self._begins] = True
+        starts = np.flatnonzero(is_cut & self._begins_char)
+        ends = np.append(starts, len(self.data))[1:]
+        return starts, np.minimum(ends, self._stops[self._rows(starts)])
+
+    def windows(self) -> _Ranges:
+        """The shortest passage from each possible start, and that up to each possible end."""
+        reach, min_chars, min_words = self.chunking
+        in_word = self.data > SPACE
+        in_word[self._padding] = False
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        word_starts, word_ends = edges[0::2], edges[1::2]
+        lengths = word_ends - word_starts
+        is_long = lengths > 2 * reach
+        inner, _ = expand_ranges(word_starts[is_long] + 1, lengths[is_long] - 1)
+        inner = inner[self._begins_char[inner]]
+        starts = _distinct(word_starts, inner, self._begins)
+        ends = _distinct(word_ends, inner, self._stops)
+
+        start_chars, end_chars = self._chars_before[starts], self._chars_before[ends]
+        start_words = np.searchsorted(word_ends, starts, "right")
+        end_words = np.searchsorted(word_starts, ends)
+        first_end = np.minimum(
+            np.searchsorted(end_chars, start_chars + min_chars),
+            np.searchsorted(end_words, start_words + min_words),
+        )
+        last_start = np.maximum(
+            np.searchsorted(start_chars, end_chars - min_chars, "right") - 1,
+            np.searchsorted(start_words, end_words - min_words, "right") - 1,
+        )
+        has_end, has_start = first_end < len(ends), last_start >= 0
+        pairs = _distinct(
+            starts[has_end] << 32 | ends[first_end[has_end]],
+            starts[last_start[has_start]] << 32 | ends[has_start],
+        )
+        starts, ends = pairs >> 32, pairs & 0xFFFFFFFF
+        in_one_text = ends <= self._stops[self._rows(starts)]
+        return starts[in_one_text], ends[in_one_text]
+
+    def lie_within(self, starts: np.ndarray, ends: np.ndarray, spans: pa.ListArray) -> np.ndarray:
+        """Which ranges are inside one of their text's ordered, disjoint ``spans``."""
+        before = np.repeat(self._chars_before[self._begins], spans.value_lengths().to_numpy())
+        lows, highs = (before + field.to_numpy() for field in spans.flatten().flatten())
+        begun = np.searchsorted(lows, self._chars_before[starts], "right")
+        return self._chars_before[ends] <= np.append(0, highs)[begun]
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each range's hash. As ranges overlap many times over, a few are read at a time."""
+        digests = np.empty(len(starts), np.uint64)
+        for at in range(0, len(starts), _RANGES_PER_STEP):
+            step = slice(at, at + _RANGES_PER_STEP)
+            low, high = starts[step].min(), ends[step].max()
+            digests[step] = hash_ranges(self.data[low:high], starts[step] - low, ends[step] - low)
+        return digests.view(np.int64)
+
+    def listed(self, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        """Per text, the ``fields`` of its ranges with ``start`` and ``end`` in code points."""
+        rows = self._rows(starts)
+        before = self._chars_before[self._begins[rows]]
+        first, end = self._chars_before[starts] - before, self._chars_before[ends] - before
+        bounds = np.searchsorted(rows, np.arange(len(self._begins) + 1))
+        return lists(bounds, structs(**fields, start=first, end=end))
+
+    def _rows(self, starts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._begins, starts, "right") - 1
+
+
+def _chunk_block(block: _Block) -> pa.ListArray:
+    chunks = block.chunks(_cut_costs(block.data))
+    return block.listed(*chunks, digest=block.digests(*chunks))
+
+
+def _stretch_block(block: _Block) -> pa.ListArray:
+    windows = block.windows()
+    seeds, stretches = _code_runs(_seeds(block, *windows), *windows)
+    return block.listed(*stretches, seed=seeds, digest=block.digests(*stretches))
+
+
+def _window_block(block: _Block, spans: pa.ListArray) -> pa.ListArray:
+    starts, ends = block.windows()
+    wanted = block.lie_within(starts, ends, spans)
+    windows = starts[wanted], ends[wanted]
+    digests, runs = _code_runs(block.digests(*windows), *windows)
+    return block.listed(*runs, digest=digests)
+
+
+def _seeds(block: _Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per window, the digest of its first chunk whose cuts no byte outside of it can move.
+
+    A window without such a chunk takes an average chunk's worth of bytes before its cheapest cut,
+    or all its bytes if it has no more. So every window has a seed, the same wherever it stands.
+    """
+    reach, costs = block.chunking.reach, _cut_costs(block.data)
+    chunk_starts, chunk_ends = block.chunks(costs)
+    chunks = np.searchsorted(chunk_starts, starts + _WINDOW + reach)
+    lacking = np.append(chunk_ends, len(block.data))[chunks] + reach >= ends
+    seeds = np.append(block.digests(chunk_starts, chunk_ends), 0)[chunks]
+
+    size = max(2 * reach, _WINDOW)
+    starts, ends = starts[lacking], ends[lacking]
+    has_room = ends - starts > size
+    ranked_cuts = costs.astype(np.int64) << 32 | np.arange(1, len(block.data))
+    choices = np.column_stack([starts[has_room] + size, ends[has_room]]).ravel() - 1
+    cuts = np.minimum.reduceat(ranked_cuts, choices)[::2] & 0xFFFFFFFF
+    starts[has_room], ends[has_room] = cuts - size, cuts
+    seeds[lacking] = block.digests(starts, ends)
+    return seeds
+
+
+def _code_runs(
+    keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, _Ranges]:
+    """Overlapping ranges of one key as one, so that repetitive text makes few rows."""
+    by_key = np.argsort(keys, kind="stable")
+    keys, starts, ends = keys[by_key], starts[by_key], ends[by_key]
+    begins_run = np.ones(len(keys), bool)
+    begins_run[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > ends[:-1])
+    firsts = np.flatnonzero(begins_run)
+    order = np.argsort(starts[firsts])
+    return keys[firsts[order]], (starts[firsts[order]], np.maximum.reduceat(ends, firsts)[order])
+
+
+def _distinct(*ordered: np.ndarray) -> np.ndarray:
+    """The different values of some ascending arrays of natural numbers, in order."""
+    merged = np.sort(np.concatenate(ordered), kind="stable")
+    return merged[np.diff(merged, prepend=-1) > 0]
 
 
 def _cut_costs(data: np.ndarray) -> np.ndarray:

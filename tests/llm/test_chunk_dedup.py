@@ -92,3 +92,60 @@ def test_a_run_of_one_word_or_line_is_found_at_another_length(spark):
     for n, unit in enumerate(units):
         assert rows[n]["shared_spans"] and rows[n]["text"] == firsts[n]
         assert unit * 30 not in rows[len(units) + n]["text"]
+
+
+def test_passages_of_short_words_are_removed_to_their_ends(spark):
+    draw = random.Random(11)
+    passages = [
+        " ".join(str(draw.randrange(limit)) for _ in range(count))
+        for limit in (10, 100, 1_000)
+        for count in (29, 30, 51) * 10
+    ]
+    texts = [f"{side}{n} {p} {n}{side}" for side in "ab" for n, p in enumerate(passages)]
+    rows = by_id(remove_repeated_passages(texts_table(spark, texts)))
+    for n, passage in enumerate(passages):
+        left = passage if len(passage.split()) < 30 else ""
+        assert rows[n]["text"] == texts[n]
+        assert rows[len(passages) + n]["text"] == f"b{n} {left} {n}b"
+
+
+def test_passages_without_spaces_are_removed_to_their_ends(spark):
+    def characters(seed, count):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=count)))
+
+    passages = [characters(count, count) for count in (119, 120, 500)]
+    owns = [(characters(n, 50), characters(10 + n, 50)) for n in range(6)]
+    texts = [head + middle + tail for (head, tail), middle in zip(owns, passages * 2)]
+    rows = by_id(remove_repeated_passages(texts_table(spark, texts)))
+    assert [rows[n]["text"] for n in range(6)] == [*texts[:4], *map("".join, owns[4:])]
+
+
+def test_spans_equal_brute_force_where_passages_overlap_in_part(spark):
+    draw = random.Random(12)
+    sources = [prose(40, 150).split(), prose(41, 150, "east").split(), ["go", "on"] * 75]
+    sources += [draw.choices("0123456789", k=150), ["Der"] * 150]
+
+    def excerpt():
+        start = draw.randrange(90)
+        return draw.choice(sources)[start : start + draw.randint(5, 60)]
+
+    documents = [excerpt() + excerpt() + excerpt() for _ in range(80)]
+    places = defaultdict(list)
+    for n, words in enumerate(documents):
+        for first in range(len(words)):
+            start = sum(len(word) + 1 for word in words[:first])
+            for count in range(1, min(30, len(words) - first) + 1):
+                passage = " ".join(words[first : first + count])
+                if count == 30 or len(passage) >= 120:
+                    places[passage].append((n, range(start, start + len(passage))))
+    expected = defaultdict(set)
+    for found in places.values():
+        for n, span in found:
+            expected[n, "shared_spans"].update(span if found[0][0] < found[-1][0] else ())
+            expected[n, "removed_spans"].update(span if found[0][0] < n else ())
+
+    rows = by_id(remove_repeated_passages(texts_table(spark, list(map(" ".join, documents)))))
+    for n, row in rows.items():
+        for kind in ("shared_spans", "removed_spans"):
+            covered = [at for span in row[kind] for at in range(span["start"], span["end"])]
+            assert covered == sorted(expected[n, kind])
