@@ -39,7 +39,13 @@ _KNOWN_DIGEST = re.compile(
     """
 )
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-_NAME_PART = re.compile(r"[0-9a-f]*|([A-Z]+|[A-Z]?[a-z]+([A-Z][a-z]{2,})*)\d*")
+_NUMBER = re.compile(r"[0-9a-f]*")
+_NAME_PART = re.compile(r"([A-Z]+|[A-Z]?[a-z]+([A-Z][a-z]{2,})*)\d*")
+
+# Besides words, a name may hold abbreviations and jargon, which tokenize like random letters.
+_WORD_CHARS_PER_TOKEN = 3
+_ABBREVIATION_CHARS = 3
+_MAX_UNKNOWN_SHARE = 2 / 3
 
 # A long run is tokenized in slices, as the tokenizer's own stack overflows on a huge piece.
 _SLICE_CHARS = 1_000
@@ -105,6 +111,7 @@ def _scanner_udf(
 class _Scanner:
     def __init__(self, ranks: dict[bytes, int], randomness: Randomness) -> None:
         self._limit = randomness.max_chars_per_token
+        self._min_length = randomness.min_length
         self._runs = rf"([A-Za-z0-9+/_-]{{{randomness.min_length},}}={{0,2}})"
         self._tokenizer = tiktoken.Encoding(
             "secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -130,11 +137,30 @@ class _Scanner:
         return pa.array(masked, texts.type)
 
     def _is_random(self, run: str) -> bool:
+        if _KNOWN_DIGEST.fullmatch(run) or self._is_name(run):
+            return False
+        return len(run) < self._limit * self._count_tokens(run)
+
+    def _is_name(self, run: str) -> bool:
+        """Whether a run has the shape of a path or identifier, and its letters read as words."""
         parts = re.split(r"[/_+=-]", _UUID.sub("", run))
-        if _KNOWN_DIGEST.fullmatch(run) or all(map(_NAME_PART.fullmatch, parts)):
+        parts = [part for part in parts if not _NUMBER.fullmatch(part)]
+        if not all(map(_NAME_PART.fullmatch, parts)):
             return False
+        pieces = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", " ".join(parts))
+        unknown = [len(piece) for piece in pieces if not self._is_word(piece)]
+        if sum(unknown) >= self._min_length:
+            return False
+        unexplained = sum(length for length in unknown if length > _ABBREVIATION_CHARS)
+        return unexplained <= _MAX_UNKNOWN_SHARE * sum(map(len, pieces))
+
+    def _is_word(self, letters: str) -> bool:
+        """Judged as in running text, since a vocabulary has few words in capitals."""
+        return len(letters) >= _WORD_CHARS_PER_TOKEN * self._count_tokens(f" {letters.lower()}")
+
+    def _count_tokens(self, run: str) -> int:
         slices = (run[at : at + _SLICE_CHARS] for at in range(0, len(run), _SLICE_CHARS))
-        return len(run) < self._limit * sum(map(len, map(self._tokenizer.encode_ordinary, slices)))
+        return sum(map(len, map(self._tokenizer.encode_ordinary, slices)))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 from spendscape.llm import queries
@@ -58,6 +59,23 @@ def test_random_strings_tokenize_badly_enough_to_be_found(spark, ranks):
     assert sum(spans == [("random", 5, 5 + len(key))] for spans, key in zip(found, keys)) >= 297
 
 
+def test_random_keys_in_one_case_are_found_but_not_names(spark, ranks):
+    # These keys are made up for the test.
+    keys = ["qzxkvjwpfhgtbnmcdrlsyuea", "QZXKV-JWPFH-GTBNM-CDRLS-YUEAX", "qzxkvjwpfhgtbnmcdrls42"]
+    keys += ["qzxk-vjwp-fhgt-bnmc-drls", "QZX-KVJ-WPF-HGT-BNM-CDR-LSY"]
+    assert scan(spark, ranks, keys) == [[("random", 0, len(key))] for key in keys]
+    names = ["DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "src/lib/x86_64/kubectl/v1"]
+    names += ["HAVE_BROKEN_PIPE_BUF", "UNPACK_SEQUENCE_TWO_TUPLE"]
+    assert not any(scan(spark, ranks, names))
+
+
+def test_random_capitals_are_judged_by_their_characters_per_token(spark, ranks, tokenizer):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_uppercase, k=32)) for _ in range(50)]
+    expected = [len(key) < 2 * len(tokenizer.encode_ordinary(key)) for key in keys]
+    assert list(map(bool, scan(spark, ranks, keys))) == expected and sum(expected) >= 49
+
+
 def test_a_huge_run_is_judged_whole(spark, ranks):
     assert scan(spark, ranks, ["qZ" * 600_000]) == [[("random", 0, 1_200_000)]]
 
