@@ -28,7 +28,10 @@ RECORD_OVERHEAD_BYTES = 16
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets by kind, a digest of those known by form, and all spans."""
+    """Per document, its secrets by kind, a digest of those known by form, and all spans.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -37,7 +40,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return find_secrets(_documents(spark, data_dir), read_ranks()).select(
+    return find_secrets(_documents(spark, data_dir), read_ranks(), with_names=True).select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in FORM_KINDS),
         F.sha2(listed(of_kind(*FORM_KINDS)), 256).alias("base_sha256"),

@@ -71,19 +71,23 @@ def find_secrets(
     ranks: dict[bytes, int],
     randomness: Randomness = Randomness(),
     text_col: str = "text",
+    with_names: bool = False,
 ) -> DataFrame:
     """``docs`` with ``secrets``, an array of ``(kind, start, end)``, in place of any namesake.
 
     The kinds are the value in an ``assign``ment to a password, token or key, a cloud ``access``
     key id, a long ``hex`` string, and any other ``random`` string. Digests, UUIDs, paths and
     identifiers are exempt from the last. Positions are code points, the end exclusive, and
-    findings are ordered by start and then by kind as listed here.
+    findings are ordered by start and then by kind as listed here. If ``with_names`` is set, an
+    assignment is reported whole, from its name to the end of its value.
 
     A null or empty text has no findings. Every row is scanned whole and by itself, whatever its
     length, repeats and other columns, and an empty table stays empty.
     """
     findings = "array<struct<kind: string, start: bigint, end: bigint>>"
-    scan = _scanner_udf(docs, ranks, randomness, _Scanner.scan_block, findings)
+    scan = _scanner_udf(
+        docs, ranks, randomness, lambda s, texts: s.scan_block(texts, with_names), findings
+    )
     return docs.withColumn("secrets", scan(text_of(text_col)))
 
 
@@ -117,13 +121,13 @@ class _Scanner:
             "secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
-    def scan_block(self, texts: pa.Array) -> pa.Array:
+    def scan_block(self, texts: pa.Array, with_names: bool = False) -> pa.Array:
         findings: list[list] = [[] for _ in range(len(texts))]
         reported = set()
         for kind, (pattern, shortest) in _FORMS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= shortest:
-                    findings[row].append((kind, *match.span(1)))
+                    findings[row].append((kind, *match.span(0 if with_names else 1)))
                     reported.add((row, match.span(1)))
         for row, match in _matches(texts, self._runs):
             if (row, match.span(1)) not in reported and self._is_random(match[1]):

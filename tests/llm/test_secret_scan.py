@@ -26,9 +26,9 @@ FORMS = [
 ]
 
 
-def by_form(text):
+def by_form(text, with_names=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, shortest in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -115,7 +115,27 @@ def test_query(spark, corpus_dir, corpus):
     result = by_id(queries.secret_findings(spark, corpus_dir))
     assert result.keys() == corpus.keys() and any(row["n_assign"] for row in result.values())
     for doc_id, row in result.items():
-        spans = by_form(corpus[doc_id]["text"])
+        spans = by_form(corpus[doc_id]["text"], with_names=True)
         counts = [sum(span[0] == form[0] for span in spans) for form in FORMS]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert tuple(row.values()) == (doc_id, *counts, sha256(listed), listed, 0)
+
+
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("passwd=hunter2", (1, 0, 0), "assign:0:14"),
+        ("password = 'short'", (0, 0, 0), ""),
+        ('é😀 {"Api_Key" : "abc.def"}', (1, 0, 0), "assign:5:24"),
+        ("token=" + "f" * 24, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("my_secret: AKIA" + "Q" * 16, (1, 1, 0), "assign:3:31,access:11:31"),
+        ("f" * 23 + "apikey=abcxyz", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("token: kJ8fQz2XvB7nR4tYw9LmP3sD", (1, 0, 0), "assign:0:31"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = texts_table(spark, [text for text, *_ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(queries.secret_findings(spark, str(tmp_path)))
+    assert [tuple(row.values()) for _, row in sorted(result.items())] == [
+        (n, *counts, sha256(listed), listed, 0) for n, (_, counts, listed) in enumerate(cases)
+    ]
